@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walkforward.operators import allocations, evaluation, prices, universe
+from walkforward.operators import allocations, curves, evaluation, prices, reports, universe
+from walkforward.plans.walk_forward import WalkForward
+from walkforward.session import cut_lineage
 from walkforward.sources import price_store
+from walkforward.sources import reports as report_source
 from walkforward.sources.tables import Tables
 
 
@@ -228,3 +231,148 @@ def parameter_set_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     calendar, returns = _market(t)
     metrics = evaluation.allocation_risk_metrics(t.allocations, t.periods, calendar, returns)
     return evaluation.parameter_set_averages(metrics, t.periods)
+
+
+# Walk-forward selection, fit and evaluation ----------------------------------
+
+
+def _job(t: Tables) -> WalkForward:
+    return WalkForward.from_tables(t)
+
+
+def training_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each period's training panel: the last lookback calendar rows before its start."""
+    return _job(Tables(spark, tables_dir)).stages.training
+
+
+def observation_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requested tickers screened for enough non-missing training returns."""
+    screen = _job(Tables(spark, tables_dir)).stages.observation_screen()
+    return screen.select("period_id", "ticker", "n_obs", "eligible", "reason")
+
+
+def common_window_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most-missing assets removed until enough complete common training dates remain."""
+    return _job(Tables(spark, tables_dir)).stages.common_window_selection()
+
+
+def exclusion_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every requested ticker excluded before the fit, with its reason."""
+    return _job(Tables(spark, tables_dir)).stages.exclusion_reasons()
+
+
+def period_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per period: first failed precondition before the fit, or ready, with counts."""
+    return _job(Tables(spark, tables_dir)).readiness()
+
+
+def training_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean training return of each kept ticker over complete common dates."""
+    return _job(Tables(spark, tables_dir)).stages.training_means()
+
+
+def training_covariance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample covariance of every pair of kept tickers per ready period."""
+    return _job(Tables(spark, tables_dir)).stages.training_covariance()
+
+
+def max_sharpe_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capped long-only maximum-Sharpe weights of every ready period, fitted in one job."""
+    return _job(Tables(spark, tables_dir)).stages.max_sharpe_weights()
+
+
+def window_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last complete training and evaluation dates per ready period."""
+    return _job(Tables(spark, tables_dir)).stages.window_bounds()
+
+
+def data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data-quality record of each ready period."""
+    return _job(Tables(spark, tables_dir)).data_quality()
+
+
+def walk_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole yearly job: status, weights, metrics and bounds for every period."""
+    return _job(Tables(spark, tables_dir)).result()
+
+
+# Stored reports and long-run curves ------------------------------------------
+
+
+def _reports(t: Tables) -> DataFrame:
+    return report_source.reports(t.report_files)
+
+
+def _summary(t: Tables) -> DataFrame:
+    return reports.period_summary(_reports(t))
+
+
+def _holdings(t: Tables) -> DataFrame:
+    return reports.report_holdings(_reports(t), t.ticker_names)
+
+
+def report_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten heaviest stored holdings of each report, named, with evaluation bounds."""
+    return _holdings(Tables(spark, tables_dir))
+
+
+def period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored risk metrics per run and year."""
+    return _summary(Tables(spark, tables_dir))
+
+
+def period_highlights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best and worst return, lowest volatility, deepest drawdown and latest year per run."""
+    return reports.period_highlights(_summary(Tables(spark, tables_dir)))
+
+
+def period_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unweighted mean of each stored metric per run."""
+    return reports.period_averages(_summary(Tables(spark, tables_dir)))
+
+
+def regime_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean return and volatility up to and after the split year per run."""
+    return reports.regime_averages(_summary(Tables(spark, tables_dir)))
+
+
+def formatted_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display text of each run's yearly metrics."""
+    return reports.formatted_summary(_summary(Tables(spark, tables_dir)))
+
+
+def formatted_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display label and weight percent of each stored top holding."""
+    return reports.formatted_holdings(_holdings(Tables(spark, tables_dir)))
+
+
+def report_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every year from each run's first to last report: ok, no_report or no_prices_in_range."""
+    t = Tables(spark, tables_dir)
+    rows = _reports(t)
+    return reports.report_coverage(
+        reports.period_summary(rows), rows, reports.report_holdings(rows, t.ticker_names), _bars(t)
+    )
+
+
+def curve_start_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long-run curve start and renormalised weights of each stored report's priced holdings."""
+    t = Tables(spark, tables_dir)
+    out = curves.curve_start_weights(_holdings(t), _bars(t))
+    return out.select("run_name", "year", "ticker", "start_date", "weight")
+
+
+def _long_run(t: Tables) -> DataFrame:
+    bars = cut_lineage(_bars(t))
+    calendar = cut_lineage(prices.trading_calendar(bars))
+    return curves.long_run_curves(curves.curve_start_weights(_holdings(t), bars), bars, calendar)
+
+
+def long_run_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored year's top holdings and buy-and-hold portfolio, rebased to 1, to the end of the data."""
+    return _long_run(Tables(spark, tables_dir)).select("run_name", "year", "series", "trade_date", "value")
+
+
+def final_value_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored year's portfolio and holdings ranked by final rebased value."""
+    return curves.final_value_ranking(_long_run(Tables(spark, tables_dir)))

@@ -206,14 +206,25 @@ def verified_memberships(
     evidence: DataFrame,
     strict: bool = False,
     requested_indexes: DataFrame | None = None,
+    verified_indexes: DataFrame | None = None,
 ) -> DataFrame:
     """Membership rows of verified indexes only, with snapshot dates.
 
     In strict mode the run fails, listing each blocked index's message, when
     an index of ``requested_indexes`` (a frame with ``index_code``; by
     default every index) is quarantined.  The check collects one row per
-    blocked index.
+    blocked index.  ``verified_indexes`` may pass verdicts already computed
+    (the ``index_code`` of verified indexes).
     """
+    if verified_indexes is not None and not strict:
+        rows = memberships.join(verified_indexes, "index_code", "left_semi").where(F.col("ticker").isNotNull())
+        return rows.select(
+            "index_code",
+            parse_key_date(F.col("snapshot_key")).alias("snapshot_date"),
+            "ticker",
+            "name",
+            "member_ord",
+        )
     verdicts = index_verdicts(memberships, evidence)
     if strict:
         wanted = verdicts if requested_indexes is None else verdicts.join(

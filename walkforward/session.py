@@ -7,6 +7,7 @@ from runtime sizes and splits skewed shuffle partitions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -42,13 +43,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Long plans (ingest, then returns, then selection, fit and evaluation) are
     cut here so that a lost executor recomputes from the checkpoint rather
-    than from the raw vendor files.  Without a checkpoint folder the frame
-    stays lazy; a machine-local folder is never used.
+    than from the raw vendor files, and so that a frame used by several
+    branches (and by scalar subqueries) is computed once.  Without a
+    checkpoint folder the frame is persisted instead (memory, then local
+    disk); a lost block is then recomputed from its lineage.
     """
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured:
-            return df
+            return df.persist(StorageLevel.MEMORY_AND_DISK)
         spark.sparkContext.setCheckpointDir(configured)
     return df.checkpoint(eager=True)
