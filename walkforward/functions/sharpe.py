@@ -3,13 +3,15 @@
 Problem: maximise ``252 w'mu / sqrt(252 w'Sw)`` subject to ``sum w = 1`` and
 ``0 <= w <= cap``; a portfolio with ``252 w'Sw <= 1e-18`` scores -1e12.
 
-* If some feasible portfolio has a positive mean, the ratio is
-  pseudo-concave on the (convex) part of the feasible set where the mean is
-  positive, so any stationary point there is the global optimum.  Projected
-  gradient ascent with Barzilai-Borwein steps and an Armijo search along the
-  projection arc finds it, starting from equal weights when their mean is
-  positive and otherwise from the highest-mean portfolio.  It stops on the
-  Frank-Wolfe gap ``max over feasible v of grad.(v - w)``.
+* If some feasible portfolio has a positive mean, the problem is the convex
+  quadratic programme ``min y'Sy`` subject to ``mu'y = 1``, ``sum y = k``,
+  ``0 <= y <= cap k`` with ``w = y / k`` (Cornuejols and Tutuncu,
+  "Optimization Methods in Finance", 2007).  A primal active-set method
+  (Nocedal and Wright, "Numerical Optimization", 16.5) solves it exactly,
+  starting from the highest-mean portfolio; its KKT systems are solved by
+  least squares, so a singular covariance (more assets than dates) is
+  handled.  Projected gradient ascent with Barzilai-Borwein steps is the
+  fallback, and the better of the two is returned.
 * If no feasible portfolio has a positive mean, the ratio is quasi-convex,
   so its maximum lies at a vertex of the capped simplex (``floor(1/cap)``
   assets at the cap and one holding the remainder).  Vertices are enumerated
@@ -35,7 +37,7 @@ SNAP_ZERO = 1e-12
 SUM_TOLERANCE = 1e-7
 BOUND_TOLERANCE = 1e-8
 
-MAX_ITERATIONS = 20000
+MAX_ITERATIONS = 5000
 GAP_TOLERANCE = 1e-13
 VERTEX_ENUMERATION_LIMIT = 200_000
 
@@ -186,6 +188,71 @@ def _swap_climb(w: np.ndarray, mu: np.ndarray, cov: np.ndarray) -> tuple[np.ndar
     return w, f
 
 
+def _active_set_qp(mu: np.ndarray, cov: np.ndarray, cap: float, start: np.ndarray) -> np.ndarray | None:
+    """Solve min y'Sy s.t. mu'y = 1, sum y = k, 0 <= y <= cap k; return w = y / k.
+
+    Variables are x = (y, k).  Inequalities are written g.x <= 0: ``-y_i``
+    (asset at zero) and ``y_i - cap k`` (asset at the cap).  Returns None if
+    the method does not settle within its iteration budget.
+    """
+    n = len(mu)
+    hess = np.zeros((n + 1, n + 1))
+    hess[:n, :n] = cov
+    eq = np.zeros((2, n + 1))
+    eq[0, :n] = mu
+    eq[1, :n] = 1.0
+    eq[1, n] = -1.0
+    rhs_eq = np.array([1.0, 0.0])
+
+    def grad_of(j: int) -> np.ndarray:
+        g = np.zeros(n + 1)
+        if j < n:
+            g[j] = -1.0
+        else:
+            g[j - n] = 1.0
+            g[n] = -cap
+        return g
+
+    k0 = 1.0 / float(start @ mu)
+    x = np.append(start * k0, k0)
+    scale = max(1.0, float(np.abs(x).max()))
+    working = [i for i in range(n) if start[i] <= 0.0] + [n + i for i in range(n) if start[i] >= cap]
+    for _ in range(50 * (n + 1)):
+        rows = np.vstack([eq] + [grad_of(j)[None, :] for j in working]) if working else eq
+        m = rows.shape[0]
+        kkt = np.zeros((n + 1 + m, n + 1 + m))
+        kkt[: n + 1, : n + 1] = hess
+        kkt[: n + 1, n + 1 :] = rows.T
+        kkt[n + 1 :, : n + 1] = rows
+        rhs = np.concatenate([np.zeros(n + 1), rhs_eq, np.zeros(m - 2)])
+        sol = np.linalg.lstsq(kkt, rhs, rcond=None)[0]
+        target = sol[: n + 1]
+        step = target - x
+        if float(np.abs(step).max()) <= 1e-13 * scale:
+            # Multipliers of the active inequalities must be non-negative.
+            nu = sol[n + 1 + 2 :]
+            if len(nu) == 0 or float(nu.min()) >= -1e-12 * max(1.0, float(np.abs(nu).max())):
+                k = x[n]
+                return x[:n] / k if k > 0 else None
+            working.pop(int(np.argmin(nu)))
+            continue
+        alpha, blocking = 1.0, None
+        for j in range(2 * n):
+            if j in working:
+                continue
+            g = grad_of(j)
+            slope = float(g @ step)
+            if slope > 1e-15 * scale:
+                room = -float(g @ x)
+                a = max(room, 0.0) / slope
+                if a < alpha:
+                    alpha, blocking = a, j
+        x = x + alpha * step
+        if blocking is not None:
+            working.append(blocking)
+    return None
+
+
 def max_sharpe(mu: np.ndarray, cov: np.ndarray, cap: float) -> np.ndarray:
     """Weights maximising the annualised Sharpe ratio under the cap."""
     n = len(mu)
@@ -194,9 +261,15 @@ def max_sharpe(mu: np.ndarray, cov: np.ndarray, cap: float) -> np.ndarray:
     top = best_vertex(mu, cap)
     if float(top @ mu) <= 0.0:
         return _vertex_search(mu, cov, cap)
-    equal = np.full(n, 1.0 / n)
-    start = equal if float(equal @ mu) > 0.0 and 1.0 / n <= cap else top
-    return _ascend(start, mu, cov, cap)
+    candidates = []
+    exact = _active_set_qp(mu, cov, cap, top)
+    if exact is not None and check_weights(exact, cap) is None:
+        candidates.append(exact)
+    else:
+        equal = np.full(n, 1.0 / n)
+        start = equal if float(equal @ mu) > 0.0 and 1.0 / n <= cap else top
+        candidates.append(_ascend(start, mu, cov, cap))
+    return max(candidates, key=lambda w: objective(w, mu, cov))
 
 
 def check_weights(w: np.ndarray, cap: float) -> str | None:

@@ -9,14 +9,17 @@ rejects and per-period results are in ``walkforward.plans``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from walkforward.operators import allocations, curves, evaluation, prices, reports, universe
 from walkforward.plans.walk_forward import WalkForward
-from walkforward.session import cut_lineage
+from walkforward.session import checkpoint_dir, cut_lineage
 from walkforward.sources import price_store
 from walkforward.sources import reports as report_source
 from walkforward.sources.tables import Tables
+from walkforward.streaming import bar_ingest
 
 
 def _bars(t: Tables) -> DataFrame:
@@ -376,3 +379,28 @@ def long_run_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def final_value_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored year's portfolio and holdings ranked by final rebased value."""
     return curves.final_value_ranking(_long_run(Tables(spark, tables_dir)))
+
+
+# Streaming -------------------------------------------------------------------
+
+
+def streaming_bar_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed vendor file into a fresh price store and return the store.
+
+    The store, its stream checkpoint and staging live in a new folder under
+    the session's checkpoint folder (``spark.checkpoint.dir``).
+    """
+    root = checkpoint_dir(spark)
+    if not root:
+        raise RuntimeError("streaming_bar_ingest needs spark.checkpoint.dir")
+    base = f"{root.rstrip('/')}/streaming_bar_ingest/{uuid.uuid4().hex}"
+    query = bar_ingest.start_bar_ingest(
+        spark,
+        tables_dir,
+        f"{base}/store",
+        f"{base}/checkpoint",
+        base,
+        path_glob="vendor_bars.parquet",
+    )
+    query.awaitTermination()
+    return price_store.read_price_store(spark, f"{base}/store")

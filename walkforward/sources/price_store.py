@@ -172,7 +172,8 @@ def read_price_store(spark: SparkSession, store_path: str) -> DataFrame:
     return rows.where(F.col("trade_date").isNotNull()).select("ticker", "trade_date", "close", "volume")
 
 
-def upsert_price_store(spark: SparkSession, vendor_rows: DataFrame, store_path: str) -> None:
+def upsert_price_store(spark: SparkSession, vendor_rows: DataFrame, store_path: str,
+                       staging_root: str | None = None) -> None:
     """Merge newly landed vendor rows into the store, ticker by ticker.
 
     For each ticker in ``vendor_rows`` its latest request there is compared
@@ -209,12 +210,13 @@ def upsert_price_store(spark: SparkSession, vendor_rows: DataFrame, store_path:
         .agg(*[F.first(c).alias(c) for c in ["close", "volume", *VERSION]])
     )
     content = _with_markers(merged, decided)
-    # The new content reads the partitions it replaces, so it is materialised
-    # in the shared checkpoint folder before the overwrite starts.
-    cdir = checkpoint_dir(spark)
-    if not cdir:
-        raise RuntimeError("upserting into an existing price store needs spark.checkpoint.dir")
-    staging = f"{cdir.rstrip('/')}/price_store_staging/{uuid.uuid4().hex}"
+    # The new content reads the partitions it replaces, so it is written to a
+    # staging folder in shared storage (by default the session's checkpoint
+    # folder) before the overwrite starts.
+    root = staging_root or checkpoint_dir(spark)
+    if not root:
+        raise RuntimeError("upserting into an existing price store needs spark.checkpoint.dir or a staging_root")
+    staging = f"{root.rstrip('/')}/price_store_staging/{uuid.uuid4().hex}"
     content.write.mode("errorifexists").parquet(staging)
     _write_partitions(spark.read.schema(schemas.PRICE_STORE).parquet(staging), store_path)
     _remove_own_folder(spark, staging)
