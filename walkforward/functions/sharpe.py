@@ -191,65 +191,78 @@ def _swap_climb(w: np.ndarray, mu: np.ndarray, cov: np.ndarray) -> tuple[np.ndar
 def _active_set_qp(mu: np.ndarray, cov: np.ndarray, cap: float, start: np.ndarray) -> np.ndarray | None:
     """Solve min y'Sy s.t. mu'y = 1, sum y = k, 0 <= y <= cap k; return w = y / k.
 
-    Variables are x = (y, k).  Inequalities are written g.x <= 0: ``-y_i``
-    (asset at zero) and ``y_i - cap k`` (asset at the cap).  Returns None if
-    the method does not settle within its iteration budget.
+    Each asset is free, at zero or at the cap (``y_i = cap k``).  Assets at a
+    bound are substituted out, so every step solves a small KKT system in the
+    free assets and ``k`` only.  The multiplier of an asset at a bound is
+    read from the stationarity condition ``(Sy)_i + l1 mu_i + l2``: it must be
+    >= 0 at zero and <= 0 at the cap.  Starts from the vertex ``start``;
+    returns None if it does not settle within its iteration budget.
     """
     n = len(mu)
-    hess = np.zeros((n + 1, n + 1))
-    hess[:n, :n] = cov
-    eq = np.zeros((2, n + 1))
-    eq[0, :n] = mu
-    eq[1, :n] = 1.0
-    eq[1, n] = -1.0
-    rhs_eq = np.array([1.0, 0.0])
-
-    def grad_of(j: int) -> np.ndarray:
-        g = np.zeros(n + 1)
-        if j < n:
-            g[j] = -1.0
-        else:
-            g[j - n] = 1.0
-            g[n] = -cap
-        return g
-
-    k0 = 1.0 / float(start @ mu)
-    x = np.append(start * k0, k0)
-    scale = max(1.0, float(np.abs(x).max()))
-    working = [i for i in range(n) if start[i] <= 0.0] + [n + i for i in range(n) if start[i] >= cap]
-    for _ in range(50 * (n + 1)):
-        rows = np.vstack([eq] + [grad_of(j)[None, :] for j in working]) if working else eq
-        m = rows.shape[0]
-        kkt = np.zeros((n + 1 + m, n + 1 + m))
-        kkt[: n + 1, : n + 1] = hess
-        kkt[: n + 1, n + 1 :] = rows.T
-        kkt[n + 1 :, : n + 1] = rows
-        rhs = np.concatenate([np.zeros(n + 1), rhs_eq, np.zeros(m - 2)])
+    state = np.zeros(n, dtype=np.int8)  # 0 free, -1 at zero, +1 at cap
+    state[start <= 0.0] = -1
+    state[start >= cap] = 1
+    k = 1.0 / float(start @ mu)
+    y = start * k
+    for _ in range(20 * (n + 1) + 100):
+        free = np.flatnonzero(state == 0)
+        upper = np.flatnonzero(state == 1)
+        nf = len(free)
+        # Unknowns: y_free, k, then multipliers l1 (mu'y = 1) and l2 (sum y - k = 0).
+        u_cov = cov[:, upper].sum(axis=1) * cap if len(upper) else np.zeros(n)
+        h = np.zeros((nf + 1, nf + 1))
+        h[:nf, :nf] = cov[np.ix_(free, free)]
+        h[:nf, nf] = u_cov[free]
+        h[nf, :nf] = u_cov[free]
+        h[nf, nf] = cap * float(u_cov[upper].sum()) if len(upper) else 0.0
+        a = np.zeros((2, nf + 1))
+        a[0, :nf] = mu[free]
+        a[0, nf] = cap * float(mu[upper].sum())
+        a[1, :nf] = 1.0
+        a[1, nf] = cap * len(upper) - 1.0
+        kkt = np.zeros((nf + 3, nf + 3))
+        kkt[: nf + 1, : nf + 1] = h
+        kkt[: nf + 1, nf + 1 :] = a.T
+        kkt[nf + 1 :, : nf + 1] = a
+        rhs = np.zeros(nf + 3)
+        rhs[nf + 1] = 1.0
         sol = np.linalg.lstsq(kkt, rhs, rcond=None)[0]
-        target = sol[: n + 1]
-        step = target - x
-        if float(np.abs(step).max()) <= 1e-13 * scale:
-            # Multipliers of the active inequalities must be non-negative.
-            nu = sol[n + 1 + 2 :]
-            if len(nu) == 0 or float(nu.min()) >= -1e-12 * max(1.0, float(np.abs(nu).max())):
-                k = x[n]
-                return x[:n] / k if k > 0 else None
-            working.pop(int(np.argmin(nu)))
+        target = np.zeros(n)
+        target[free] = sol[:nf]
+        k_target = sol[nf]
+        target[upper] = cap * k_target
+        step, k_step = target - y, k_target - k
+        size = max(float(np.abs(y).max()), abs(k))
+        if max(float(np.abs(step).max()), abs(k_step)) <= 1e-10 * size:
+            l1, l2 = sol[nf + 1], sol[nf + 2]
+            resid = cov @ target + l1 * mu + l2
+            scale_r = max(1.0, float(np.abs(cov @ target).max()))
+            worst, worst_val = None, -1e-9 * scale_r
+            for i in np.flatnonzero(state != 0):
+                val = resid[i] if state[i] == -1 else -resid[i]
+                if val < worst_val:
+                    worst, worst_val = i, val
+            y, k = target, k_target
+            if worst is None:
+                return y / k if k > 0 else None
+            state[worst] = 0
             continue
-        alpha, blocking = 1.0, None
-        for j in range(2 * n):
-            if j in working:
-                continue
-            g = grad_of(j)
-            slope = float(g @ step)
-            if slope > 1e-15 * scale:
-                room = -float(g @ x)
-                a = max(room, 0.0) / slope
-                if a < alpha:
-                    alpha, blocking = a, j
-        x = x + alpha * step
-        if blocking is not None:
-            working.append(blocking)
+        alpha, block, block_state = 1.0, None, 0
+        for i in free:
+            if step[i] < 0.0:
+                room = y[i] / -step[i]
+                if room < alpha:
+                    alpha, block, block_state = room, i, -1
+            slope = step[i] - cap * k_step
+            if slope > 0.0:
+                room = max(cap * k - y[i], 0.0) / slope
+                if room < alpha:
+                    alpha, block, block_state = room, i, 1
+        y = y + alpha * step
+        k = k + alpha * k_step
+        if block is not None:
+            state[block] = block_state
+            y[block] = 0.0 if block_state == -1 else cap * k
     return None
 
 
