@@ -164,3 +164,73 @@ def weight_entries(priced: DataFrame, allocations: DataFrame, ticker_names: Data
         F.coalesce(F.col("weight"), F.lit(0.0)).alias("weight"),
         "member_ord",
     )
+
+
+# DuckDB statements over ``allocations``, ``ticker_names`` and ``periods``
+# views, used as independent checks.  NaN is recognised from its text, since
+# DuckDB orders a NaN with the sign bit set like a number.
+ENTRIES_CTE = """
+entries AS (
+  SELECT e.period_id, e.ticker, e.weight, coalesce(n.name, '') AS name
+  FROM (SELECT DISTINCT period_id, ticker, weight FROM allocations
+        WHERE lower(CAST(weight AS VARCHAR)) NOT LIKE '%nan%') e
+  LEFT JOIN ticker_names n ON n.ticker = e.ticker
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY period_id ORDER BY weight DESC, ticker) AS rnk FROM entries
+),
+bucketed AS (
+  SELECT *, CASE WHEN weight >= 0.10 THEN '>=10%' WHEN weight >= 0.05 THEN '5%-10%'
+                 WHEN weight >= 0.01 THEN '1%-5%' WHEN weight >= 0 THEN '<1%' END AS label
+  FROM entries
+)"""
+
+ALLOCATION_SUMMARY_SQL = "WITH" + ENTRIES_CTE + """
+SELECT period_id, count(*) AS total_constituents,
+       count(*) FILTER (WHERE weight > 0) AS invested_constituents,
+       count(*) - count(*) FILTER (WHERE weight > 0) AS zero_weight_constituents,
+       sum(weight) FILTER (WHERE rnk <= 3) AS top3_weight,
+       sum(weight) FILTER (WHERE rnk <= 10) AS top10_weight
+FROM ranked GROUP BY period_id"""
+
+WEIGHT_BUCKETS_SQL = "WITH" + ENTRIES_CTE + """,
+labels(label) AS (VALUES ('>=10%'), ('5%-10%'), ('1%-5%'), ('<1%'))
+SELECT p.period_id, l.label, count(b.ticker) AS bucket_count, coalesce(sum(b.weight), 0.0) AS weight_share
+FROM (SELECT DISTINCT period_id FROM entries) p
+CROSS JOIN labels l
+LEFT JOIN bucketed b ON b.period_id = p.period_id AND b.label = l.label
+GROUP BY p.period_id, l.label"""
+
+TOP_HOLDINGS_SQL = "WITH" + ENTRIES_CTE + """
+SELECT period_id, CAST(rnk AS INTEGER) AS rank, ticker, name, weight FROM ranked WHERE rnk <= 10"""
+
+SMALLEST_ACTIVE_SQL = "WITH" + ENTRIES_CTE + """
+SELECT period_id, CAST(position AS INTEGER) AS position, ticker, name, weight FROM (
+  SELECT *, row_number() OVER (PARTITION BY period_id ORDER BY weight, ticker) AS position
+  FROM entries WHERE weight > 0
+) s WHERE position <= 5"""
+
+BUCKET_SAMPLES_SQL = "WITH" + ENTRIES_CTE + """
+SELECT period_id, label, CAST(position AS INTEGER) AS position, ticker, name, weight FROM (
+  SELECT *, row_number() OVER (PARTITION BY period_id, label ORDER BY weight DESC, ticker) AS position
+  FROM bucketed WHERE label IS NOT NULL
+) s WHERE position <= 5"""
+
+WEIGHT_VIOLATIONS_SQL = """
+WITH d AS (SELECT DISTINCT period_id, ticker, weight FROM allocations),
+s AS (
+  SELECT d.period_id, lower(CAST(d.weight AS VARCHAR)) LIKE '%nan%' OR lower(CAST(d.weight AS VARCHAR)) LIKE '%inf%' AS bad,
+         CASE WHEN abs(d.weight) < 1e-12 THEN 0.0 ELSE d.weight END AS w, p.max_weight
+  FROM d LEFT JOIN periods p ON p.period_id = d.period_id
+),
+agg AS (
+  SELECT period_id, bool_or(bad) AS non_finite,
+         coalesce(sum(w) FILTER (WHERE NOT bad), 0.0) AS total,
+         min(w) FILTER (WHERE NOT bad) AS lowest,
+         coalesce(bool_or(NOT bad AND w > max_weight + 1e-8), false) AS over_cap
+  FROM s GROUP BY period_id
+)
+SELECT period_id, 'non_finite' AS violation FROM agg WHERE non_finite
+UNION ALL SELECT period_id, 'sum_not_one' FROM agg WHERE abs(total - 1.0) > 1e-7
+UNION ALL SELECT period_id, 'below_zero' FROM agg WHERE lowest < -1e-8
+UNION ALL SELECT period_id, 'above_cap' FROM agg WHERE over_cap"""

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from walkforward.sources.price_store import PRICE_STORE_CTE
+
 
 def trading_calendar(bars: DataFrame) -> DataFrame:
     """(trade_date, obs_no): distinct trade dates, numbered 1.. in order."""
@@ -120,3 +122,34 @@ def price_coverage(bars: DataFrame, calendar: DataFrame) -> DataFrame:
         F.col("zero_volume_bars").cast("long"),
         F.col("calendar_gaps").cast("long"),
     )
+
+
+# DuckDB statements over a ``vendor_bars`` view, used as independent checks.
+CALENDAR_CTE = """,
+calendar AS (
+  SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS obs_no
+  FROM (SELECT DISTINCT trade_date FROM store) d
+)"""
+
+TRADING_CALENDAR_SQL = "WITH" + PRICE_STORE_CTE + CALENDAR_CTE + """
+SELECT trade_date, obs_no FROM calendar"""
+
+ALIGNED_CLOSES_SQL = "WITH" + PRICE_STORE_CTE + CALENDAR_CTE + """
+SELECT t.ticker, c.trade_date, s.close
+FROM (SELECT DISTINCT ticker FROM store) t
+CROSS JOIN calendar c
+LEFT JOIN store s ON s.ticker = t.ticker AND s.trade_date = c.trade_date"""
+
+DAILY_RETURNS_SQL = "WITH" + PRICE_STORE_CTE + CALENDAR_CTE + """,
+numbered AS (SELECT s.ticker, s.trade_date, s.close, c.obs_no FROM store s JOIN calendar c USING (trade_date))
+SELECT cur.ticker, cur.trade_date, cur.close / prev.close - 1 AS ret
+FROM numbered cur
+JOIN numbered prev ON prev.ticker = cur.ticker AND prev.obs_no = cur.obs_no - 1
+WHERE prev.close <> 0"""
+
+PRICE_COVERAGE_SQL = "WITH" + PRICE_STORE_CTE + CALENDAR_CTE + """
+SELECT s.ticker, min(s.trade_date) AS first_date, max(s.trade_date) AS last_date, count(*) AS bars,
+       count(*) FILTER (WHERE s.volume = 0) AS zero_volume_bars,
+       max(c.obs_no) - min(c.obs_no) + 1 - count(*) AS calendar_gaps
+FROM store s JOIN calendar c USING (trade_date)
+GROUP BY s.ticker"""

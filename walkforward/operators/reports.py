@@ -149,3 +149,25 @@ def report_coverage(summary: DataFrame, report_rows: DataFrame, holdings: DataFr
         .otherwise(F.lit("ok"))
     )
     return joined.select("run_name", "year", status.alias("status"))
+
+
+# DuckDB statement over a ``report_files`` view, used as an independent check:
+# valid JSON with an integer year, the latest report per run and year.
+REPORTS_CTE = """
+reports AS (
+  SELECT * FROM (
+    SELECT report_id, run_name, body, CAST(json_extract(body, '$.year') AS INTEGER) AS year,
+           row_number() OVER (PARTITION BY run_name, CAST(json_extract(body, '$.year') AS INTEGER)
+                              ORDER BY written_at DESC, report_id DESC) AS rn
+    FROM report_files
+    WHERE json_valid(body) AND json_type(body, '$.year') IN ('UBIGINT', 'BIGINT')
+  ) r WHERE rn = 1
+)"""
+
+PERIOD_SUMMARY_SQL = "WITH" + REPORTS_CTE + """
+SELECT run_name, year,
+       TRY_CAST(json_extract_string(body, '$.portfolio.risk_metrics.annual_return') AS DOUBLE) AS annual_return,
+       TRY_CAST(json_extract_string(body, '$.portfolio.risk_metrics.volatility') AS DOUBLE) AS volatility,
+       TRY_CAST(json_extract_string(body, '$.portfolio.risk_metrics.sharpe_ratio') AS DOUBLE) AS sharpe_ratio,
+       TRY_CAST(json_extract_string(body, '$.portfolio.risk_metrics.max_drawdown') AS DOUBLE) AS max_drawdown
+FROM reports"""

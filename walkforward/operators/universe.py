@@ -357,3 +357,35 @@ def priced_universe(universe: DataFrame, bars: DataFrame) -> DataFrame:
     return universe.join(priced, "ticker", "left_semi").select(
         "period_id", "ticker", "snapshot_date", "name", "member_ord"
     )
+
+
+# DuckDB statements over ``memberships`` and ``membership_evidence`` views,
+# used as independent checks.  A key is a date only when it fully matches
+# YYYY-MM-DD or YYYYMMDD and names a real day.
+KEY_DATE_SQL = """CASE
+  WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE)
+  WHEN regexp_full_match({c}, '[0-9]{{8}}') THEN CAST(try_strptime({c}, '%Y%m%d') AS DATE)
+END"""
+
+SNAPSHOT_KEY_DATES_SQL = """
+WITH keys AS (
+  SELECT index_code, snapshot_key, count(ticker) AS members FROM memberships GROUP BY index_code, snapshot_key
+), dated AS (
+  SELECT *, """ + KEY_DATE_SQL.format(c="snapshot_key") + """ AS snapshot_date FROM keys
+)
+SELECT index_code, snapshot_key, snapshot_date, strftime(snapshot_date, '%Y-%m-%d') AS iso_text, members
+FROM dated"""
+
+PROVENANCE_COVERAGE_SQL = """
+WITH snaps AS (
+  SELECT DISTINCT index_code, """ + KEY_DATE_SQL.format(c="snapshot_key") + """ AS snapshot_date FROM memberships
+), records AS (
+  SELECT DISTINCT index_code, """ + KEY_DATE_SQL.format(c="snapshot_key") + """ AS snapshot_date
+  FROM membership_evidence WHERE snapshot_key IS NOT NULL
+)
+SELECT coalesce(s.index_code, r.index_code) AS index_code, coalesce(s.snapshot_date, r.snapshot_date) AS snapshot_date,
+       CASE WHEN s.index_code IS NOT NULL AND r.index_code IS NOT NULL THEN 'matched'
+            WHEN s.index_code IS NOT NULL THEN 'missing_record' ELSE 'unknown_record' END AS side
+FROM (SELECT * FROM snaps WHERE snapshot_date IS NOT NULL) s
+FULL OUTER JOIN (SELECT * FROM records WHERE snapshot_date IS NOT NULL) r
+  ON s.index_code = r.index_code AND s.snapshot_date = r.snapshot_date"""

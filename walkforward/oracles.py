@@ -1,7 +1,41 @@
-"""DuckDB SQL stating the result of the jobs whose output SQL can express.
+"""DuckDB SQL stating the result of the jobs that SQL can express exactly.
 
 Each statement lives beside its job's code; this module only collects them.
 They read the input tables as views under their own names.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from walkforward.operators.allocations import (
+    ALLOCATION_SUMMARY_SQL,
+    BUCKET_SAMPLES_SQL,
+    SMALLEST_ACTIVE_SQL,
+    TOP_HOLDINGS_SQL,
+    WEIGHT_BUCKETS_SQL,
+    WEIGHT_VIOLATIONS_SQL,
+)
+from walkforward.operators.prices import (
+    ALIGNED_CLOSES_SQL,
+    DAILY_RETURNS_SQL,
+    PRICE_COVERAGE_SQL,
+    TRADING_CALENDAR_SQL,
+)
+from walkforward.operators.reports import PERIOD_SUMMARY_SQL
+from walkforward.operators.universe import PROVENANCE_COVERAGE_SQL, SNAPSHOT_KEY_DATES_SQL
+from walkforward.sources.price_store import INGEST_REJECTS_SQL, INGEST_VENDOR_BARS_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    "ingest_vendor_bars": INGEST_VENDOR_BARS_SQL,
+    "ingest_rejects": INGEST_REJECTS_SQL,
+    "trading_calendar": TRADING_CALENDAR_SQL,
+    "aligned_closes": ALIGNED_CLOSES_SQL,
+    "daily_returns": DAILY_RETURNS_SQL,
+    "price_coverage": PRICE_COVERAGE_SQL,
+    "snapshot_key_dates": SNAPSHOT_KEY_DATES_SQL,
+    "provenance_coverage": PROVENANCE_COVERAGE_SQL,
+    "allocation_summary": ALLOCATION_SUMMARY_SQL,
+    "weight_buckets": WEIGHT_BUCKETS_SQL,
+    "top_holdings": TOP_HOLDINGS_SQL,
+    "smallest_active": SMALLEST_ACTIVE_SQL,
+    "bucket_samples": BUCKET_SAMPLES_SQL,
+    "weight_violations": WEIGHT_VIOLATIONS_SQL,
+    "period_summary": PERIOD_SUMMARY_SQL,
+}

@@ -250,3 +250,44 @@ def land_vendor_bars(
             .partitionBy("request_id")
             .parquet(rejects_path)
         )
+
+
+# DuckDB statement of the store rows over a ``vendor_bars`` view, used as an
+# independent check of the ingest: each ticker's latest request, complete
+# bars, Asia/Tokyo trade dates in the landing range, exact copies once.
+PRICE_STORE_CTE = """
+versions AS (
+  SELECT ticker, landed_at, request_id,
+         row_number() OVER (PARTITION BY ticker ORDER BY landed_at DESC, request_id DESC) AS rn
+  FROM (SELECT DISTINCT ticker, landed_at, request_id FROM vendor_bars) d
+),
+tagged AS (
+  SELECT v.request_id, v.ticker, v.bar_ts, v.adj_close, v.volume,
+         CAST(timezone('Asia/Tokyo', timezone('UTC', v.bar_ts)) AS DATE) AS trade_date,
+         CASE
+           WHEN l.rn IS NULL THEN 'superseded_request'
+           WHEN CAST(timezone('Asia/Tokyo', timezone('UTC', v.bar_ts)) AS DATE)
+                NOT BETWEEN DATE '2009-01-01' AND DATE '2023-12-31' THEN 'out_of_range'
+           WHEN v.adj_close IS NULL OR lower(CAST(v.adj_close AS VARCHAR)) LIKE '%nan%' THEN 'missing_adj_close'
+           WHEN v.volume IS NULL OR lower(CAST(v.volume AS VARCHAR)) LIKE '%nan%' THEN 'missing_volume'
+         END AS reason
+  FROM vendor_bars v
+  LEFT JOIN versions l
+    ON v.ticker = l.ticker AND v.landed_at = l.landed_at AND v.request_id = l.request_id AND l.rn = 1
+),
+store AS (
+  SELECT DISTINCT ticker, request_id, bar_ts, trade_date, adj_close AS close, volume
+  FROM tagged WHERE reason IS NULL
+)"""
+
+INGEST_VENDOR_BARS_SQL = "WITH" + PRICE_STORE_CTE + """
+SELECT ticker, trade_date, close, volume FROM store"""
+
+INGEST_REJECTS_SQL = "WITH" + PRICE_STORE_CTE + """,
+copies AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, request_id, bar_ts) AS copy_no
+  FROM tagged WHERE reason IS NULL
+)
+SELECT request_id, ticker, bar_ts, adj_close, volume, reason FROM tagged WHERE reason IS NOT NULL
+UNION ALL
+SELECT request_id, ticker, bar_ts, adj_close, volume, 'repeated_row' FROM copies WHERE copy_no > 1"""
