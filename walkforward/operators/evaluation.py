@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from walkforward import params
 from walkforward.operators import prices
 from walkforward.operators.allocations import distinct_allocations
+from walkforward.operators.prices import CALENDAR_CTE
+from walkforward.sources.price_store import PRICE_STORE_CTE
 
 
 def period_windows(periods: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -187,3 +189,88 @@ def parameter_set_averages(metrics: DataFrame, periods: DataFrame) -> DataFrame:
         F.max(F.year("eval_start")).alias("last_year"),
     )
     return agg
+
+
+# DuckDB statements over ``vendor_bars``, ``periods`` and ``allocations``
+# views, used as independent checks of the evaluation jobs.
+RETURNS_CTE = PRICE_STORE_CTE + CALENDAR_CTE + """,
+numbered AS (SELECT s.ticker, s.trade_date, s.close, c.obs_no FROM store s JOIN calendar c USING (trade_date)),
+returns AS (
+  SELECT cur.ticker, cur.trade_date, cur.close / prev.close - 1 AS ret
+  FROM numbered cur JOIN numbered prev ON prev.ticker = cur.ticker AND prev.obs_no = cur.obs_no - 1
+  WHERE prev.close <> 0
+),
+given AS (
+  SELECT DISTINCT period_id, ticker, weight, lower(CAST(weight AS VARCHAR)) LIKE '%nan%' AS is_nan FROM allocations
+),
+active AS (SELECT period_id, ticker, weight FROM given WHERE NOT is_nan AND weight > 1e-10),
+n_active AS (SELECT period_id, count(*) AS n FROM active GROUP BY period_id)"""
+
+CURVE_CTE = RETURNS_CTE + """,
+eval_dates AS (
+  SELECT p.period_id, c.trade_date FROM periods p JOIN calendar c ON c.trade_date BETWEEN p.eval_start AND p.eval_end
+),
+eval_days AS (
+  SELECT a.period_id, e.trade_date, sum(a.weight * r.ret) AS port_ret, count(r.ret) AS n_ret
+  FROM active a JOIN eval_dates e ON e.period_id = a.period_id
+  LEFT JOIN returns r ON r.ticker = a.ticker AND r.trade_date = e.trade_date
+  GROUP BY a.period_id, e.trade_date
+),
+curve AS (
+  SELECT d.period_id, d.trade_date, d.port_ret,
+         product(1 + d.port_ret) OVER (PARTITION BY d.period_id ORDER BY d.trade_date
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS equity
+  FROM eval_days d JOIN n_active n ON n.period_id = d.period_id WHERE d.n_ret = n.n
+),
+drawn AS (
+  SELECT *, equity / max(equity) OVER (PARTITION BY period_id ORDER BY trade_date
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS drawdown
+  FROM curve
+)"""
+
+EVALUATION_RETURNS_SQL = "WITH" + RETURNS_CTE + """
+SELECT f.period_id, f.ticker, c.trade_date, r.ret
+FROM (SELECT DISTINCT period_id, ticker FROM given
+      WHERE NOT is_nan AND lower(CAST(weight AS VARCHAR)) NOT LIKE '%inf%') f
+JOIN periods p ON p.period_id = f.period_id
+JOIN calendar c ON c.trade_date BETWEEN p.eval_start AND p.eval_end
+LEFT JOIN returns r ON r.ticker = f.ticker AND r.trade_date = c.trade_date"""
+
+PORTFOLIO_EQUITY_CURVE_SQL = "WITH" + CURVE_CTE + """
+SELECT period_id, trade_date, port_ret, equity, drawdown FROM drawn"""
+
+ALLOCATION_RISK_METRICS_SQL = "WITH" + CURVE_CTE + """,
+stats AS (
+  SELECT period_id, 252 * avg(port_ret) AS annual_return, sqrt(252) * stddev_pop(port_ret) AS vol,
+         min(drawdown) AS max_drawdown, count(*) AS evaluation_observations
+  FROM drawn GROUP BY period_id
+)
+SELECT period_id, annual_return,
+       CASE WHEN vol < 1e-12 THEN 0.0 ELSE vol END AS volatility,
+       CASE WHEN vol < 1e-12 THEN 0.0 ELSE annual_return / vol END AS sharpe_ratio,
+       max_drawdown, evaluation_observations, 'arithmetic_daily_mean_x_252' AS annual_return_method
+FROM stats"""
+
+EX_ANTE_SHARPE_SQL = "WITH" + RETURNS_CTE + """,
+valid AS (
+  SELECT p.*, (SELECT count(*) FROM calendar c WHERE c.trade_date < p.eval_start) AS last_obs
+  FROM periods p
+  WHERE p.max_weight > 0 AND p.max_weight <= 1 AND p.lookback >= 2 AND p.min_obs >= 2 AND p.min_obs <= p.lookback
+),
+train_days AS (
+  SELECT a.period_id, c.trade_date, sum(a.weight * r.ret) AS p, count(r.ret) AS n_ret
+  FROM active a JOIN valid v ON v.period_id = a.period_id
+  JOIN calendar c ON c.obs_no BETWEEN v.last_obs - v.lookback + 1 AND v.last_obs
+  LEFT JOIN returns r ON r.ticker = a.ticker AND r.trade_date = c.trade_date
+  GROUP BY a.period_id, c.trade_date
+),
+stats AS (
+  SELECT d.period_id, avg(d.p) AS m, var_samp(d.p) AS v, count(*) AS n
+  FROM train_days d JOIN n_active n ON n.period_id = d.period_id WHERE d.n_ret = n.n
+  GROUP BY d.period_id
+)
+SELECT n.period_id,
+       CASE WHEN s.n >= 2 AND 252 * s.v > 1e-18 THEN 252 * s.m / sqrt(252 * s.v) END AS ex_ante_sharpe,
+       coalesce(s.n, 0) AS training_observations
+FROM n_active n JOIN valid v ON v.period_id = n.period_id
+LEFT JOIN stats s ON s.period_id = n.period_id"""

@@ -12,6 +12,12 @@ from walkforward.operators.allocations import (
     WEIGHT_BUCKETS_SQL,
     WEIGHT_VIOLATIONS_SQL,
 )
+from walkforward.operators.evaluation import (
+    ALLOCATION_RISK_METRICS_SQL,
+    EVALUATION_RETURNS_SQL,
+    EX_ANTE_SHARPE_SQL,
+    PORTFOLIO_EQUITY_CURVE_SQL,
+)
 from walkforward.operators.prices import (
     ALIGNED_CLOSES_SQL,
     DAILY_RETURNS_SQL,
@@ -38,4 +44,8 @@ ORACLE_SQL: dict[str, str] = {
     "bucket_samples": BUCKET_SAMPLES_SQL,
     "weight_violations": WEIGHT_VIOLATIONS_SQL,
     "period_summary": PERIOD_SUMMARY_SQL,
+    "evaluation_returns": EVALUATION_RETURNS_SQL,
+    "portfolio_equity_curve": PORTFOLIO_EQUITY_CURVE_SQL,
+    "allocation_risk_metrics": ALLOCATION_RISK_METRICS_SQL,
+    "ex_ante_sharpe": EX_ANTE_SHARPE_SQL,
 }
