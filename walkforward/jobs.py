@@ -26,6 +26,12 @@ def _bars(t: Tables) -> DataFrame:
     return price_store.normalize_bars(t.vendor_bars)
 
 
+def _shared_bars(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Store rows and calendar, each computed once for jobs that read them in several branches."""
+    bars = cut_lineage(_bars(t))
+    return bars, cut_lineage(prices.trading_calendar(bars))
+
+
 # Ingest and prices -----------------------------------------------------------
 
 
@@ -46,20 +52,20 @@ def trading_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored ticker: first and last date, bars, zero-volume bars, calendar gaps."""
-    bars = _bars(Tables(spark, tables_dir))
-    return prices.price_coverage(bars, prices.trading_calendar(bars))
+    bars, calendar = _shared_bars(Tables(spark, tables_dir))
+    return prices.price_coverage(bars, calendar)
 
 
 def aligned_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense ticker-by-date panel of closes on the trading calendar."""
-    bars = _bars(Tables(spark, tables_dir))
-    return prices.aligned_closes(bars, prices.trading_calendar(bars))
+    bars, calendar = _shared_bars(Tables(spark, tables_dir))
+    return prices.aligned_closes(bars, calendar)
 
 
 def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Simple daily returns against the previous calendar date, gaps never bridged."""
-    bars = _bars(Tables(spark, tables_dir))
-    return prices.daily_returns(bars, prices.trading_calendar(bars))
+    bars, calendar = _shared_bars(Tables(spark, tables_dir))
+    return prices.daily_returns(bars, calendar)
 
 
 # Memberships -----------------------------------------------------------------
@@ -186,9 +192,8 @@ def weight_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _market(t: Tables) -> tuple[DataFrame, DataFrame]:
-    bars = _bars(t)
-    calendar = prices.trading_calendar(bars)
-    return calendar, prices.daily_returns(bars, calendar)
+    bars, calendar = _shared_bars(t)
+    return calendar, cut_lineage(prices.daily_returns(bars, calendar))
 
 
 def evaluation_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,8 +371,7 @@ def curve_start_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _long_run(t: Tables) -> DataFrame:
-    bars = cut_lineage(_bars(t))
-    calendar = cut_lineage(prices.trading_calendar(bars))
+    bars, calendar = _shared_bars(t)
     return curves.long_run_curves(curves.curve_start_weights(_holdings(t), bars), bars, calendar)
 
 

@@ -7,6 +7,8 @@ from runtime sizes and splits skewed shuffle partitions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,19 +41,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder when one is set.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder.
 
     Long plans (ingest, then returns, then selection, fit and evaluation) are
-    cut here so that a lost executor recomputes from the checkpoint rather
+    cut here so that a lost executor recomputes from the written table rather
     than from the raw vendor files, and so that a frame used by several
-    branches (and by scalar subqueries) is computed once.  Without a
-    checkpoint folder the frame is persisted instead (memory, then local
-    disk); a lost block is then recomputed from its lineage.
+    branches (and by scalar subqueries) is computed once.  A written table
+    costs one job (an RDD checkpoint computes its input twice unless it is
+    also cached) and is read back with column pruning and filter pushdown.
+    Without a checkpoint folder the frame is persisted instead (memory, then
+    local disk); a lost block is then recomputed from its lineage.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            return df.persist(StorageLevel.MEMORY_AND_DISK)
-        spark.sparkContext.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
+    root = checkpoint_dir(spark)
+    if not root:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
