@@ -101,12 +101,16 @@ def index_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _verified(t: Tables) -> DataFrame:
-    return universe.verified_memberships(t.memberships, t.membership_evidence)
+    """Verified membership rows, computed once: several branches read them."""
+    verdicts = cut_lineage(universe.index_verdicts(t.memberships, t.membership_evidence))
+    ok = verdicts.where("verified").select("index_code")
+    return cut_lineage(universe.verified_memberships(t.memberships, t.membership_evidence, verified_indexes=ok))
 
 
 def verified_memberships(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Membership rows of verified indexes only, dates normalised."""
-    return _verified(Tables(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return universe.verified_memberships(t.memberships, t.membership_evidence)
 
 
 def all_member_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -190,7 +190,9 @@ def upsert_price_store(spark: SparkSession, vendor_rows: DataFrame, store_path:
         _write_partitions(_with_markers(incoming, batch_versions), store_path)
         return
 
-    stored = read_store_rows(spark, store_path)
+    # Only partitions of tickers in this batch are read; the semi join on the
+    # partition column lets Spark prune the others.
+    stored = read_store_rows(spark, store_path).join(batch_versions.select("ticker"), "ticker", "left_semi")
     stored_versions = stored.where(F.col("trade_date").isNull()).select(
         "ticker", F.struct(*VERSION).alias("stored_v")
     )
