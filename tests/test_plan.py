@@ -22,3 +22,19 @@ def test_run_writes_store_results_and_fails_strictly(spark, data_dir, tmp_path):
     rejects = spark.read.parquet(os.path.join(out, "ingest_rejects"))
     vendor = spark.read.parquet(os.path.join(tables, "vendor_bars.parquet"))
     assert rejects.count() + store.count() == vendor.count()
+
+
+def test_long_run_entry_point(spark, data_dir, tmp_path):
+    from walkforward import jobs
+    from walkforward.plans.long_run import run_long_run_performance
+
+    tables = os.path.join(data_dir, "sf0.001")
+    out = str(tmp_path / "curves")
+    written = run_long_run_performance(spark, tables, out)
+    expected = jobs.long_run_performance(spark, tables)
+    assert written.count() == expected.count()
+    coverage = spark.read.parquet(os.path.join(out, "report_coverage"))
+    assert coverage.count() == jobs.report_coverage(spark, tables).count()
+    quarantined = spark.read.parquet(os.path.join(out, "quarantined_reports"))
+    files = spark.read.parquet(os.path.join(tables, "report_files.parquet"))
+    assert quarantined.count() == files.where(F.try_parse_json("body").isNull()).count()

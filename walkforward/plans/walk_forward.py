@@ -143,7 +143,8 @@ def run_walk_forward(
     2. Gate memberships on provenance (quarantined indexes never reach a fit).
     3. Validate parameters, select, fit and evaluate every period from the
        stored prices.
-    4. Write per-period results, exclusions and data-quality records.
+    4. Write per-period results, exclusions, data-quality records and the
+       periods whose fit failed its acceptance tests.
     5. In strict mode fail when any period is not accepted.
 
     Returns the per-period results as read back from ``output_dir``.
@@ -157,6 +158,7 @@ def run_walk_forward(
     job.result().write.mode("overwrite").parquet(results_path)
     job.stages.exclusion_reasons().write.mode("overwrite").parquet(os.path.join(output_dir, "exclusions"))
     job.data_quality().write.mode("overwrite").parquet(os.path.join(output_dir, "data_quality"))
+    job.stages.fit_failures().write.mode("overwrite").parquet(os.path.join(output_dir, "fit_failures"))
     written = spark.read.parquet(results_path)
     if strict:
         failed = written.where(F.col("status") != "accepted").select("period_id", "status").orderBy("period_id")
