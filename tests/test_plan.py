@@ -38,3 +38,54 @@ def test_long_run_entry_point(spark, data_dir, tmp_path):
     quarantined = spark.read.parquet(os.path.join(out, "quarantined_reports"))
     files = spark.read.parquet(os.path.join(tables, "report_files.parquet"))
     assert quarantined.count() == files.where(F.try_parse_json("body").isNull()).count()
+
+
+def test_period_reports_round_trip(spark, tmp_path):
+    import datetime as dt
+
+    import numpy as np
+
+    from walkforward import schemas
+    from walkforward.operators.period_reports import period_reports, rounded, write_period_reports
+    from walkforward.plans.walk_forward import WalkForward
+    from walkforward.sources import reports as report_source
+
+    rng = np.random.default_rng(5)
+    start = dt.date(2020, 1, 1)
+    days = [start + dt.timedelta(days=i) for i in range(120)]
+    tickers = [f"T{i}" for i in range(6)]
+    closes = {t: 100 * np.cumprod(1 + rng.normal(0.001 * (i + 1), 0.01, len(days))) for i, t in enumerate(tickers)}
+    bars = spark.createDataFrame(
+        [(t, d, float(closes[t][k]), 1.0) for t in tickers for k, d in enumerate(days)],
+        "ticker string, trade_date date, close double, volume double",
+    )
+    # Made-up memberships and provenance records for the test.
+    memberships = spark.createDataFrame(
+        [("I", "2019-12-01", t, f"name {t}", i) for i, t in enumerate(tickers)], schemas.MEMBERSHIPS
+    )
+    evidence = spark.createDataFrame(
+        [("I", "verified", "2019-12-01", "2019-12-01", "https://x.example/l", "2019-11-30", "2020-01-02", "0" * 64, "r")],
+        schemas.MEMBERSHIP_EVIDENCE,
+    )
+    periods = spark.createDataFrame(
+        [(1, "I", dt.date(2020, 3, 1), dt.date(2020, 4, 29), 0.4, 40, 20)], schemas.PERIODS
+    )
+    names = spark.createDataFrame([], schemas.TICKER_NAMES)
+    job = WalkForward(periods, memberships, evidence, names, bars=bars)
+    reports = period_reports(job)
+    doc = reports.collect()[0]["report"]
+    assert doc["status"] == "accepted" and doc["universe"]["count"] == 6
+    weights = [v["weight"] for v in doc["portfolio"]["allocations"]["by_ticker"].values()]
+    assert abs(sum(weights) - 1) < 1e-5 and all(round(w, 6) == w for w in weights)
+    assert [b["label"] for b in doc["portfolio"]["allocations"]["weight_buckets"]] == [">=10%", "5%-10%", "1%-5%", "<1%"]
+    out = str(tmp_path / "reports")
+    write_period_reports(reports, out)
+    files = spark.read.text(os.path.join(out, "reports")).selectExpr(
+        "period_id as report_id", "'run' as run_name", "'x.json' as file_name",
+        "timestamp'2024-01-01 00:00:00' as written_at", "value as body")
+    back = report_source.reports(files)
+    metrics = rounded(job.result().select("annual_return", "sharpe_ratio")).collect()[0]
+    from walkforward.operators.reports import period_summary
+    stored = period_summary(back).collect()[0]
+    assert stored["year"] == 2020
+    assert stored["annual_return"] == metrics["annual_return"] and stored["sharpe_ratio"] == metrics["sharpe_ratio"]

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walkforward.operators import allocations, evaluation, prices, universe
+from walkforward.operators.period_reports import period_reports, write_period_reports
 from walkforward.operators.training import TrainingStages
 from walkforward.session import cut_lineage
 from walkforward.sources import price_store
@@ -143,8 +144,9 @@ def run_walk_forward(
     2. Gate memberships on provenance (quarantined indexes never reach a fit).
     3. Validate parameters, select, fit and evaluate every period from the
        stored prices.
-    4. Write per-period results, exclusions, data-quality records and the
-       periods whose fit failed its acceptance tests.
+    4. Write per-period results, exclusions, data-quality records, the
+       periods whose fit failed its acceptance tests, and one report document
+       per period with a metrics summary (``<output_dir>/reports``).
     5. In strict mode fail when any period is not accepted.
 
     Returns the per-period results as read back from ``output_dir``.
@@ -160,6 +162,7 @@ def run_walk_forward(
     job.data_quality().write.mode("overwrite").parquet(os.path.join(output_dir, "data_quality"))
     job.stages.fit_failures().write.mode("overwrite").parquet(os.path.join(output_dir, "fit_failures"))
     written = spark.read.parquet(results_path)
+    write_period_reports(period_reports(job, written), os.path.join(output_dir, "reports"))
     if strict:
         failed = written.where(F.col("status") != "accepted").select("period_id", "status").orderBy("period_id")
         # The message lists at most the first thousand failed periods.
