@@ -146,3 +146,14 @@ def test_latest_request_without_usable_bars_empties_ticker(spark, tmp_path):
     price_store.land_vendor_bars(spark, vendor_df(spark, [(2, LANDED_2, "A", TS(2020, 1, 6), None, 1.0)]), store)
     assert price_store.read_price_store(spark, store).count() == 0
     assert price_store.read_store_rows(spark, store).where(F.col("trade_date").isNull()).count() == 1
+
+
+def test_read_requested_tickers(spark, tmp_path):
+    store = str(tmp_path / "store")
+    rows = [(1, LANDED_1, t, TS(2020, 1, 6), 1.0, 1.0) for t in ["A", "B", "C"]]
+    price_store.land_vendor_bars(spark, vendor_df(spark, rows), store)
+    wanted = spark.createDataFrame([("A",), ("C",), ("Q",)], "ticker string")
+    got = sorted(r.ticker for r in price_store.read_price_store(spark, store, wanted).collect())
+    assert got == ["A", "C"]
+    with pytest.raises(price_store.MissingTickersError, match="Q"):
+        price_store.read_price_store(spark, store, wanted, missing="error")

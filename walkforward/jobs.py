@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walkforward.operators import allocations, curves, evaluation, prices, reports, universe
 from walkforward.plans.walk_forward import WalkForward
-from walkforward.session import checkpoint_dir, cut_lineage
+from walkforward.session import cut_lineage, shared_state_dir
 from walkforward.sources import price_store
 from walkforward.sources import reports as report_source
 from walkforward.sources.tables import Tables
@@ -396,11 +396,10 @@ def streaming_bar_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed vendor file into a fresh price store and return the store.
 
     The store, its stream checkpoint and staging live in a new folder under
-    the session's checkpoint folder (``spark.checkpoint.dir``).
+    the session's checkpoint folder (``spark.checkpoint.dir``), or under the
+    SQL warehouse when no checkpoint folder is configured.
     """
-    root = checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError("streaming_bar_ingest needs spark.checkpoint.dir")
+    root = shared_state_dir(spark)
     base = f"{root.rstrip('/')}/streaming_bar_ingest/{uuid.uuid4().hex}"
     query = bar_ingest.start_bar_ingest(
         spark,

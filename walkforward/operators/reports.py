@@ -113,6 +113,13 @@ def report_holdings(report_rows: DataFrame, ticker_names: DataFrame,
     )
 
 
+def held_tickers(holdings: DataFrame) -> DataFrame:
+    """Distinct tickers held in any stored report, with how many reports hold them."""
+    return holdings.groupBy("ticker").agg(
+        F.count_distinct("run_name", "year").cast("long").alias("reports")
+    )
+
+
 def formatted_holdings(holdings: DataFrame) -> DataFrame:
     """Display label and weight percent of each stored top holding."""
     label = F.when(F.col("name") == "", F.col("ticker")).otherwise(F.col("name"))

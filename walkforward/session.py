@@ -40,6 +40,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
+def shared_state_dir(spark: SparkSession) -> str:
+    """Shared folder for job state: the checkpoint folder, else the SQL warehouse."""
+    return checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder.
 

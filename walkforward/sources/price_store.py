@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from walkforward import params, schemas
 from walkforward.functions.dates import market_date
-from walkforward.session import checkpoint_dir
+from walkforward.session import shared_state_dir
 
 REJECT_SUPERSEDED = "superseded_request"
 REJECT_OUT_OF_RANGE = "out_of_range"
@@ -166,10 +166,32 @@ def read_store_rows(spark: SparkSession, store_path: str) -> DataFrame:
     return spark.read.schema(schemas.PRICE_STORE).parquet(store_path)
 
 
-def read_price_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The stored bars: ticker, trade_date, close, volume."""
+class MissingTickersError(LookupError):
+    """Requested tickers have no series in the price store."""
+
+
+def read_price_store(spark: SparkSession, store_path: str, tickers: DataFrame | None = None,
+                     missing: str = "skip") -> DataFrame:
+    """The stored bars: ticker, trade_date, close, volume.
+
+    With ``tickers`` (a frame with a ``ticker`` column) only those series are
+    read; the semi join on the partition column prunes the other partitions.
+    ``missing='error'`` fails, naming up to a hundred of them, when a
+    requested ticker has no stored bar; ``'skip'`` leaves it out.
+    """
     rows = read_store_rows(spark, store_path)
-    return rows.where(F.col("trade_date").isNotNull()).select("ticker", "trade_date", "close", "volume")
+    bars = rows.where(F.col("trade_date").isNotNull()).select("ticker", "trade_date", "close", "volume")
+    if tickers is None:
+        return bars
+    wanted = tickers.select("ticker").distinct()
+    if missing == "error":
+        absent = wanted.join(bars.select("ticker").distinct(), "ticker", "left_anti").orderBy("ticker")
+        names = [r.ticker for r in absent.limit(100).collect()]
+        if names:
+            raise MissingTickersError("no stored prices for: " + ", ".join(names))
+    elif missing != "skip":
+        raise ValueError("missing must be 'error' or 'skip'")
+    return bars.join(wanted, "ticker", "left_semi")
 
 
 def upsert_price_store(spark: SparkSession, vendor_rows: DataFrame, store_path: str,
@@ -214,10 +236,8 @@ def upsert_price_store(spark: SparkSession, vendor_rows: DataFrame, store_path:
     content = _with_markers(merged, decided)
     # The new content reads the partitions it replaces, so it is written to a
     # staging folder in shared storage (by default the session's checkpoint
-    # folder) before the overwrite starts.
-    root = staging_root or checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError("upserting into an existing price store needs spark.checkpoint.dir or a staging_root")
+    # folder, else its warehouse) before the overwrite starts.
+    root = staging_root or shared_state_dir(spark)
     staging = f"{root.rstrip('/')}/price_store_staging/{uuid.uuid4().hex}"
     content.write.mode("errorifexists").parquet(staging)
     _write_partitions(spark.read.schema(schemas.PRICE_STORE).parquet(staging), store_path)
