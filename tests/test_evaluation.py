@@ -120,3 +120,17 @@ def test_weight_violations(spark):
     )
     got = sorted((r["period_id"], r["violation"]) for r in rows(allocations.weight_violations(allocs, periods)))
     assert got == [(1, "above_cap"), (2, "below_zero"), (2, "non_finite"), (2, "sum_not_one")]
+
+
+def test_year_end_bar_is_trained_on_next_year_not_evaluated(spark):
+    days = [D(2018, 12, 27), D(2018, 12, 28), D(2018, 12, 31), D(2019, 1, 4), D(2019, 1, 7)]
+    cal = spark.createDataFrame([(d, i + 1) for i, d in enumerate(days)], "trade_date date, obs_no long")
+    periods = spark.createDataFrame(
+        [(2018, "I", D(2018, 1, 1), D(2018, 12, 30), 0.5, 2, 2), (2019, "I", D(2019, 1, 1), D(2019, 12, 30), 0.5, 2, 2),
+         (2017, "I", D(2017, 1, 1), D(2017, 12, 30), 0.5, 2, 2)],
+        schemas.PERIODS,
+    )
+    w = {r["period_id"]: r for r in rows(evaluation.period_windows(periods, cal))}
+    assert (w[2018]["eval_first"], w[2018]["eval_last"]) == (1, 2)
+    assert (w[2019]["train_first"], w[2019]["train_last"]) == (2, 3)
+    assert w[2017]["train_last"] == 0 and w[2017]["eval_last"] == 0

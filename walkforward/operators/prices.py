@@ -26,12 +26,12 @@ def trading_calendar(bars: DataFrame) -> DataFrame:
 
 
 def calendar_positions(calendar: DataFrame) -> DataFrame:
-    """(day, before, upto) for every day from the first calendar date to the
-    day after the last: the number of calendar dates strictly before ``day``
-    and on or before it.
+    """(day, before, upto) for every day from the day before the first
+    calendar date to the day after the last: the number of calendar dates
+    strictly before ``day`` and on or before it.
     """
     bounds = calendar.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi"))
-    days = bounds.select(F.explode(F.sequence("lo", F.date_add("hi", 1))).alias("day"))
+    days = bounds.select(F.explode(F.sequence(F.date_sub("lo", 1), F.date_add("hi", 1))).alias("day"))
     marked = days.join(F.broadcast(calendar), days.day == calendar.trade_date, "left")
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     upto = F.count("trade_date").over(running)
@@ -43,7 +43,7 @@ def calendar_positions(calendar: DataFrame) -> DataFrame:
 
 
 def _clamped_day(day: Column, calendar: DataFrame) -> Column:
-    lo = calendar.select(F.min("trade_date")).scalar()
+    lo = calendar.select(F.date_sub(F.min("trade_date"), 1)).scalar()
     hi = calendar.select(F.date_add(F.max("trade_date"), 1)).scalar()
     return F.least(F.greatest(day, lo), hi)
 
@@ -52,8 +52,9 @@ def with_calendar_counts(df: DataFrame, calendar: DataFrame, day_col: str, befor
                          upto_as: str | None = None) -> DataFrame:
     """Add the number of calendar dates before / up to ``day_col``.
 
-    Days outside the calendar are clamped to its ends, which leaves both
-    counts unchanged, so the lookup is an equi-join on a bounded day table.
+    Days outside the calendar are clamped to the day before its first date or
+    the day after its last, which leaves both counts unchanged, so the lookup
+    is an equi-join on a bounded day table.
     """
     positions = calendar_positions(calendar)
     keyed = df.withColumn("_day", _clamped_day(F.col(day_col), calendar))
