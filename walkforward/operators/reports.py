@@ -178,3 +178,46 @@ SELECT run_name, year,
        TRY_CAST(json_extract_string(body, '$.portfolio.risk_metrics.sharpe_ratio') AS DOUBLE) AS sharpe_ratio,
        TRY_CAST(json_extract_string(body, '$.portfolio.risk_metrics.max_drawdown') AS DOUBLE) AS max_drawdown
 FROM reports"""
+
+_SUMMARY_CTE = REPORTS_CTE + """,
+summary AS (
+  SELECT run_name, year,
+         TRY_CAST(json_extract_string(body, '$.portfolio.risk_metrics.annual_return') AS DOUBLE) AS annual_return,
+         TRY_CAST(json_extract_string(body, '$.portfolio.risk_metrics.volatility') AS DOUBLE) AS volatility,
+         TRY_CAST(json_extract_string(body, '$.portfolio.risk_metrics.sharpe_ratio') AS DOUBLE) AS sharpe_ratio,
+         TRY_CAST(json_extract_string(body, '$.portfolio.risk_metrics.max_drawdown') AS DOUBLE) AS max_drawdown
+  FROM reports
+)"""
+
+PERIOD_AVERAGES_SQL = "WITH" + _SUMMARY_CTE + """
+SELECT run_name, count(*) AS years, avg(annual_return) AS mean_return, avg(volatility) AS mean_volatility,
+       avg(sharpe_ratio) AS mean_sharpe, avg(max_drawdown) AS mean_drawdown
+FROM summary GROUP BY run_name"""
+
+REGIME_AVERAGES_SQL = "WITH" + _SUMMARY_CTE + """
+SELECT run_name,
+       avg(annual_return) FILTER (WHERE year <= 2017) AS early_return,
+       avg(volatility) FILTER (WHERE year <= 2017) AS early_volatility,
+       avg(annual_return) FILTER (WHERE year > 2017) AS late_return,
+       avg(volatility) FILTER (WHERE year > 2017) AS late_volatility
+FROM summary GROUP BY run_name"""
+
+PERIOD_HIGHLIGHTS_SQL = "WITH" + _SUMMARY_CTE + """,
+picks AS (
+  SELECT run_name, 'best_return' AS highlight,
+         row_number() OVER (PARTITION BY run_name ORDER BY annual_return DESC, year) AS k, * EXCLUDE (run_name)
+  FROM summary WHERE annual_return IS NOT NULL
+  UNION ALL
+  SELECT run_name, 'worst_return', row_number() OVER (PARTITION BY run_name ORDER BY annual_return, year),
+         * EXCLUDE (run_name) FROM summary WHERE annual_return IS NOT NULL
+  UNION ALL
+  SELECT run_name, 'lowest_volatility', row_number() OVER (PARTITION BY run_name ORDER BY volatility, year),
+         * EXCLUDE (run_name) FROM summary WHERE volatility IS NOT NULL
+  UNION ALL
+  SELECT run_name, 'deepest_drawdown', row_number() OVER (PARTITION BY run_name ORDER BY max_drawdown, year),
+         * EXCLUDE (run_name) FROM summary WHERE max_drawdown IS NOT NULL
+  UNION ALL
+  SELECT run_name, 'latest_year', row_number() OVER (PARTITION BY run_name ORDER BY year DESC),
+         * EXCLUDE (run_name) FROM summary
+)
+SELECT run_name, highlight, year, annual_return, volatility, sharpe_ratio, max_drawdown FROM picks WHERE k = 1"""

@@ -389,3 +389,72 @@ SELECT coalesce(s.index_code, r.index_code) AS index_code, coalesce(s.snapshot_d
 FROM (SELECT * FROM snaps WHERE snapshot_date IS NOT NULL) s
 FULL OUTER JOIN (SELECT * FROM records WHERE snapshot_date IS NOT NULL) r
   ON s.index_code = r.index_code AND s.snapshot_date = r.snapshot_date"""
+
+_KEYS_CTE = """
+keys AS (
+  SELECT index_code, snapshot_key, count(ticker) AS members,
+         """ + KEY_DATE_SQL.format(c="snapshot_key") + """ AS snapshot_date
+  FROM memberships GROUP BY index_code, snapshot_key
+)"""
+
+SNAPSHOT_VIOLATIONS_SQL = "WITH" + _KEYS_CTE + """
+SELECT index_code, 'invalid_snapshot_key' AS violation, snapshot_key, snapshot_date FROM keys WHERE snapshot_date IS NULL
+UNION ALL
+SELECT index_code, 'duplicate_snapshot_date', NULL, snapshot_date FROM keys
+WHERE snapshot_date IS NOT NULL GROUP BY index_code, snapshot_date HAVING count(*) > 1
+UNION ALL
+SELECT index_code, 'empty_snapshot', snapshot_key, snapshot_date FROM keys WHERE members = 0
+UNION ALL
+SELECT DISTINCT e.index_code, 'empty_dataset', NULL, CAST(NULL AS DATE) FROM membership_evidence e
+WHERE e.index_code NOT IN (SELECT index_code FROM memberships)"""
+
+PROVENANCE_VIOLATIONS_SQL = """
+WITH indexes AS (
+  SELECT index_code FROM memberships UNION SELECT index_code FROM membership_evidence
+), records AS (
+  SELECT *, """ + KEY_DATE_SQL.format(c="snapshot_key") + """ AS record_date
+  FROM membership_evidence WHERE snapshot_key IS NOT NULL
+), snaps AS (
+  SELECT DISTINCT index_code, """ + KEY_DATE_SQL.format(c="snapshot_key") + """ AS snapshot_date FROM memberships
+), per_date AS (
+  SELECT index_code, record_date, count(*) AS n, any_value(as_of) AS as_of, any_value(source_url) AS source_url,
+         any_value(published_at) AS published_at, any_value(retrieved_at) AS retrieved_at,
+         any_value(file_sha256) AS file_sha256, any_value(verified_by) AS verified_by
+  FROM records WHERE record_date IS NOT NULL GROUP BY index_code, record_date
+), matched AS (
+  SELECT p.* FROM per_date p JOIN snaps s ON s.index_code = p.index_code AND s.snapshot_date = p.record_date
+  WHERE p.n = 1
+)
+SELECT i.index_code, 'status_not_verified' AS violation, CAST(NULL AS DATE) AS snapshot_date, NULL AS raw_key
+FROM indexes i
+WHERE NOT coalesce((SELECT bool_and(dataset_status = 'verified') FROM membership_evidence e
+                    WHERE e.index_code = i.index_code), false)
+UNION ALL
+SELECT index_code, 'invalid_record_date', NULL, snapshot_key FROM records WHERE record_date IS NULL
+UNION ALL
+SELECT index_code, 'duplicate_record_date', record_date, NULL FROM per_date WHERE n > 1
+UNION ALL
+SELECT s.index_code, 'missing_record', s.snapshot_date, NULL FROM snaps s
+WHERE s.snapshot_date IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM per_date p WHERE p.index_code = s.index_code AND p.record_date = s.snapshot_date)
+UNION ALL
+SELECT p.index_code, 'unknown_record', p.record_date, NULL FROM per_date p
+WHERE NOT EXISTS (SELECT 1 FROM snaps s WHERE s.index_code = p.index_code AND s.snapshot_date = p.record_date)
+UNION ALL
+SELECT index_code, 'as_of_mismatch', record_date, NULL FROM matched
+WHERE NOT coalesce(""" + KEY_DATE_SQL.format(c="as_of") + """ = record_date, false)
+UNION ALL
+SELECT index_code, 'source_url_not_https', record_date, NULL FROM matched
+WHERE NOT coalesce(starts_with(source_url, 'https://'), false)
+UNION ALL
+SELECT index_code, 'published_at_invalid', record_date, NULL FROM matched
+WHERE """ + KEY_DATE_SQL.format(c="published_at") + """ IS NULL
+UNION ALL
+SELECT index_code, 'retrieved_at_invalid', record_date, NULL FROM matched
+WHERE """ + KEY_DATE_SQL.format(c="retrieved_at") + """ IS NULL
+UNION ALL
+SELECT index_code, 'sha256_invalid', record_date, NULL FROM matched
+WHERE NOT coalesce(regexp_full_match(lower(file_sha256), '[0-9a-f]{64}'), false)
+UNION ALL
+SELECT index_code, 'verifier_missing', record_date, NULL FROM matched
+WHERE verified_by IS NULL OR verified_by = ''"""

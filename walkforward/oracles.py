@@ -24,8 +24,18 @@ from walkforward.operators.prices import (
     PRICE_COVERAGE_SQL,
     TRADING_CALENDAR_SQL,
 )
-from walkforward.operators.reports import PERIOD_SUMMARY_SQL
-from walkforward.operators.universe import PROVENANCE_COVERAGE_SQL, SNAPSHOT_KEY_DATES_SQL
+from walkforward.operators.reports import (
+    PERIOD_AVERAGES_SQL,
+    PERIOD_HIGHLIGHTS_SQL,
+    PERIOD_SUMMARY_SQL,
+    REGIME_AVERAGES_SQL,
+)
+from walkforward.operators.universe import (
+    PROVENANCE_COVERAGE_SQL,
+    PROVENANCE_VIOLATIONS_SQL,
+    SNAPSHOT_KEY_DATES_SQL,
+    SNAPSHOT_VIOLATIONS_SQL,
+)
 from walkforward.sources.price_store import INGEST_REJECTS_SQL, INGEST_VENDOR_BARS_SQL
 
 ORACLE_SQL: dict[str, str] = {
@@ -48,4 +58,9 @@ ORACLE_SQL: dict[str, str] = {
     "portfolio_equity_curve": PORTFOLIO_EQUITY_CURVE_SQL,
     "allocation_risk_metrics": ALLOCATION_RISK_METRICS_SQL,
     "ex_ante_sharpe": EX_ANTE_SHARPE_SQL,
+    "snapshot_violations": SNAPSHOT_VIOLATIONS_SQL,
+    "provenance_violations": PROVENANCE_VIOLATIONS_SQL,
+    "period_averages": PERIOD_AVERAGES_SQL,
+    "regime_averages": REGIME_AVERAGES_SQL,
+    "period_highlights": PERIOD_HIGHLIGHTS_SQL,
 }
