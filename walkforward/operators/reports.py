@@ -221,3 +221,32 @@ picks AS (
          * EXCLUDE (run_name) FROM summary
 )
 SELECT run_name, highlight, year, annual_return, volatility, sharpe_ratio, max_drawdown FROM picks WHERE k = 1"""
+
+REPORT_HOLDINGS_SQL = "WITH" + REPORTS_CTE + """,
+items AS (
+  SELECT run_name, year, body, pos,
+         json_extract(body, '$.portfolio.allocations.top_holdings[' || pos || ']') AS h
+  FROM reports,
+       range(CAST(coalesce(json_array_length(json_extract(body, '$.portfolio.allocations.top_holdings')), 0) AS BIGINT)) t(pos)
+),
+ranked AS (
+  SELECT run_name, year, body, json_extract_string(h, '$.ticker') AS ticker,
+         json_extract_string(h, '$.name') AS holding_name,
+         coalesce(TRY_CAST(json_extract_string(h, '$.weight') AS DOUBLE), 0.0) AS weight,
+         row_number() OVER (PARTITION BY run_name, year
+                            ORDER BY coalesce(TRY_CAST(json_extract_string(h, '$.weight') AS DOUBLE), 0.0) DESC, pos)
+           AS holding_rank
+  FROM items
+)
+SELECT r.run_name, r.year, CAST(r.holding_rank AS INTEGER) AS holding_rank, r.ticker,
+       coalesce(n.name, r.holding_name, r.ticker) AS name, r.weight,
+       CASE WHEN regexp_full_match(json_extract_string(r.body, '$.conditions.evaluation_window.start'),
+                                   '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(json_extract_string(r.body, '$.conditions.evaluation_window.start'), '%Y-%m-%d') AS DATE)
+       END AS eval_start,
+       CASE WHEN regexp_full_match(json_extract_string(r.body, '$.conditions.evaluation_window.end'),
+                                   '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(try_strptime(json_extract_string(r.body, '$.conditions.evaluation_window.end'), '%Y-%m-%d') AS DATE)
+       END AS eval_end
+FROM ranked r LEFT JOIN ticker_names n ON n.ticker = r.ticker
+WHERE r.holding_rank <= 10"""

@@ -29,6 +29,7 @@ from walkforward.operators.reports import (
     PERIOD_HIGHLIGHTS_SQL,
     PERIOD_SUMMARY_SQL,
     REGIME_AVERAGES_SQL,
+    REPORT_HOLDINGS_SQL,
 )
 from walkforward.operators.universe import (
     PROVENANCE_COVERAGE_SQL,
@@ -63,4 +64,5 @@ ORACLE_SQL: dict[str, str] = {
     "period_averages": PERIOD_AVERAGES_SQL,
     "regime_averages": REGIME_AVERAGES_SQL,
     "period_highlights": PERIOD_HIGHLIGHTS_SQL,
+    "report_holdings": REPORT_HOLDINGS_SQL,
 }
