@@ -314,7 +314,8 @@ def fit_period(returns: np.ndarray, cap: float) -> tuple[np.ndarray, str | None]
 
 
 def _matrix(pdf: pd.DataFrame) -> tuple[list[str], np.ndarray]:
-    wide = pdf.pivot_table(index="trade_date", columns="ticker", values="ret", aggfunc="first")
+    # (trade_date, ticker) is unique within a period, so a plain pivot suffices.
+    wide = pdf.pivot(index="trade_date", columns="ticker", values="ret")
     wide = wide.sort_index().reindex(sorted(wide.columns), axis=1)
     return list(wide.columns), wide.to_numpy(dtype=float)
 
