@@ -235,29 +235,30 @@ def _active_set_qp(mu: np.ndarray, cov: np.ndarray, cap: float, start: np.ndarra
         size = max(float(np.abs(y).max()), abs(k))
         if max(float(np.abs(step).max()), abs(k_step)) <= 1e-10 * size:
             l1, l2 = sol[nf + 1], sol[nf + 2]
-            resid = cov @ target + l1 * mu + l2
-            scale_r = max(1.0, float(np.abs(cov @ target).max()))
-            worst, worst_val = None, -1e-9 * scale_r
-            for i in np.flatnonzero(state != 0):
-                val = resid[i] if state[i] == -1 else -resid[i]
-                if val < worst_val:
-                    worst, worst_val = i, val
+            grad = cov @ target
+            resid = grad + l1 * mu + l2
+            # Multiplier sign: >= 0 for assets at zero, <= 0 (so -resid >= 0) at the cap.
+            signed = np.where(state == -1, resid, -resid)
+            signed[state == 0] = np.inf
+            worst = int(np.argmin(signed))
             y, k = target, k_target
-            if worst is None:
+            if signed[worst] >= -1e-9 * max(1.0, float(np.abs(grad).max())):
                 return y / k if k > 0 else None
             state[worst] = 0
             continue
+        # Ratio test: the first free asset to reach zero or the cap along the step.
+        fy, fs = y[free], step[free]
+        slope = fs - cap * k_step
+        with np.errstate(divide="ignore", invalid="ignore"):
+            to_zero = np.where(fs < 0.0, fy / -fs, np.inf)
+            to_cap = np.where(slope > 0.0, np.maximum(cap * k - fy, 0.0) / slope, np.inf)
         alpha, block, block_state = 1.0, None, 0
-        for i in free:
-            if step[i] < 0.0:
-                room = y[i] / -step[i]
-                if room < alpha:
-                    alpha, block, block_state = room, i, -1
-            slope = step[i] - cap * k_step
-            if slope > 0.0:
-                room = max(cap * k - y[i], 0.0) / slope
-                if room < alpha:
-                    alpha, block, block_state = room, i, 1
+        if nf:
+            i_zero, i_cap = int(np.argmin(to_zero)), int(np.argmin(to_cap))
+            if to_zero[i_zero] < alpha:
+                alpha, block, block_state = float(to_zero[i_zero]), int(free[i_zero]), -1
+            if to_cap[i_cap] < alpha:
+                alpha, block, block_state = float(to_cap[i_cap]), int(free[i_cap]), 1
         y = y + alpha * step
         k = k + alpha * k_step
         if block is not None:
