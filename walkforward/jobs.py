@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walkforward.operators import allocations, curves, evaluation, prices, reports, universe
 from walkforward.plans.walk_forward import WalkForward
-from walkforward.session import cut_lineage, shared_state_dir
+from walkforward.session import cut_lineage, checkpoint_dir
 from walkforward.sources import price_store
 from walkforward.sources import reports as report_source
 from walkforward.sources.tables import Tables
@@ -399,7 +399,7 @@ def streaming_bar_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     the session's checkpoint folder (``spark.checkpoint.dir``), or under the
     SQL warehouse when no checkpoint folder is configured.
     """
-    root = shared_state_dir(spark)
+    root = checkpoint_dir(spark)
     base = f"{root.rstrip('/')}/streaming_bar_ingest/{uuid.uuid4().hex}"
     query = bar_ingest.start_bar_ingest(
         spark,

@@ -7,9 +7,10 @@ from runtime sizes and splits skewed shuffle partitions.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -32,35 +33,52 @@ def build_session(master: str = "local[*]", app_name: str = "walkforward", **con
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, or None."""
-    found = spark.sparkContext.getCheckpointDir()
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder all executors share, as ``spark.checkpoint.dir`` names it.
+
+    A local session without the setting gets a temporary folder.  On a
+    cluster a missing setting is an error: executors could not see each
+    other's files.
+    """
+    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+        return found.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="walkforward-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
-def shared_state_dir(spark: SparkSession) -> str:
-    """Shared folder for job state: the checkpoint folder, else the SQL warehouse."""
-    return checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+#: Folders of intermediate tables written by this process and not yet removed.
+_written: set[str] = set()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a Parquet table in the shared checkpoint folder.
-
-    Long plans (ingest, then returns, then selection, fit and evaluation) are
-    cut here so that a lost executor recomputes from the written table rather
-    than from the raw vendor files, and so that a frame used by several
-    branches (and by scalar subqueries) is computed once.  A written table
-    costs one job (an RDD checkpoint computes its input twice unless it is
-    also cached) and is read back with column pruning and filter pushdown.
-    Without a checkpoint folder the frame is persisted instead (memory, then
-    local disk); a lost block is then recomputed from its lineage.
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Long plans are cut here, so that a lost executor recomputes from the
+    written table and a frame that several branches use is computed once.  A
+    written table costs one job, is compressed, and is read back with column
+    pruning and filter pushdown.  The table is removed by ``drop_written`` or
+    when the Spark application ends.
     """
     spark = df.sparkSession
-    root = checkpoint_dir(spark)
-    if not root:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    path = f"{checkpoint_dir(spark)}/walkforward-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    files, folder = _hadoop(spark, path)
+    files.deleteOnExit(folder)
+    _written.add(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_written(spark: SparkSession) -> None:
+    """Remove the intermediate tables written so far; frames still built on them can no longer be read."""
+    while _written:
+        files, folder = _hadoop(spark, _written.pop())
+        files.delete(folder, True)
+
+
+def _hadoop(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
