@@ -33,7 +33,7 @@ BANDS, BAND_ROWS = 40, 6
 #: Members whose signatures agree this much less than the threshold (5 standard errors) are not compared on their sets.
 SLACK = 0.13
 #: Texts compared in one block, in characters.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_000_000
 
 
 def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80, *,
