@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walkforward.llm import mixing, near_duplicates, packing, sharding, token_counts, url_rules
+from walkforward.llm import mixing, near_duplicates, nearest_codes, packing, quality, sharding, token_counts, toxicity, url_rules
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -61,3 +61,28 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into as few sequences of 2048 tokens as best fit finds."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), most=2048)
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; insults are learned from four fifths of the labels, the rest is held out."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+
+    def held_out(doc_id: str) -> Column:
+        return F.crc32(F.encode(F.col(doc_id).cast("string"), "UTF-8")) % 5 == 0
+
+    score = toxicity.toxicity_scorer(toxicity.learn_insults(docs, labels.where(~held_out("doc_id"))))
+    return docs.select("doc_id", held_out("doc_id").alias("held_out"), score("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document by a scorer that learns from heuristics alone, and whether to keep it."""
+    docs = _table(spark, tables_dir, "documents")
+    score = quality.fit_quality(docs)
+    return docs.select("doc_id", score("text").alias("quality")).withColumn("good", F.col("quality") >= 0.5)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings by sign code, for every embedding whose id is divisible by 50."""
+    codes = _table(spark, tables_dir, "embeddings").select("vec_id", nearest_codes.sign_code(F.col("embedding")).alias("code"))
+    return nearest_codes.nearest_codes(codes, codes.where(F.col("vec_id") % 50 == 0), k=10)
