@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import array
 import bisect
+import functools
+import json
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -13,32 +16,59 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from walkforward.llm.tokenizer import load_tokenizer
 from walkforward.session import cut_lineage
 
 #: Words whose ids a worker remembers before it starts anew.
 REMEMBERED = 400_000
 
+#: Signs that never join the letter or digit before them in one token.
+_SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
+#: Byte-level vocabularies spell the bytes that are no visible Latin-1 character as the characters from 256 on, in order.
+_BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+
+@functools.lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     """A function from text to its token ids as little-endian 32-bit numbers.
 
-    For tokenizers that drop white space: a text's ids are then those of its
-    words one after the other, and each word is split once.
+    For tokenizers that drop case and white space and split letters from
+    signs: a text's ids are then those of its words one after the other, and
+    each word is split once.  A worker keeps its encoder from task to task.
     """
-    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer = load_tokenizer(tokenizer_json)
+    special = {t["content"] for t in json.loads(tokenizer_json)["added_tokens"]}
     known: dict[str, bytes] = {}
     words_of = re.compile(r"[^ \n\t]+").findall
+    is_latin = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+
+    def whole(word: str) -> bytes:
+        if is_latin(word):
+            ids = [t.id for t in tokenizer.model.tokenize(word.lower().encode().decode("latin-1").translate(_BYTE_SIGNS))]
+        else:
+            ids = tokenizer.encode(word, add_special_tokens=False).ids
+        return array.array("I", ids).tobytes()
+
+    def learn(word: str) -> bytes:
+        plain = word.lower() if word.isascii() and not any(s in word for s in special) else word
+        stem = plain.rstrip(_SIGNS)
+        if stem != plain and stem[-1:].isalnum() and not any(s in word for s in special):
+            parts = stem, plain[len(stem):]
+        else:
+            parts = (plain,)
+        for part in parts:
+            if part not in known:
+                known[part] = whole(part)
+        return b"".join([known[part] for part in parts])
 
     def encode(text: str) -> bytes:
         words = words_of(text)
-        new = [w for w in set(words) if w not in known]
-        if len(known) + len(new) > REMEMBERED:
+        if len(known) > REMEMBERED:
             known.clear()
-            new = list(set(words))
-        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[word] = np.asarray(found.ids, dtype="<u4").tobytes()
+        for word in set(words).difference(known):
+            known[word] = learn(word)
         return b"".join([known[w] for w in words])
 
     return encode

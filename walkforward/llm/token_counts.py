@@ -10,13 +10,16 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from walkforward.llm.tokenizer import load_tokenizer
 from walkforward.session import cut_lineage
 
 #: Pre-tokens whose counts every task holds: the most frequent ones up to this number and length.
 COMMON, COMMON_CHARS = 200_000, 48
 
+#: Documents whose pre-tokens a task holds at once.
+SLICE = 500
+
 #: White space as the tokenizers' patterns take it.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
@@ -46,6 +49,10 @@ def pre_tokens(tokenizer_json: str) -> Callable[[str], list[str]]:
     return cut
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (batch[at:at + SLICE] for batch in batches for at in range(0, len(batch), SLICE))
+
+
 def count_tokens(docs: DataFrame, tokenizer_json: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's n_bytes (UTF-8) and n_tokens, as the tokenizer's own library counts them.
 
@@ -66,14 +73,14 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, *, id_col: str = "doc_id"
 
     def vocabulary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cut = pre_tokens(tokenizer_json)
-        for batch in batches:
+        for batch in _slices(batches):
             uses: collections.Counter = collections.Counter()
             for text in batch["text"]:
                 uses.update(set(cut(text)))
             yield pd.DataFrame({"part": uses.keys(), "uses": uses.values()}).astype({"part": "str"})
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer = load_tokenizer(tokenizer_json)
         for batch in batches:
             found = tokenizer.encode_batch_fast(batch["part"].tolist(), add_special_tokens=False)
             yield batch.assign(pieces=[len(x) for x in found])
@@ -85,7 +92,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, *, id_col: str = "doc_id"
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cut, known = pre_tokens(tokenizer_json), common.value
-        for batch in batches:
+        for batch in _slices(batches):
             sums, rare = [], []
             for text in batch["text"]:
                 total, rest = 0, []
@@ -95,14 +102,14 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, *, id_col: str = "doc_id"
                     else:
                         total += n
                 sums.append(total)
-                rare.append([{"part": p, "times": n} for p, n in collections.Counter(rest).items()])
-            yield batch[["row", "id", "n_bytes"]].assign(common=sums, rare=rare)
+                rare.append(collections.Counter(rest))
+            yield batch[["row", "id", "n_bytes"]].assign(common=sums, part=[list(r) for r in rare], times=[list(r.values()) for r in rare])
 
     # The row number is written with the row, so it stays the same when a task is run again.
     counted = cut_lineage(
         texts.select(F.monotonically_increasing_id().alias("row"), "id", "text", F.octet_length("text").cast("long").alias("n_bytes"))
-        .mapInPandas(add_up, f"row long, id {id_type}, n_bytes long, common long, rare array<struct<part:string,times:long>>"))
-    rare = counted.select("row", F.explode("rare").alias("r")).select("row", "r.*").join(pieces.select("part", "pieces"), "part")
+        .mapInPandas(add_up, f"row long, id {id_type}, n_bytes long, common long, part array<string>, times array<long>"))
+    rare = counted.select("row", F.explode(F.arrays_zip("part", "times")).alias("r")).select("row", "r.*").join(pieces.select("part", "pieces"), "part")
     rare = rare.groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("rare_tokens"))
-    return counted.drop("rare").join(rare, "row", "left").select(
+    return counted.drop("part", "times").join(rare, "row", "left").select(
         F.col("id").alias(id_col), "n_bytes", (F.col("common") + F.coalesce("rare_tokens", F.lit(0))).alias("n_tokens"))
