@@ -81,14 +81,19 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, *, id_col: str = "doc_id"
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = load_tokenizer(tokenizer_json)
-        for batch in batches:
+        for batch in _slices(batches):
             found = tokenizer.encode_batch_fast(batch["part"].tolist(), add_special_tokens=False)
             yield batch.assign(pieces=[len(x) for x in found])
 
     distinct = texts.select("text").mapInPandas(vocabulary, "part string, uses long").groupBy("part").agg(F.sum("uses").alias("uses"))
     pieces = cut_lineage(distinct.mapInPandas(split, "part string, uses long, pieces long"))
-    top = pieces.where(F.length("part") <= COMMON_CHARS).orderBy(F.desc("uses"), "part").limit(COMMON)
-    common = texts.sparkSession.sparkContext.broadcast(dict(top.select("part", "pieces").toPandas().itertuples(index=False, name=None)))
+    # Of equally frequent pre-tokens at the limit none is taken, so no more than COMMON reach the driver.
+    short = pieces.where(F.length("part") <= COMMON_CHARS)
+    number, least = short.count(), 0
+    if number > COMMON:
+        least = short.agg(F.percentile_approx("uses", 1 - COMMON / number, 100_000)).first()[0]
+    top = short.where(F.col("uses") > least).select("part", "pieces").toPandas()
+    common = texts.sparkSession.sparkContext.broadcast(dict(zip(top["part"], top["pieces"], strict=True)))
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cut, known = pre_tokens(tokenizer_json), common.value
