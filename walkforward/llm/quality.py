@@ -75,7 +75,9 @@ def label_posteriors(patterns: dict[str, int], rounds: int = 100) -> dict[str, f
     since most heuristics know one fault only.  Each round estimates how often
     every heuristic gives each vote on good texts and on texts of each fault,
     weighing texts by the current probabilities, and then the probabilities
-    from these rates.  At the start a text has the faults it is accused of.
+    from these rates.  At the start a text has the faults it is accused of, and
+    each fault counts ten texts more that its own heuristic accuses, so a fault
+    that no text has does not come to mean good text.
     """
     names = sorted(patterns)
     cast = np.array([["gb-".index(v) for v in name] for name in names])
@@ -83,11 +85,13 @@ def label_posteriors(patterns: dict[str, int], rounds: int = 100) -> dict[str, f
     count = np.array([patterns[name] for name in names], dtype=float)
     accused = (cast == 1).astype(float)
     share = np.column_stack([accused.sum(axis=1) == 0, accused]) + 0.001
+    prior = np.full((len(HEURISTICS) + 1, len(HEURISTICS), 3), 0.01)
+    prior[np.arange(1, len(HEURISTICS) + 1), np.arange(len(HEURISTICS)), 1] = 10
     for _ in range(rounds):
         share /= share.sum(axis=1, keepdims=True)
         weight = share * count[:, None]
-        rates = np.einsum("nk,nhv->khv", weight, seen) + 0.01
-        logs = np.log(weight.sum(axis=0) + 1) + np.einsum("nhv,khv->nk", seen, np.log(rates / rates.sum(axis=2, keepdims=True)))
+        rates = np.einsum("nk,nhv->khv", weight, seen) + prior
+        logs = np.log(weight.sum(axis=0) + 0.01) + np.einsum("nhv,khv->nk", seen, np.log(rates / rates.sum(axis=2, keepdims=True)))
         share = np.exp(logs - logs.max(axis=1, keepdims=True))
     return dict(zip(names, (share[:, 0] / share.sum(axis=1)).tolist(), strict=True))
 
@@ -112,7 +116,7 @@ def fit_quality(docs: DataFrame, text_col: str = "text") -> Callable[[Column], C
     text; 0.5 and above is good.  Missing, empty and blank texts score 0.
     Without any documents every text scores 0.5.
     """
-    texts = docs.select(F.col(text_col).cast("string").alias("text")).where(F.trim("text") != "")
+    texts = docs.select(F.col(text_col).cast("string").alias("text")).where(F.col("text").rlike(r"\S"))
 
     def cast(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

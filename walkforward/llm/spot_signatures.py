@@ -52,7 +52,7 @@ def with_fingerprint(rows: DataFrame, text_col: str, name: str) -> DataFrame:
     content = F.transform("_words", lambda w, at: F.when(w != 0, w.bitwiseAND(F.lit(-2)) + follows(at).cast("long")).otherwise(0))
     chains = F.transform("_content", lambda w, at: F.when(
         w.bitwiseAND(F.lit(1)) == 1, F.hash(*[F.shiftright(F.get("_content", at + k), 1) for k in range(CHAIN)])))
-    whole = F.when(F.trim(text_col) != "", F.array(F.hash(F.lower(text_col)))).otherwise(F.array().cast("array<int>"))
+    whole = F.when(F.col(text_col).rlike(r"\S"), F.array(F.hash(F.lower(text_col)))).otherwise(F.array().cast("array<int>"))
     return (rows.withColumn("_words", words)
             .withColumn("_content", F.filter(content, lambda w: w != 0))
             .withColumn(name, F.when(F.size("_content") > 0, F.sort_array(F.array_distinct(F.array_compact(chains)))).otherwise(whole))

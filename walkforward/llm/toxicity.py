@@ -104,7 +104,8 @@ def learn_insults(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     share = min(1.0, FIT_ROWS / max(labels.count(), 1))
     sample = labels.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     words = F.filter(F.array_distinct(F.split(F.lower(text_col), r"[^\p{L}]+")), lambda w: F.length(w) >= min(STEMS))
-    rows = (docs.join(F.broadcast(sample), docs[id_col] == F.col("_id")).select("toxic", words.alias("words"))
+    texts = docs.select(F.col(id_col).alias("_id"), words.alias("words"))
+    rows = (texts.join(F.broadcast(sample), "_id")
             .select("toxic", "words", F.array_min(F.transform("words", lambda w: F.xxhash64(w))).alias("sketch")))
     totals = {r.toxic: r.n for r in rows.groupBy("toxic").agg(F.count_distinct("sketch").alias("n")).collect()}
     if not totals.get(True) or not totals.get(False):
