@@ -6,7 +6,7 @@ from walkforward.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = build_session(
         "local[4]",
         app_name="walkforward-tests",
@@ -14,8 +14,6 @@ def spark(tmp_path_factory):
         spark__driver__memory="4g",
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
@@ -23,9 +21,3 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]
-
-
-def rows(df, *order):
-    """Collected rows as dicts, sorted by the given columns."""
-    out = [r.asDict(recursive=True) for r in df.collect()]
-    return sorted(out, key=lambda r: tuple((r[c] is None, r[c]) for c in order)) if order else out

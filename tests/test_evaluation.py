@@ -3,7 +3,7 @@ import math
 
 import numpy as np
 
-from conftest import rows
+from table_rows import rows
 from walkforward import schemas
 from walkforward.operators import allocations, evaluation
 

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from table_rows import rows
 from walkforward import schemas
 from walkforward.operators import prices
 from walkforward.sources import price_store

@@ -2,7 +2,7 @@ import datetime as dt
 
 import numpy as np
 
-from conftest import rows
+from table_rows import rows
 from walkforward import schemas
 from walkforward.plans.walk_forward import WalkForward
 

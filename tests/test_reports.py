@@ -1,7 +1,7 @@
 import datetime as dt
 import json
 
-from conftest import rows
+from table_rows import rows
 from walkforward import schemas
 from walkforward.operators import curves, prices, reports
 from walkforward.sources import reports as source

@@ -1,7 +1,7 @@
 import datetime as dt
 import os
 
-from conftest import rows
+from table_rows import rows
 from walkforward import schemas
 from walkforward.sources import price_store
 from walkforward.streaming.bar_ingest import start_bar_ingest

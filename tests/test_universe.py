@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import rows
+from table_rows import rows
 from walkforward import schemas
 from walkforward.operators import universe
 
