@@ -9,17 +9,14 @@ Problem: maximise ``252 w'mu / sqrt(252 w'Sw)`` subject to ``sum w = 1`` and
   "Optimization Methods in Finance", 2007).  A primal active-set method
   (Nocedal and Wright, "Numerical Optimization", 16.5) solves it exactly,
   starting from the highest-mean portfolio; its KKT systems are solved by
-  least squares, so a singular covariance (more assets than dates) is
-  handled.  Projected gradient ascent with Barzilai-Borwein steps is the
-  fallback, and the better of the two is returned.
+  least squares, so a singular covariance is handled.
 * If no feasible portfolio has a positive mean, the ratio is quasi-convex,
   so its maximum lies at a vertex of the capped simplex (``floor(1/cap)``
-  assets at the cap and one holding the remainder).  Vertices are enumerated
-  when there are few enough, else improved by single swaps from several
-  starts.
+  assets at the cap and one holding the remainder), and all are compared.
 
-Projection onto the capped simplex is a one-dimensional search for the shift
-``tau`` with ``sum(clip(v - tau, 0, cap)) = 1`` (Wang and Lu, 2015).
+Weights are accepted only when they are shown to be best (``check_optimal``).
+A fit that is not, such as one over more assets than dates, where some
+portfolio has no risk at all, fails with its reason.
 """
 
 from __future__ import annotations
@@ -37,9 +34,10 @@ SNAP_ZERO = 1e-12
 SUM_TOLERANCE = 1e-7
 BOUND_TOLERANCE = 1e-8
 
-MAX_ITERATIONS = 5000
-GAP_TOLERANCE = 1e-13
-VERTEX_ENUMERATION_LIMIT = 200_000
+#: Largest gain, as a part of the mean, that the first-order test leaves open.
+GAP_TOLERANCE = 1e-9
+#: Vertices that are compared; with more of them no answer can be shown to be best.
+VERTEX_LIMIT = 200_000
 
 
 def sample_moments(returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,34 +56,6 @@ def objective(w: np.ndarray, mu: np.ndarray, cov: np.ndarray) -> float:
     return ANNUALIZATION * float(w @ mu) / math.sqrt(variance)
 
 
-def _gradient(w: np.ndarray, mu: np.ndarray, cov: np.ndarray) -> np.ndarray:
-    sw = cov @ w
-    var = float(w @ sw)
-    sd = math.sqrt(var)
-    mean = float(w @ mu)
-    return math.sqrt(ANNUALIZATION) * (mu / sd - mean * sw / (sd * var))
-
-
-def project(v: np.ndarray, cap: float) -> np.ndarray:
-    """Euclidean projection of v onto {sum w = 1, 0 <= w <= cap}."""
-    lo, hi = float(v.min()) - cap, float(v.max())
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if np.clip(v - mid, 0.0, cap).sum() > 1.0:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo <= 1e-16 * max(1.0, abs(lo)):
-            break
-    tau = 0.5 * (lo + hi)
-    shifted = v - tau
-    free = (shifted > 0.0) & (shifted < cap)
-    at_cap = shifted >= cap
-    if free.any():
-        tau = (float(v[free].sum()) + cap * int(at_cap.sum()) - 1.0) / int(free.sum())
-    return np.clip(v - tau, 0.0, cap)
-
-
 def best_vertex(direction: np.ndarray, cap: float) -> np.ndarray:
     """The feasible portfolio maximising direction.w: fill the cap in descending order."""
     w = np.zeros_like(direction)
@@ -99,34 +69,6 @@ def best_vertex(direction: np.ndarray, cap: float) -> np.ndarray:
     return w
 
 
-def _ascend(w: np.ndarray, mu: np.ndarray, cov: np.ndarray, cap: float) -> np.ndarray:
-    f = objective(w, mu, cov)
-    if f == PENALTY:
-        return w
-    g = _gradient(w, mu, cov)
-    step = 1.0 / max(float(np.abs(g).max()), 1e-12)
-    for _ in range(MAX_ITERATIONS):
-        while True:
-            trial = project(w + step * g, cap)
-            f_trial = objective(trial, mu, cov)
-            if f_trial != PENALTY and f_trial >= f + 1e-4 * float(g @ (trial - w)):
-                break
-            step *= 0.5
-            if step < 1e-30:
-                return w
-        g_trial = _gradient(trial, mu, cov)
-        s = trial - w
-        y = g_trial - g
-        w, f, g = trial, f_trial, g_trial
-        gap = float(g @ (best_vertex(g, cap) - w))
-        if gap <= GAP_TOLERANCE * max(1.0, abs(f)):
-            break
-        sy = float(s @ y)
-        step = float(s @ s) / -sy if sy < 0.0 else step * 2.0
-        step = min(max(step, 1e-12), 1e12)
-    return w
-
-
 def _vertices(n: int, cap: float):
     full = int(math.floor(1.0 / cap + 1e-12))
     full = min(full, n)
@@ -152,42 +94,6 @@ def _vertex_count(n: int, cap: float) -> int:
     return count if rest <= 1e-15 else count * (n - full)
 
 
-def _vertex_search(mu: np.ndarray, cov: np.ndarray, cap: float) -> np.ndarray:
-    n = len(mu)
-    if _vertex_count(n, cap) <= VERTEX_ENUMERATION_LIMIT:
-        best, best_f = None, -math.inf
-        for w in _vertices(n, cap):
-            f = objective(w, mu, cov)
-            if f > best_f:
-                best, best_f = w, f
-        return best
-    starts = [best_vertex(mu, cap), best_vertex(np.diag(cov), cap), best_vertex(-np.diag(cov), cap)]
-    best, best_f = None, -math.inf
-    for w in starts:
-        w, f = _swap_climb(w, mu, cov)
-        if f > best_f:
-            best, best_f = w, f
-    return best
-
-
-def _swap_climb(w: np.ndarray, mu: np.ndarray, cov: np.ndarray) -> tuple[np.ndarray, float]:
-    """Exchange the holdings of two assets while that raises the objective."""
-    f = objective(w, mu, cov)
-    improved = True
-    while improved:
-        improved = False
-        for i in range(len(w)):
-            for j in range(len(w)):
-                if w[i] == w[j]:
-                    continue
-                trial = w.copy()
-                trial[i], trial[j] = w[j], w[i]
-                f_trial = objective(trial, mu, cov)
-                if f_trial > f + 1e-15 * abs(f):
-                    w, f, improved = trial, f_trial, True
-    return w, f
-
-
 def _active_set_qp(mu: np.ndarray, cov: np.ndarray, cap: float, start: np.ndarray) -> np.ndarray | None:
     """Solve min y'Sy s.t. mu'y = 1, sum y = k, 0 <= y <= cap k; return w = y / k.
 
@@ -267,23 +173,43 @@ def _active_set_qp(mu: np.ndarray, cov: np.ndarray, cap: float, start: np.ndarra
     return None
 
 
-def max_sharpe(mu: np.ndarray, cov: np.ndarray, cap: float) -> np.ndarray:
-    """Weights maximising the annualised Sharpe ratio under the cap."""
+def max_sharpe(mu: np.ndarray, cov: np.ndarray, cap: float) -> np.ndarray | None:
+    """Weights maximising the annualised Sharpe ratio under the cap, or None when the search does not settle."""
     n = len(mu)
     if abs(n * cap - 1.0) <= 1e-12:
         return np.full(n, cap)
     top = best_vertex(mu, cap)
-    if float(top @ mu) <= 0.0:
-        return _vertex_search(mu, cov, cap)
-    candidates = []
-    exact = _active_set_qp(mu, cov, cap, top)
-    if exact is not None and check_weights(exact, cap) is None:
-        candidates.append(exact)
-    else:
-        equal = np.full(n, 1.0 / n)
-        start = equal if float(equal @ mu) > 0.0 and 1.0 / n <= cap else top
-        candidates.append(_ascend(start, mu, cov, cap))
-    return max(candidates, key=lambda w: objective(w, mu, cov))
+    if float(top @ mu) > 0.0:
+        return _active_set_qp(mu, cov, cap, top)
+    if _vertex_count(n, cap) > VERTEX_LIMIT:
+        return None
+    return max(_vertices(n, cap), key=lambda w: objective(w, mu, cov))
+
+
+def check_optimal(w: np.ndarray, returns: np.ndarray, cap: float) -> str | None:
+    """None when no feasible portfolio can beat w by a relative 1e-6, else the reason why that is not shown.
+
+    With the mean m and variance v of w, any portfolio x has a Sharpe ratio of
+    at most that of w plus its value on the slope ``mu - m/v Sw``, divided by
+    its own deviation.  The slope's greatest value must be next to nothing, and
+    the least risky portfolio must have at least a thousandth of w's deviation.
+    Risk is measured on the centred returns, where rounding cannot hide it.
+    """
+    mu, cov = sample_moments(returns)
+    centred = returns - mu
+    risk = centred @ w
+    variance, mean = float(risk @ risk) / (len(returns) - 1), float(mu @ w)
+    if not ANNUALIZATION * variance > VARIANCE_FLOOR:
+        return "no_variance"
+    if mean <= 0.0 or abs(len(mu) * cap - 1.0) <= 1e-12:
+        return None  # every vertex was compared, or only one portfolio is feasible
+    slope = mu - mean / variance * (centred.T @ risk) / (len(returns) - 1)
+    if float(best_vertex(slope, cap) @ slope) > GAP_TOLERANCE * mean:
+        return "not_optimal"
+    calm = _active_set_qp(np.ones(len(mu)), cov, cap, best_vertex(-np.diag(cov), cap))
+    if calm is None or float(np.square(centred @ calm).sum()) / (len(returns) - 1) < 1e-6 * variance:
+        return "riskless_portfolio"
+    return None
 
 
 def check_weights(w: np.ndarray, cap: float) -> str | None:
@@ -310,8 +236,10 @@ def fit_period(returns: np.ndarray, cap: float) -> tuple[np.ndarray, str | None]
     if not (np.all(np.isfinite(mu)) and np.all(np.isfinite(cov))):
         return np.full(len(mu), np.nan), "non_finite_moments"
     w = max_sharpe(mu, cov, cap)
+    if w is None:
+        return np.full(len(mu), np.nan), "no_solution"
     w = np.where(np.abs(w) < SNAP_ZERO, 0.0, w)
-    return w, check_weights(w, cap)
+    return w, check_weights(w, cap) or check_optimal(w, returns, cap)
 
 
 def _matrix(pdf: pd.DataFrame) -> tuple[list[str], np.ndarray]:
@@ -335,9 +263,9 @@ def covariance_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(
         {
             "period_id": period_id,
-            "ticker_a": [tickers[i] for i in ia],
-            "ticker_b": [tickers[j] for j in ib],
-            "cov": [None if np.isnan(v) else float(v) for v in values],
+            "ticker_a": np.array(tickers, dtype=object)[ia],
+            "ticker_b": np.array(tickers, dtype=object)[ib],
+            "cov": pd.array(values, dtype="Float64") if n_dates > 1 else None,
         }
     )
 
