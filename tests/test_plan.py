@@ -3,15 +3,17 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from walkforward.plans.walk_forward import NotAcceptedError, run_walk_forward
+from walkforward.operators.universe import QuarantinedIndexError
+from walkforward.plans.walk_forward import run_walk_forward
 from walkforward.sources.price_store import read_price_store
 
 
 def test_run_writes_store_results_and_fails_strictly(spark, data_dir, tmp_path):
     tables = os.path.join(data_dir, "sf0.001")
     out = str(tmp_path / "out")
-    with pytest.raises(NotAcceptedError, match="not accepted"):
+    with pytest.raises(QuarantinedIndexError, match="quarantined"):
         run_walk_forward(spark, tables, out, strict=True)
+    assert not os.path.exists(out)
     written = run_walk_forward(spark, tables, out, strict=False)
     periods = spark.read.parquet(os.path.join(tables, "periods.parquet"))
     assert written.count() == periods.count()

@@ -393,21 +393,13 @@ def final_value_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_bar_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the landed vendor file into a fresh price store and return the store.
+    """Stream the landed vendor files into a fresh price store and return the store.
 
     The store, its stream checkpoint and staging live in a new folder under
-    the session's checkpoint folder (``spark.checkpoint.dir``), or under the
-    SQL warehouse when no checkpoint folder is configured.
+    the session's checkpoint folder.
     """
-    root = checkpoint_dir(spark)
-    base = f"{root.rstrip('/')}/streaming_bar_ingest/{uuid.uuid4().hex}"
-    query = bar_ingest.start_bar_ingest(
-        spark,
-        tables_dir,
-        f"{base}/store",
-        f"{base}/checkpoint",
-        base,
-        path_glob="vendor_bars.parquet",
-    )
+    base = f"{checkpoint_dir(spark)}/streaming_bar_ingest/{uuid.uuid4().hex}"
+    landing = f"{tables_dir}/vendor_bars.parquet"
+    query = bar_ingest.start_bar_ingest(spark, landing, f"{base}/store", f"{base}/checkpoint", base)
     query.awaitTermination()
     return price_store.read_price_store(spark, f"{base}/store")

@@ -95,7 +95,11 @@ def period_reports(job, result: DataFrame | None = None) -> DataFrame:
             F.array_sort(F.collect_list(F.struct("ticker", F.struct("name", "weight"))))
         ).alias("by_ticker")
     )
-    members = job.priced.groupBy("period_id").agg(
+    # A member's name is its snapshot's, else the name table's, else empty.
+    fallback = job.ticker_names.select("ticker", F.col("name").alias("other_name"))
+    named = job.priced.join(fallback, "ticker", "left").select(
+        "period_id", "ticker", F.coalesce(F.nullif("name", F.lit("")), "other_name", F.lit("")).alias("name"))
+    members = named.groupBy("period_id").agg(
         F.count(F.lit(1)).alias("member_count"),
         F.array_sort(F.collect_list(F.struct("ticker", "name"))).alias("members"),
     )
@@ -108,7 +112,8 @@ def period_reports(job, result: DataFrame | None = None) -> DataFrame:
         "lookback_observations",
         "complete_training_observations",
     )
-    periods = job.periods.select("period_id", "eval_start", "eval_end")
+    verified = job.verdicts.where("verified").select("index_code", F.lit(True).alias("index_verified"))
+    periods = job.periods.join(verified, "index_code", "left").select("period_id", "eval_start", "eval_end", "index_verified")
     j = (
         result.join(periods, "period_id")
         .join(summary, "period_id", "left")
@@ -162,7 +167,7 @@ def period_reports(job, result: DataFrame | None = None) -> DataFrame:
             "lookback_unit",
             "lookback_observations",
             "complete_training_observations",
-            F.col("dq_period_id").isNotNull().alias("snapshot_provenance_verified"),
+            F.coalesce("index_verified", F.lit(False)).alias("snapshot_provenance_verified"),
         ).alias("data_quality"),
     )
     return rounded(j.select("period_id", report.alias("report")))
@@ -176,7 +181,7 @@ def write_period_reports(reports: DataFrame, output_dir: str) -> None:
     * ``<output_dir>/summary_text``: one display line per period.
     """
     docs = reports.select("period_id", F.to_json("report").alias("value"))
-    docs.write.mode("overwrite").partitionBy("period_id").text(os.path.join(output_dir, "reports"))
+    docs.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("period_id").text(os.path.join(output_dir, "reports"))
     summary = reports.select(
         "period_id", "report.year", *[F.col(f"report.portfolio.risk_metrics.{m}").alias(m)
                                       for m in ["annual_return", "volatility", "sharpe_ratio", "max_drawdown"]]

@@ -107,7 +107,7 @@ def provenance_violations(memberships: DataFrame, evidence: DataFrame) -> DataFr
     """Every violation of each index's provenance status and evidence records."""
     indexes = memberships.select("index_code").unionByName(evidence.select("index_code")).distinct()
     status = evidence.groupBy("index_code").agg(
-        F.bool_and(F.col("dataset_status") == F.lit(STATUS_VERIFIED)).alias("all_verified")
+        F.bool_and(F.col("dataset_status").eqNullSafe(F.lit(STATUS_VERIFIED))).alias("all_verified")
     )
     not_verified = (
         indexes.join(status, "index_code", "left")

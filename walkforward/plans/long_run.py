@@ -42,9 +42,8 @@ def run_long_run_performance(
     )
     curve_rows = cut_lineage(curves.long_run_curves(curves.curve_start_weights(holdings, bars), bars, calendar))
     curves_path = os.path.join(output_dir, "long_run_performance")
-    curve_rows.select("run_name", "year", "series", "trade_date", "value").write.mode("overwrite").partitionBy(
-        "run_name"
-    ).parquet(curves_path)
+    curve_rows.select("run_name", "year", "series", "trade_date", "value").write.mode("overwrite").option(
+        "partitionOverwriteMode", "static").partitionBy("run_name").parquet(curves_path)
     curves.final_value_ranking(curve_rows).write.mode("overwrite").parquet(os.path.join(output_dir, "final_value_ranking"))
     reports.report_coverage(reports.period_summary(rows), rows, holdings, bars).write.mode("overwrite").parquet(
         os.path.join(output_dir, "report_coverage")

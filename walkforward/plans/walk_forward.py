@@ -147,11 +147,16 @@ def run_walk_forward(
     4. Write per-period results, exclusions, data-quality records, the
        periods whose fit failed its acceptance tests, and one report document
        per period with a metrics summary (``<output_dir>/reports``).
-    5. In strict mode fail when any period is not accepted.
+    5. In strict mode fail when any period is not accepted, after writing the
+       list of them; a quarantined index that a period asks for fails the run
+       before any price is landed.
 
     Returns the per-period results as read back from ``output_dir``.
     """
     t = Tables(spark, tables_dir)
+    if strict:
+        universe.verified_memberships(t.memberships, t.membership_evidence, strict=True,
+                                      requested_indexes=t.periods.select("index_code"))
     store = os.path.join(output_dir, "price_store")
     price_store.land_vendor_bars(spark, t.vendor_bars, store, os.path.join(output_dir, "ingest_rejects"))
     bars = price_store.read_price_store(spark, store)
@@ -164,10 +169,9 @@ def run_walk_forward(
     written = spark.read.parquet(results_path)
     write_period_reports(period_reports(job, written), os.path.join(output_dir, "reports"))
     if strict:
-        failed = written.where(F.col("status") != "accepted").select("period_id", "status").orderBy("period_id")
-        # The message lists at most the first thousand failed periods.
-        rows = failed.limit(1000).collect()
-        if rows:
-            listed = ", ".join(f"{r.period_id}:{r.status}" for r in rows)
-            raise NotAcceptedError(f"{failed.count()} period(s) not accepted: {listed}")
+        failed = written.where(F.col("status") != "accepted").select("period_id", "status")
+        if count := failed.count():
+            failed_path = os.path.join(output_dir, "not_accepted")
+            failed.write.mode("overwrite").parquet(failed_path)
+            raise NotAcceptedError(f"{count} period(s) not accepted, listed in {failed_path}")
     return written
