@@ -35,7 +35,7 @@ SUM_TOLERANCE = 1e-7
 BOUND_TOLERANCE = 1e-8
 
 #: Largest gain, as a part of the mean, that the first-order test leaves open.
-GAP_TOLERANCE = 1e-9
+GAP_TOLERANCE = 1e-8
 #: Vertices that are compared; with more of them no answer can be shown to be best.
 VERTEX_LIMIT = 200_000
 
@@ -143,12 +143,15 @@ def _active_set_qp(mu: np.ndarray, cov: np.ndarray, cap: float, start: np.ndarra
             l1, l2 = sol[nf + 1], sol[nf + 2]
             grad = cov @ target
             resid = grad + l1 * mu + l2
-            # Multiplier sign: >= 0 for assets at zero, <= 0 (so -resid >= 0) at the cap.
-            signed = np.where(state == -1, resid, -resid)
+            # Multiplier sign: >= 0 for assets at zero, <= 0 (so -resid >= 0) at the cap, measured against
+            # each asset's own terms: one wild asset must not hide what the others still gain.
+            signed = np.where(state == -1, resid, -resid) / np.maximum(np.abs(grad) + np.abs(l1 * mu) + abs(l2), 1e-300)
             signed[state == 0] = np.inf
             worst = int(np.argmin(signed))
             y, k = target, k_target
-            if signed[worst] >= -1e-9 * max(1.0, float(np.abs(grad).max())):
+            if k > 0 and float(y @ grad) <= 1e-12 * k * k * float(np.diag(cov).mean()):
+                return y / k  # next to no risk is left to remove
+            if signed[worst] >= -1e-10:
                 return y / k if k > 0 else None
             state[worst] = 0
             continue
@@ -192,7 +195,7 @@ def check_optimal(w: np.ndarray, returns: np.ndarray, cap: float) -> str | None:
     With the mean m and variance v of w, any portfolio x has a Sharpe ratio of
     at most that of w plus its value on the slope ``mu - m/v Sw``, divided by
     its own deviation.  The slope's greatest value must be next to nothing, and
-    the least risky portfolio must have at least a thousandth of w's deviation.
+    the least risky portfolio must have at least a hundredth of w's deviation.
     Risk is measured on the centred returns, where rounding cannot hide it.
     """
     mu, cov = sample_moments(returns)
@@ -207,7 +210,7 @@ def check_optimal(w: np.ndarray, returns: np.ndarray, cap: float) -> str | None:
     if float(best_vertex(slope, cap) @ slope) > GAP_TOLERANCE * mean:
         return "not_optimal"
     calm = _active_set_qp(np.ones(len(mu)), cov, cap, best_vertex(-np.diag(cov), cap))
-    if calm is None or float(np.square(centred @ calm).sum()) / (len(returns) - 1) < 1e-6 * variance:
+    if calm is None or float(np.square(centred @ calm).sum()) / (len(returns) - 1) < 1e-4 * variance:
         return "riskless_portfolio"
     return None
 

@@ -12,8 +12,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from walkforward.operators import allocations, curves, evaluation, prices, reports, universe
+from walkforward import params
+from walkforward.operators import allocations, comparisons, curves, evaluation, plausibility, prices, reports, universe
 from walkforward.plans.walk_forward import WalkForward
 from walkforward.session import cut_lineage, checkpoint_dir
 from walkforward.sources import price_store
@@ -389,6 +391,71 @@ def final_value_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curves.final_value_ranking(_long_run(Tables(spark, tables_dir)))
 
 
+def policy_period_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The long-run curves with each date marked as inside or outside the studied policy period."""
+    inside = F.col("trade_date").between(*[F.lit(d).cast("date") for d in params.POLICY_PERIOD])
+    return long_run_performance(spark, tables_dir).withColumn("in_policy_period", inside)
+
+
+# Audited memberships and supplied universes ------------------------------------
+
+
+def _audited(t: Tables) -> WalkForward:
+    return WalkForward(t.periods, t.audited_memberships, t.audited_evidence, t.ticker_names, vendor_bars=t.vendor_bars)
+
+
+def rebalance_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each index and parameter set's fitted portfolio changes from one accepted period to the next."""
+    t = Tables(spark, tables_dir)
+    return comparisons.rebalance_turnover(cut_lineage(_audited(t).result()), t.periods)
+
+
+def benchmark_relative_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fitted weights against the equal-weighted portfolio of the requested tickers, out of sample."""
+    job = _audited(Tables(spark, tables_dir))
+    return comparisons.benchmark_relative_metrics(cut_lineage(job.result()), job.periods, job.calendar, job.returns)
+
+
+def requested_bar_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price store rows of the tickers that verified indexes ever listed, and of no others."""
+    t = Tables(spark, tables_dir)
+    verified = universe.verified_memberships(t.audited_memberships, t.audited_evidence)
+    return price_store.normalize_bars(t.vendor_bars, tickers=universe.all_member_tickers(verified))
+
+
+def supplied_universe_walk_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and evaluate every period on the tickers of the given allocations, whatever indexes list."""
+    t = Tables(spark, tables_dir)
+    given = t.allocations.select("period_id", "ticker").distinct()
+    job = WalkForward(t.periods, None, None, t.ticker_names, vendor_bars=t.vendor_bars, supplied_universe=given)
+    accepted = F.col("status") == "accepted"
+    weights = F.transform("weights", lambda w: F.struct(w["ticker"].alias("ticker"), w["weight"].alias("weight")))
+    result = job.result().withColumn("weights", F.when(accepted, weights)).drop("eligible_assets")
+    status = F.when(F.col("status") == "no_snapshot", "no_universe").otherwise(F.col("status"))
+    return result.join(job.readiness().select("period_id", "requested_assets", "eligible_assets"), "period_id").select(
+        "period_id", status.alias("status"), "requested_assets", "eligible_assets", "weights", "annual_return", "volatility",
+        "sharpe_ratio", "max_drawdown", "evaluation_observations")
+
+
+# Plausibility of inputs ----------------------------------------------------------
+
+
+def download_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each later vendor download of a ticker changed against the one before."""
+    return plausibility.download_revisions(Tables(spark, tables_dir).vendor_bars)
+
+
+def snapshot_plausibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index snapshots whose members did not trade then, or are the same as before."""
+    t = Tables(spark, tables_dir)
+    return plausibility.snapshot_plausibility(t.memberships, *_shared_bars(t))
+
+
+def report_acceptance_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every condition for adopting a result that a stored yearly report fails."""
+    return plausibility.report_acceptance_violations(report_source.reports(Tables(spark, tables_dir).report_files))
+
+
 # Streaming -------------------------------------------------------------------
 
 

@@ -66,3 +66,6 @@ def valid_parameters(max_weight: Column, lookback: Column, min_obs: Column) -> C
 def assets_needed(max_weight: Column) -> Column:
     """Fewest assets that can hold a fully invested portfolio under the cap."""
     return F.ceil(F.lit(1.0) / max_weight - F.lit(1e-12))
+
+#: First and last day of the monetary policy period that the long-run curves are read against.
+POLICY_PERIOD = ("2012-12-26", "2020-09-16")

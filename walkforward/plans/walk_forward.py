@@ -34,16 +34,21 @@ class WalkForward:
 
     ``bars`` is the price store (ticker, trade_date, close, volume); when
     omitted it is derived from ``vendor_bars`` by the ingest rules.
+
+    ``supplied_universe`` (period_id, ticker and optionally name) takes the
+    place of index memberships: no provenance is checked, and a period without
+    rows there has no universe.
     """
 
     def __init__(
         self,
         periods: DataFrame,
-        memberships: DataFrame,
-        evidence: DataFrame,
+        memberships: DataFrame | None,
+        evidence: DataFrame | None,
         ticker_names: DataFrame,
         vendor_bars: DataFrame | None = None,
         bars: DataFrame | None = None,
+        supplied_universe: DataFrame | None = None,
     ):
         if bars is None:
             bars = price_store.normalize_bars(vendor_bars)
@@ -54,15 +59,28 @@ class WalkForward:
         self.bars = cut_lineage(bars)
         self.calendar = cut_lineage(prices.trading_calendar(self.bars))
         self.returns = cut_lineage(prices.daily_returns(self.bars, self.calendar))
+        if supplied_universe is None:
+            self._use_memberships(memberships, evidence)
+        else:
+            self._use_supplied(supplied_universe)
+        self.priced = cut_lineage(universe.priced_universe(self.universe, self.bars))
+        self.stages = TrainingStages(periods, self.priced, self.calendar, self.returns)
+
+    def _use_memberships(self, memberships: DataFrame, evidence: DataFrame) -> None:
         self.verdicts = cut_lineage(universe.index_verdicts(memberships, evidence))
         verified_indexes = self.verdicts.where(F.col("verified")).select("index_code")
         self.verified = cut_lineage(
             universe.verified_memberships(memberships, evidence, verified_indexes=verified_indexes)
         )
-        self.snapshots = universe.snapshot_asof(periods, self.verified)
-        self.universe = universe.universe_asof(periods, self.verified)
-        self.priced = cut_lineage(universe.priced_universe(self.universe, self.bars))
-        self.stages = TrainingStages(periods, self.priced, self.calendar, self.returns)
+        self.snapshots = universe.snapshot_asof(self.periods, self.verified)
+        self.universe = universe.universe_asof(self.periods, self.verified)
+
+    def _use_supplied(self, supplied: DataFrame) -> None:
+        name = F.col("name") if "name" in supplied.columns else F.lit(None).cast("string")
+        self.universe = supplied.groupBy("period_id", "ticker").agg(F.min(name).alias("name")).select(
+            "period_id", "ticker", F.lit(None).cast("date").alias("snapshot_date"), "name", F.lit(None).cast("int").alias("member_ord"))
+        self.verdicts = self.periods.select("index_code").distinct().withColumn("verified", F.lit(True))
+        self.snapshots = self.universe.select("period_id").distinct()
 
     @classmethod
     def from_tables(cls, t: Tables) -> "WalkForward":

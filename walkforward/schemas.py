@@ -86,6 +86,8 @@ TABLES = {
     "vendor_bars": VENDOR_BARS,
     "memberships": MEMBERSHIPS,
     "membership_evidence": MEMBERSHIP_EVIDENCE,
+    "audited_memberships": MEMBERSHIPS,
+    "audited_evidence": MEMBERSHIP_EVIDENCE,
     "ticker_names": TICKER_NAMES,
     "periods": PERIODS,
     "allocations": ALLOCATIONS,

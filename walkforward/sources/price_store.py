@@ -102,8 +102,14 @@ def normalize_bars(
     market_zone: str = params.MARKET_ZONE,
     range_start: str = params.PRICE_RANGE_START,
     range_end: str = params.PRICE_RANGE_END,
+    tickers: DataFrame | None = None,
 ) -> DataFrame:
-    """The price store as a DataFrame: ticker, trade_date, close, volume."""
+    """The price store as a DataFrame: ticker, trade_date, close, volume.
+
+    With ``tickers`` (a frame with a ``ticker`` column) only those are landed.
+    """
+    if tickers is not None:
+        vendor_bars = vendor_bars.join(tickers.select("ticker"), "ticker", "left_semi")
     classified = classify_vendor_rows(vendor_bars, market_zone, range_start, range_end)
     return versioned_bars(classified).select("ticker", "trade_date", "close", "volume")
 
@@ -251,6 +257,16 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def land_requested_bars(spark: SparkSession, vendor_rows: DataFrame, tickers: DataFrame, store_path: str, missing_path: str) -> None:
+    """Land the bars of ``tickers`` alone, and write those without any stored bar to ``missing_path``.
+
+    Stored bars of other tickers stay as they are.
+    """
+    upsert_price_store(spark, vendor_rows.join(tickers.select("ticker"), "ticker", "left_semi"), store_path)
+    stored = read_price_store(spark, store_path).select("ticker").distinct()
+    tickers.select("ticker").distinct().join(stored, "ticker", "left_anti").write.mode("overwrite").parquet(missing_path)
+
+
 def land_vendor_bars(
     spark: SparkSession,
     vendor_rows: DataFrame,
