@@ -1,9 +1,12 @@
 import datetime as dt
 import os
 
+import pytest
+
 from table_rows import rows
 from walkforward import schemas
 from walkforward.sources import price_store
+from walkforward.sources.price_store import land_vendor_bars, normalize_bars, read_price_store
 from walkforward.streaming.bar_ingest import start_bar_ingest
 
 TS = dt.datetime
@@ -63,3 +66,41 @@ def test_stream_equals_batch_in_any_order_and_after_restart(spark, tmp_path):
     q.awaitTermination()
     again = sorted(tuple(r.values()) for r in rows(price_store.read_price_store(spark, store)))
     assert again == got
+
+
+def test_landings_lose_no_row(spark, tmp_path):
+    # Made-up responses: two requests of one ticker, an exact repeat, and a row without a price.
+    landed = [("2020-01-02 00:00:00", 1), ("2020-01-03 00:00:00", 2)]
+    data = [(request, at, "1:A", f"2019-05-0{day}", price) for at, request in landed for day, price in ((1, 10.0), (2, 11.0), (3, None))]
+    data.append(data[0])
+    everything = spark.createDataFrame(data, "request_id long, landed_at string, ticker string, bar_ts string, adj_close double").selectExpr(
+        "request_id", "cast(landed_at as timestamp) landed_at", "ticker", "cast(bar_ts as timestamp_ntz) bar_ts",
+        "1D open", "1D high", "1D low", "1D close", "adj_close", "5D volume")
+    first, second = everything.where("request_id = 1"), everything.where("request_id = 2")
+    for n, parts in enumerate([[everything], [first, second], [second, first], [first, first, second]]):
+        store, rejects = str(tmp_path / f"store{n}"), str(tmp_path / f"rejects{n}")
+        for k, part in enumerate(parts):
+            land_vendor_bars(spark, part, store, rejects, landing=f"l{k}")
+            land_vendor_bars(spark, part, store, rejects, landing=f"l{k}")  # run again: nothing changes
+        stored = read_price_store(spark, store)
+        assert sorted(r.close for r in stored.collect()) == [10.0, 11.0] and stored.count() == normalize_bars(everything).count()
+        assert stored.count() + spark.read.parquet(rejects).count() == sum(p.count() for p in parts)
+
+
+def test_a_stopped_landing_is_finished(spark, data_dir, tmp_path, monkeypatch):
+    vendor = spark.read.parquet(os.path.join(data_dir, "sf0.001", "vendor_bars.parquet"))
+    store, rejects = str(tmp_path / "store"), str(tmp_path / "rejects")
+    write = price_store._write_partitions
+
+    def stop(rows, path):
+        write(rows.where("ticker < '1000005'"), path)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(price_store, "_write_partitions", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        land_vendor_bars(spark, vendor, store, rejects, landing="one")
+    monkeypatch.setattr(price_store, "_write_partitions", write)
+    land_vendor_bars(spark, vendor, store, rejects, landing="one")
+    stored = read_price_store(spark, store)
+    assert stored.exceptAll(normalize_bars(vendor)).count() == 0
+    assert stored.count() + spark.read.parquet(rejects).count() == vendor.count()

@@ -160,11 +160,9 @@ def _write_partitions(rows: DataFrame, store_path: str) -> None:
     )
 
 
-def _store_exists(spark: SparkSession, store_path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(store_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def read_store_rows(spark: SparkSession, store_path: str) -> DataFrame:
@@ -200,54 +198,85 @@ def read_price_store(spark: SparkSession, store_path: str, tickers: DataFrame |
     return bars.join(wanted, "ticker", "left_semi")
 
 
-def upsert_price_store(spark: SparkSession, vendor_rows: DataFrame, store_path: str,
-                       staging_root: str | None = None) -> None:
-    """Merge newly landed vendor rows into the store, ticker by ticker.
+def _merged(vendor_rows: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New content of the landed tickers' partitions, and the rows that this landing drops.
 
-    For each ticker in ``vendor_rows`` its latest request there is compared
-    with the version in the store: a newer one replaces the ticker's series,
-    the same one adds its rows (a request may land in pieces), an older one
-    changes nothing.  Tickers absent from ``vendor_rows`` keep their
-    partitions.  Replaying the same rows gives the same store, so a job that
-    stops can simply be run again.
+    ``stored`` holds the store's rows of these tickers.  A row is dropped
+    when its request is not the ticker's latest of all landings so far, when
+    it is unusable, or when its bar is stored already; bars that were stored
+    under an older request are dropped now.
     """
-    classified = classify_vendor_rows(vendor_rows)
-    incoming = versioned_bars(classified)
     batch_versions = latest_versions(vendor_rows)
-    if not _store_exists(spark, store_path):
-        _write_partitions(_with_markers(incoming, batch_versions), store_path)
-        return
-
-    # Only partitions of tickers in this batch are read; the semi join on the
-    # partition column lets Spark prune the others.
-    stored = read_store_rows(spark, store_path).join(batch_versions.select("ticker"), "ticker", "left_semi")
-    stored_versions = stored.where(F.col("trade_date").isNull()).select(
-        "ticker", F.struct(*VERSION).alias("stored_v")
-    )
+    stored_versions = stored.where(F.col("trade_date").isNull()).select("ticker", F.struct(*VERSION).alias("stored_v"))
     decided = (
         batch_versions.withColumn("batch_v", F.struct(*VERSION))
         .join(stored_versions, "ticker", "left")
         .where(F.col("stored_v").isNull() | (F.col("batch_v") >= F.col("stored_v")))
         .select("ticker", *VERSION)
     )
-    # Rows already stored under the winning version are kept alongside the
-    # new ones; rows of older versions are dropped with the old partition.
-    carried = stored.where(F.col("trade_date").isNotNull()).join(decided, ["ticker", *VERSION], "left_semi")
-    fresh = incoming.join(decided, ["ticker", *VERSION], "left_semi")
-    merged = (
-        carried.unionByName(fresh)
+    late = F.when(F.col("won").isNull(), F.lit(REJECT_SUPERSEDED)).otherwise(F.col("reason"))
+    classified = classify_vendor_rows(vendor_rows).join(
+        decided.select("ticker", F.lit(True).alias("won")), "ticker", "left").withColumn("reason", late).drop("won")
+    bars = stored.where(F.col("trade_date").isNotNull())
+    # Rows already stored under the winning version stay beside the new ones.
+    carried = bars.join(decided, ["ticker", *VERSION], "left_semi")
+    content = (
+        carried.unionByName(versioned_bars(classified))
         .groupBy("ticker", "trade_date")
         .agg(*[F.first(c).alias(c) for c in ["close", "volume", *VERSION]])
     )
-    content = _with_markers(merged, decided)
-    # The new content reads the partitions it replaces, so it is written to a
-    # staging folder in shared storage (by default the session's checkpoint
-    # folder, else its warehouse) before the overwrite starts.
-    root = staging_root or checkpoint_dir(spark)
-    staging = f"{root.rstrip('/')}/price_store_staging/{uuid.uuid4().hex}"
-    content.write.mode("errorifexists").parquet(staging)
-    _write_partitions(spark.read.schema(schemas.PRICE_STORE).parquet(staging), store_path)
-    _remove_own_folder(spark, staging)
+
+    columns = ["request_id", "ticker", "bar_ts", "adj_close", "volume", "reason"]
+    dropped = classified.where(F.col("reason").isNotNull()).select(columns)
+    known = carried.select("ticker", "trade_date", F.lit(1).alias("stored_copies"))
+    copies = _kept_groups(classified).join(known, ["ticker", "trade_date"], "left").withColumn(
+        "extra", F.col("copies") - 1 + F.coalesce("stored_copies", F.lit(0)))
+    repeats = copies.where("extra > 0").withColumn("reason", F.lit(REJECT_REPEATED)).select(
+        *columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("extra")))).select(columns)
+    # A stored bar's vendor timestamp was midnight of its trade date.
+    replaced = bars.join(decided.select("ticker"), "ticker", "left_semi").join(decided, ["ticker", *VERSION], "left_anti").select(
+        "request_id", "ticker", F.col("trade_date").cast("timestamp_ntz").alias("bar_ts"), F.col("close").alias("adj_close"), "volume",
+        F.lit(REJECT_SUPERSEDED).alias("reason"))
+    return _with_markers(content, decided), dropped.unionByName(repeats).unionByName(replaced)
+
+
+def upsert_price_store(spark: SparkSession, vendor_rows: DataFrame, store_path: str, staging_root: str | None = None,
+                       landing: str | None = None, rejects_path: str | None = None) -> None:
+    """Merge newly landed vendor rows into the store, ticker by ticker.
+
+    For each ticker in ``vendor_rows`` its latest request there is compared
+    with the version in the store: a newer one replaces the ticker's series,
+    the same one adds its rows (a request may land in pieces), an older one
+    changes nothing.  Tickers absent from ``vendor_rows`` keep their
+    partitions.  With ``rejects_path`` every dropped row is written to
+    ``<rejects_path>/landing=<landing>``, so that stored and rejected rows add
+    up to all rows landed, in any split and order.
+
+    The new content is complete in a staging folder of shared storage before
+    any stored partition is replaced.  A landing that stopped is finished from
+    there when it is run again under the same name ``landing``, and one that
+    has written its rejects is not repeated.
+    """
+    name = landing or uuid.uuid4().hex
+    rejects = f"{rejects_path}/landing={name}"
+    if rejects_path and _exists(spark, f"{rejects}/_SUCCESS"):
+        return
+    staging = f"{(staging_root or checkpoint_dir(spark)).rstrip('/')}/price_store_staging/{name}"
+    new = not _exists(spark, f"{staging}/store/_SUCCESS")
+    if new:
+        # Only partitions of tickers in this landing are read; the semi join on the
+        # partition column lets Spark prune the others.
+        stored = (read_store_rows(spark, store_path).join(vendor_rows.select("ticker"), "ticker", "left_semi")
+                  if _exists(spark, store_path) else spark.createDataFrame([], schemas.PRICE_STORE))
+        content, dropped = _merged(vendor_rows, stored)
+        if rejects_path:
+            dropped.write.mode("overwrite").parquet(f"{staging}/rejects")
+        content.write.mode("overwrite").parquet(f"{staging}/store")
+    _write_partitions(spark.read.schema(schemas.PRICE_STORE).parquet(f"{staging}/store"), store_path)
+    if rejects_path:
+        spark.read.parquet(f"{staging}/rejects").write.mode("overwrite").parquet(rejects)
+    if new:
+        _remove_own_folder(spark, staging)
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -267,27 +296,10 @@ def land_requested_bars(spark: SparkSession, vendor_rows: DataFrame, tickers: Da
     tickers.select("ticker").distinct().join(stored, "ticker", "left_anti").write.mode("overwrite").parquet(missing_path)
 
 
-def land_vendor_bars(
-    spark: SparkSession,
-    vendor_rows: DataFrame,
-    store_path: str,
-    rejects_path: str | None = None,
-) -> None:
-    """Ingest landed vendor rows: upsert the store and quarantine rejects.
-
-    Rejects are written partitioned by request, overwriting those requests'
-    partitions, so running the job again neither loses nor duplicates them.
-    """
-    upsert_price_store(spark, vendor_rows, store_path)
-    if rejects_path:
-        (
-            ingest_rejects(vendor_rows)
-            .repartition("request_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("request_id")
-            .parquet(rejects_path)
-        )
+def land_vendor_bars(spark: SparkSession, vendor_rows: DataFrame, store_path: str, rejects_path: str | None = None,
+                     landing: str | None = None) -> None:
+    """Ingest landed vendor rows: merge them into the store and quarantine every row that is dropped."""
+    upsert_price_store(spark, vendor_rows, store_path, landing=landing, rejects_path=rejects_path)
 
 
 # DuckDB statement of the store rows over a ``vendor_bars`` view, used as an

@@ -11,6 +11,8 @@ restart from the checkpoint is a no-op.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,8 +49,11 @@ def start_bar_ingest(
     what has landed and stops; otherwise it keeps running.
     """
 
+    # A batch keeps its name when it is run again from the same checkpoint.
+    origin = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint_path).hex
+
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_price_store(batch.sparkSession, batch, store_path, staging_root=staging_root)
+        upsert_price_store(batch.sparkSession, batch, store_path, staging_root=staging_root, landing=f"{origin}-{batch_id}")
 
     stream = vendor_bar_stream(spark, landing_path, max_files_per_trigger, path_glob)
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_path)
