@@ -4,7 +4,7 @@ import os
 import pytest
 
 from table_rows import rows
-from walkforward import schemas
+from walkforward import jobs, schemas
 from walkforward.sources import price_store
 from walkforward.sources.price_store import land_vendor_bars, normalize_bars, read_price_store
 from walkforward.streaming.bar_ingest import start_bar_ingest
@@ -104,3 +104,13 @@ def test_a_stopped_landing_is_finished(spark, data_dir, tmp_path, monkeypatch):
     stored = read_price_store(spark, store)
     assert stored.exceptAll(normalize_bars(vendor)).count() == 0
     assert stored.count() + spark.read.parquet(rejects).count() == vendor.count()
+
+
+def test_stream_reads_one_file_or_part_files(spark, data_dir, tmp_path):
+    one = os.path.join(data_dir, "sf0.001")
+    vendor = spark.read.parquet(os.path.join(one, "vendor_bars.parquet"))
+    vendor.repartition(3).write.parquet(str(tmp_path / "vendor_bars.parquet"))
+    want = normalize_bars(vendor)
+    for folder in (one, str(tmp_path)):
+        got = jobs.streaming_bar_ingest(spark, folder)
+        assert got.count() == want.count() and got.exceptAll(want).count() == 0

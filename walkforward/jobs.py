@@ -466,7 +466,8 @@ def streaming_bar_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     the session's checkpoint folder.
     """
     base = f"{checkpoint_dir(spark)}/streaming_bar_ingest/{uuid.uuid4().hex}"
-    landing = f"{tables_dir}/vendor_bars.parquet"
+    # As a pattern the path may be one file or a folder of part files; a plain path must be a folder.
+    landing = f"{tables_dir}/vendor_bars.parque[t]"
     query = bar_ingest.start_bar_ingest(spark, landing, f"{base}/store", f"{base}/checkpoint", base)
     query.awaitTermination()
     return price_store.read_price_store(spark, f"{base}/store")
