@@ -39,8 +39,12 @@ def _missing(c: Column) -> Column:
 
 
 def latest_versions(vendor_bars: DataFrame) -> DataFrame:
-    """(ticker, landed_at, request_id) of each ticker's latest request."""
-    latest = vendor_bars.groupBy("ticker").agg(F.max(F.struct(*VERSION)).alias("v"))
+    """(ticker, landed_at, request_id) of each ticker's latest request.
+
+    The rows are reduced to distinct requests first, which hashes them instead
+    of sorting them all for the maximum of a struct.
+    """
+    latest = vendor_bars.select("ticker", *VERSION).distinct().groupBy("ticker").agg(F.max(F.struct(*VERSION)).alias("v"))
     return latest.select("ticker", "v.landed_at", "v.request_id")
 
 
@@ -58,15 +62,19 @@ def classify_vendor_rows(
     """
     latest = latest_versions(vendor_bars).withColumn("is_latest", F.lit(True))
     tagged = vendor_bars.join(latest, ["ticker", *VERSION], "left")
+    return _with_reason(tagged, F.col("is_latest").isNotNull(), market_zone, range_start, range_end).drop("is_latest")
+
+
+def _with_reason(vendor_bars: DataFrame, is_latest: Column, market_zone: str, range_start: str, range_end: str) -> DataFrame:
     trade_date = market_date(F.col("bar_ts"), market_zone)
     in_range = (trade_date >= F.lit(range_start).cast("date")) & (trade_date <= F.lit(range_end).cast("date"))
     reason = (
-        F.when(F.col("is_latest").isNull(), F.lit(REJECT_SUPERSEDED))
+        F.when(~is_latest, F.lit(REJECT_SUPERSEDED))
         .when(~in_range, F.lit(REJECT_OUT_OF_RANGE))
         .when(_missing(F.col("adj_close")), F.lit(REJECT_MISSING_ADJ_CLOSE))
         .when(_missing(F.col("volume")), F.lit(REJECT_MISSING_VOLUME))
     )
-    return tagged.withColumn("trade_date", trade_date).withColumn("reason", reason).drop("is_latest")
+    return vendor_bars.withColumn("trade_date", trade_date).withColumn("reason", reason)
 
 
 def _kept_groups(classified: DataFrame) -> DataFrame:
@@ -110,7 +118,9 @@ def normalize_bars(
     """
     if tickers is not None:
         vendor_bars = vendor_bars.join(tickers.select("ticker"), "ticker", "left_semi")
-    classified = classify_vendor_rows(vendor_bars, market_zone, range_start, range_end)
+    # Superseded rows need no reason here, so they are filtered out before anything is grouped.
+    current = vendor_bars.join(latest_versions(vendor_bars), ["ticker", *VERSION], "left_semi")
+    classified = _with_reason(current, F.lit(True), market_zone, range_start, range_end)
     return versioned_bars(classified).select("ticker", "trade_date", "close", "volume")
 
 
