@@ -48,7 +48,7 @@ def test_mix_meets_targets(spark):
         target[r.source] = r.target
         assert 0 <= r.copies <= 2 and r.source_size
     assert math.isclose(sum(target.values()), 1.5 * sum(size.values()))
-    # The reference result, source by source: give out by weight, cut at the limit, share the excess again.
+    # Expected targets, step by step: give out by weight, cut at the limit, share the excess again.
     weight, want, left = dict(zip(["a", "b", "c", None], [3, 1, 2, 3], strict=True)), {}, 1.5 * sum(size.values())
     while full := [s for s in weight if s not in want and left * weight[s] / sum(w for t, w in weight.items() if t not in want) > 2 * size[s]]:
         want |= {s: 2 * size[s] for s in full}
