@@ -18,6 +18,14 @@ from walkforward.llm.quality import fit_quality
 from walkforward.llm.toxicity import learn_insults, toxicity_scorer
 from walkforward.session import cut_lineage
 
+#: The column that numbers rows within a stage.
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in ``ROW``, since ids may be missing or repeated; written, so that it stays."""
+    return cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop what the quality scorer, fitted on these documents, takes for bad text."""
@@ -38,9 +46,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources' words meet their weights; the whole keeps its size."""
-    mixed = mix_sources(docs, F.regexp_count("text", F.lit(jobs.WORD)), weights=[3, 1, 2], share=1.0)
-    copies = mixed.where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return docs.join(copies, "doc_id").select(*docs.columns)
+    rows = numbered(docs)
+    # Ties are settled by content, so the mix does not depend on the order of the rows.
+    mixed = mix_sources(rows, F.regexp_count("text", F.lit(jobs.WORD)), weights=[3, 1, 2], share=1.0,
+                        id_col=ROW, tie=F.xxhash64(*docs.columns))
+    copies = mixed.where("copies > 0").select(ROW, F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return rows.join(copies, ROW).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def source_targets(sizes: DataFrame, share: float, most: float) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, size: Column, weights: list[float], share: float, most: float = 2.0, seed: int = 0, *,
-                id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+                id_col: str = "doc_id", source_col: str = "source", tie: Column | None = None) -> DataFrame:
     """How many copies of each document a mix takes, so that every source meets its target size.
 
     Sources in code-point order, the missing source last, take the weights in
@@ -42,7 +42,8 @@ def mix_sources(docs: DataFrame, size: Column, weights: list[float], share: floa
     taken once for each whole number its part of the sum crosses.  Copies
     alternate among documents of like size, so any offset misses the target by
     less than the largest document; of ``OFFSETS`` random ones the nearest is
-    used.  The same rows and seed give the same mix.
+    used.  Documents of equal size stand in the order of a hash of ``tie``, or
+    of the id.  The same rows and seed give the same mix.
 
     Returns id, source, size, source_size, target and copies, one row for each
     row of ``docs``; a document may be taken 0 times.  Missing texts and sizes
@@ -50,11 +51,10 @@ def mix_sources(docs: DataFrame, size: Column, weights: list[float], share: floa
     an empty result.  A source may hold most of the rows: ranks come from many
     partitions' counts, never from one sorted source.
     """
-    rows = docs.select(F.col(id_col), F.col(source_col).alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size"))
+    rows = docs.select(F.col(id_col), F.col(source_col).alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size"),
+                       F.xxhash64(F.col(id_col) if tie is None else tie, F.lit(seed)).alias("_tie"))
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tie = F.xxhash64(id_col, F.lit(seed))
-    dealt = cut_lineage(rows.withColumn("_tie", tie).repartitionByRange(parts, "source", "size", "_tie")
-                        .withColumn("_part", F.spark_partition_id()))
+    dealt = cut_lineage(rows.repartitionByRange(parts, "source", "size", "_tie", id_col).withColumn("_part", F.spark_partition_id()))
 
     per_part = dealt.groupBy("source", "_part").agg(F.count("*").alias("_n"), F.sum("size").alias("_size"))
     in_source = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
