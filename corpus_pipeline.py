@@ -39,9 +39,13 @@ def drop_toxic_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group that shares four fifths of its five-word shingles: the one with the smallest id."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows, id_col=ROW).select(ROW, "component_id")
+    # Ties are settled by content, so what is kept does not depend on the order of the rows.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*docs.columns), ROW)
+    kept = rows.select(ROW, order.alias("order")).join(groups, ROW).groupBy("component_id").agg(F.min("order")[ROW].alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

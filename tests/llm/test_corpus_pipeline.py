@@ -17,3 +17,13 @@ def test_mixing_counts_rows_without_an_id_of_their_own(spark):
     assert set(mixed) <= set(rows) and max(collections.Counter(mixed).values()) == 2
     turned = spark.createDataFrame(rows[::-1], COLUMNS)
     assert sorted(map(str, mixed)) == sorted(str(tuple(r)) for r in corpus_pipeline.mix_to_targets(spark, turned, "").collect())
+
+
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    # Made-up documents: copies without an id, copies under one id, copies under different ids, and texts without words.
+    texts = [" ".join(f"{name}{n}" for n in range(60)) for name in "pqrs"]
+    rows = [(None, texts[0], "a")] * 3 + [(5, texts[1], "a")] * 3 + [(9, texts[2], "a"), (8, texts[2], "a"), (None, texts[2], "a")]
+    rows += [(5, texts[3], "b"), (None, "", "b"), (None, None, "b")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, COLUMNS), "").collect()
+    want = [(None, texts[0], "a"), (5, texts[1], "a"), (8, texts[2], "a"), (5, texts[3], "b"), (None, "", "b"), (None, None, "b")]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, want))
