@@ -6,7 +6,9 @@ from pathlib import Path
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from walkforward.llm import quality
 from walkforward.llm.quality import fit_quality, label_posteriors, votes
+from walkforward.llm.sampling import chosen_by_hash
 from walkforward.llm.spot_signatures import as_text, likeness, with_fingerprint
 from walkforward.llm.token_counts import count_tokens
 from walkforward.llm.toxicity import Grammar, learn_insults, toxicity_scorer
@@ -65,6 +67,25 @@ def test_quality_without_labels(spark, odd_docs, no_docs):
     assert votes("") and label_posteriors({"gggggg": 5})["gggggg"] > 0.9
 
 
+def test_quality_is_fitted_on_different_texts(spark, monkeypatch):
+    # Made-up texts: half of the rows are copies of one, the others have 20 copies each.
+    fitted = []
+    monkeypatch.setattr(quality, "FIT_ROWS", 100)
+    monkeypatch.setattr(quality, "fit_linear", lambda x, y: fitted.append(len(x)) or quality.np.zeros(quality.WEIGHTS + 1))
+    docs = spark.range(3200).selectExpr("if(id % 2 = 0, 'the same text', concat('text number ', id % 160)) AS text")
+    fit_quality(docs)
+    assert fitted == [81]
+
+
+def test_a_sample_of_very_many_rows_is_not_empty(spark):
+    # Hashes spread evenly over all 64-bit numbers.
+    for among in (10**13, 10**10, 30_000):
+        hashes = spark.createDataFrame([(n * (2**64 // among) - 2**63,) for n in range(30_000)], "hash long")
+        assert abs(hashes.where(chosen_by_hash(F.col("hash"), 8_000, among)).count() - 8_000) <= 1
+    ends = spark.createDataFrame([(-2**63,), (2**63 - 1,)], "hash long")
+    assert ends.where(chosen_by_hash(F.col("hash"), 8_000, 5)).count() == ends.where(chosen_by_hash(F.col("hash"), 8_000, 0)).count() == 2
+
+
 def test_token_counts_equal_the_library(spark, odd_docs, no_docs, tokenizer_dir):
     content = Path(tokenizer_dir, "byte_bpe_50k.json").read_text(encoding="utf-8")
     tokenizer = Tokenizer.from_str(content)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walkforward.llm.minhash import word_hashes
+from walkforward.llm.sampling import chosen_by_hash
 from walkforward.llm.spot_signatures import COMMON_WORDS
 
 #: For each heuristic the measure it reads, the value up to which it says good, and the one from which it says bad.
@@ -22,7 +23,7 @@ HEURISTICS = {
     "line_repeats": (0.20, 0.40),   # lines that stood before
     "long_sentences": (45.0, 90.0),  # words for each sentence mark
 }
-#: Rows the scorer is fitted on, at most, and the number of weights it has.
+#: Different texts the scorer is fitted on, about, and the number of weights it has.
 FIT_ROWS, WEIGHTS = 8_000, 1024
 
 _COMMON = np.unique(np.concatenate([word_hashes(w.encode()) for w in COMMON_WORDS]))
@@ -111,21 +112,23 @@ def fit_quality(docs: DataFrame, text_col: str = "text") -> Callable[[Column], C
 
     Every document is voted on, and the counts of the vote patterns (at most 3
     to the number of heuristics) give the probabilities that serve as labels.
-    The scorer is fitted on about ``FIT_ROWS`` documents chosen by hash, or on
-    all if there are fewer.  The score is between 0 and 1, higher for better
+    The scorer is fitted on about ``FIT_ROWS`` different texts chosen by hash,
+    or on all if there are fewer; copies of a text count once.  The score is between 0 and 1, higher for better
     text; 0.5 and above is good.  Missing, empty and blank texts score 0.
     Without any documents every text scores 0.5.
     """
-    texts = docs.select(F.col(text_col).cast("string").alias("text")).where(F.col("text").rlike(r"\S"))
+    texts = (docs.select(F.col(text_col).cast("string").alias("text")).where(F.col("text").rlike(r"\S"))
+             .withColumn("hash", F.xxhash64("text")))
 
     def cast(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"votes": [votes(t) for t in batch["text"]]}, dtype="str")
+            yield batch[["hash"]].assign(votes=[votes(t) for t in batch["text"]])
 
-    patterns = {r.votes: r.n for r in texts.mapInPandas(cast, "votes string").groupBy("votes").agg(F.count("*").alias("n")).collect()}
-    posteriors = label_posteriors(patterns) if patterns else {}
-    share = min(1.0, FIT_ROWS / max(sum(patterns.values()), 1))
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # Equal texts have equal votes, so the patterns' different texts add up.
+    patterns = (texts.mapInPandas(cast, "hash long, votes string").groupBy("votes")
+                .agg(F.count("*").alias("n"), F.approx_count_distinct("hash").alias("different")).collect())
+    posteriors = label_posteriors({r.votes: r.n for r in patterns}) if patterns else {}
+    chosen = texts.where(chosen_by_hash(F.col("hash"), FIT_ROWS, sum(r.different for r in patterns))).dropDuplicates(["hash"])
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

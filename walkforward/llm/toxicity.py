@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walkforward.llm.sampling import chosen_by_hash
+
 #: Words of each class, in English, German, French and Spanish.
 INSULTS = """
 idiot idiots stupid moron morons scum loser losers pathetic worthless disgusting trash clown
@@ -26,7 +28,7 @@ TARGETS = "you your yours u du dich dir dein ihr euch tu toi te ton vous votre t
 NEGATIONS = "not no never nobody kein keine nicht nie pas jamais nunca".split()
 REPORTS = "said says called calls wrote quoted claimed sagte nannte schrieb écrit dijo llamó escribió".split()
 
-#: Labelled documents that the insults are learned from, at most, and learned word beginnings.
+#: Labelled documents that the insults are learned from, about, and learned word beginnings.
 FIT_ROWS, LEARNED = 20_000, 2_000
 #: Lengths of the beginnings; a whole word ends in $.
 STEMS = (4, 5, 6)
@@ -101,8 +103,8 @@ def learn_insults(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     Missing labels are left out.  Returns at most ``LEARNED`` beginnings.
     """
     labels = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), (F.col(label_col) == 1).alias("toxic"))
-    share = min(1.0, FIT_ROWS / max(labels.count(), 1))
-    sample = labels.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    labelled = labels.agg(F.approx_count_distinct("_id")).first()[0]
+    sample = labels.where(chosen_by_hash(F.xxhash64("_id"), FIT_ROWS, labelled)).distinct()
     words = F.filter(F.array_distinct(F.split(F.lower(text_col), r"[^\p{L}]+")), lambda w: F.length(w) >= min(STEMS))
     texts = docs.select(F.col(id_col).alias("_id"), words.alias("words"))
     rows = (texts.join(F.broadcast(sample), "_id")
