@@ -47,6 +47,19 @@ def test_insults_are_learned_from_labels(spark, no_docs):
     assert learn_insults(no_docs, docs.select("doc_id", "toxic")) == frozenset()
 
 
+def test_only_near_copies_count_as_one_labelled_document(spark):
+    # Made-up documents that share one word, the one with the lowest hash; a toxic one has 40 lightly edited copies.
+    rng = random.Random(8)
+    plain = [f"{a}{b}{c}ung" for a in "bdfgklmnprst" for b in ("ab", "ek", "il", "or", "um") for c in "bdfgk"]
+    shared = spark.range(5000).select(F.translate(F.concat(F.lit("xx"), "id"), "0123456789", "abcdefghij").alias("w")).orderBy(F.xxhash64("w")).first().w
+    texts = [(" ".join([shared, *rng.sample(plain, 20), *["zrakk"] * (i % 3 == 0)]), int(i % 3 == 0)) for i in range(200)]
+    copied = rng.sample(plain, 40)
+    texts += [(" ".join([shared, "qwoblix", *copied[:i], f"edit{plain[i]}", *copied[i + 1:]]), 1) for i in range(40)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, text string, toxic int")
+    learned = learn_insults(docs, docs.select("doc_id", "toxic"))
+    assert "zrakk" in learned and not any(stem.startswith("qwob") for stem in learned)
+
+
 def test_quality_without_labels(spark, odd_docs, no_docs):
     # Made-up text in which some documents have one fault each.
     rng = random.Random(7)

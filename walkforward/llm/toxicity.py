@@ -16,7 +16,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walkforward.llm.near_duplicates import near_duplicates
 from walkforward.llm.sampling import chosen_by_hash
+from walkforward.session import cut_lineage
 
 #: Words of each class, in English, German, French and Spanish.
 INSULTS = """
@@ -98,24 +100,25 @@ def learn_insults(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     """Word beginnings found almost only in documents labelled toxic, and too often to be chance.
 
     Reads about ``FIT_ROWS`` labelled documents, chosen by hash, or all if
-    there are fewer.  Near copies share their smallest word hash and count as
-    one document, so a text with many copies teaches nothing of its own.
+    there are fewer.  Near copies, which share four fifths of their words, count
+    as one document, so a text with many copies teaches nothing of its own.
     Missing labels are left out.  Returns at most ``LEARNED`` beginnings.
     """
     labels = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), (F.col(label_col) == 1).alias("toxic"))
     labelled = labels.agg(F.approx_count_distinct("_id")).first()[0]
     sample = labels.where(chosen_by_hash(F.xxhash64("_id"), FIT_ROWS, labelled)).distinct()
     words = F.filter(F.array_distinct(F.split(F.lower(text_col), r"[^\p{L}]+")), lambda w: F.length(w) >= min(STEMS))
-    texts = docs.select(F.col(id_col).alias("_id"), words.alias("words"))
-    rows = (texts.join(F.broadcast(sample), "_id")
-            .select("toxic", "words", F.array_min(F.transform("words", lambda w: F.xxhash64(w))).alias("sketch")))
-    totals = {r.toxic: r.n for r in rows.groupBy("toxic").agg(F.count_distinct("sketch").alias("n")).collect()}
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"), words.alias("words")).where(F.size("words") > 0)
+    rows = cut_lineage(texts.join(F.broadcast(sample), "_id").select("toxic", "text", "words", F.monotonically_increasing_id().alias("row")))
+    groups = near_duplicates(rows, shingle_size=1, percent=80, id_col="row").select("row", F.col("component_id").alias("group"))
+    rows = cut_lineage(rows.join(groups, "row").select("toxic", "words", "group"))
+    totals = {r.toxic: r.n for r in rows.groupBy("toxic").agg(F.count_distinct("group").alias("n")).collect()}
     if not totals.get(True) or not totals.get(False):
         return frozenset()
     stems = F.array_distinct(F.flatten(F.transform("words", lambda w: F.array(F.concat(w, F.lit("$")), *[F.substring(w, 1, n) for n in STEMS]))))
 
     def counted(part: DataFrame, name: str) -> DataFrame:
-        return part.select(F.explode(stems).alias("stem"), "sketch").distinct().groupBy("stem").agg(F.count("*").alias(name))
+        return part.select(F.explode(stems).alias("stem"), "group").distinct().groupBy("stem").agg(F.count("*").alias(name))
 
     # By chance a beginning seen n times is always toxic with the share of toxic documents to the power n.
     toxic = counted(rows.where("toxic"), "toxic_docs")
@@ -123,7 +126,7 @@ def learn_insults(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     least = max(3, math.ceil((math.log(max(toxic.count(), 1)) - math.log(ACCIDENT)) / surprise))
     # At most (words of the toxic sample) / least rows are left: small, and bounded by FIT_ROWS.
     frequent = toxic.where(F.col("toxic_docs") >= least)
-    clean = (rows.where("not toxic").select(F.explode(stems).alias("stem"), "sketch").join(F.broadcast(frequent.select("stem")), "stem")
+    clean = (rows.where("not toxic").select(F.explode(stems).alias("stem"), "group").join(F.broadcast(frequent.select("stem")), "stem")
              .distinct().groupBy("stem").agg(F.count("*").alias("clean_docs")))
     pure = (frequent.join(clean, "stem", "left").where(F.col("toxic_docs") >= PURITY * (F.col("toxic_docs") + F.coalesce("clean_docs", F.lit(0))))
             .orderBy(F.desc("toxic_docs"), "stem").limit(LEARNED))
