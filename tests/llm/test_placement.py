@@ -65,6 +65,14 @@ def test_mix_of_odd_rows(odd_docs, no_docs):
     assert {r.copies for r in mix_sources(odd_docs, F.lit(0), [1], 1.0).collect()} == {0}
 
 
+def test_mix_takes_every_document_as_often_as_expected(spark):
+    docs = spark.range(900).selectExpr("id AS doc_id", "concat('s', id div 3) AS source", "id % 3 + 1 AS words")
+    taken = collections.Counter()
+    for r in mix_sources(docs, F.col("words"), weights=[1], share=1 / 3).collect():
+        taken[r["size"]] += r.copies
+    assert sum(taken.values()) in range(298, 303) and all(abs(taken[size] - 100) < 40 for size in (1, 2, 3))
+
+
 def test_plan_fills_sequences():
     rng = random.Random(4)
     counts = collections.Counter(rng.randrange(1, 101) for _ in range(5000))

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from walkforward.session import cut_lineage
 
-#: Random offsets tried for each source; the one that comes nearest to the target is used.
-OFFSETS = 32
-
 
 def source_targets(sizes: DataFrame, share: float, most: float) -> DataFrame:
     """Each source's target, from columns source, source_size and weight (one row for each source).
@@ -41,9 +38,9 @@ def mix_sources(docs: DataFrame, size: Column, weights: list[float], share: floa
     are added up from one random offset for each source, and a document is
     taken once for each whole number its part of the sum crosses.  Copies
     alternate among documents of like size, so any offset misses the target by
-    less than the largest document; of ``OFFSETS`` random ones the nearest is
-    used.  Documents of equal size stand in the order of a hash of ``tie``, or
-    of the id.  The same rows and seed give the same mix.
+    less than the largest document.  Documents of equal size stand in the
+    order of a hash of ``tie``, or of the id.  The same rows and seed give the
+    same mix.
 
     Returns id, source, size, source_size, target and copies, one row for each
     row of ``docs``; a document may be taken 0 times.  Missing texts and sizes
@@ -69,20 +66,9 @@ def mix_sources(docs: DataFrame, size: Column, weights: list[float], share: floa
 
     rank = F.row_number().over(Window.partitionBy("source", "_part").orderBy("size", "_tie", id_col))
     rate = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
-    ranked = cut_lineage(
-        dealt.withColumn("_rank", rank)
-        .join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_of")))
-        .select(id_col, "source", "size", "source_size", "target", (F.col("_before") + F.col("_rank")).alias("_upto"), rate.alias("_rate")))
-
-    def crossed(offset: Column) -> Column:
-        return F.floor(F.col("_upto") * F.col("_rate") + offset) - F.floor((F.col("_upto") - 1) * F.col("_rate") + offset)
-
-    def offset(n: int) -> Column:
-        return F.pmod(F.xxhash64("source", F.lit(seed), F.lit(n)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-
-    taken = ranked.groupBy("source").agg(F.first("target").alias("target"), *[
-        F.sum(crossed(offset(n)) * F.col("size")).alias(f"_{n}") for n in range(OFFSETS)])
-    nearest = taken.select(F.col("source").alias("_source"), F.array_min(F.array(*[
-        F.struct(F.abs(F.col(f"_{n}") - F.col("target")), offset(n).alias("offset")) for n in range(OFFSETS)]))["offset"].alias("_offset"))
-    return (ranked.join(nearest, F.col("source").eqNullSafe(F.col("_source")))
-            .select(id_col, "source", "size", "source_size", "target", crossed(F.col("_offset")).alias("copies")))
+    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    upto = F.col("_before") + F.col("_rank")
+    return (dealt.withColumn("_rank", rank)
+            .join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_of")))
+            .select(id_col, "source", "size", "source_size", "target",
+                    (F.floor(upto * rate + offset) - F.floor((upto - 1) * rate + offset)).alias("copies")))
