@@ -49,10 +49,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-#: Folders of intermediate tables written by this process and not yet removed.
+#: Folders of intermediate tables and files made by this process and not yet removed.
 _written: set[str] = set()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """Make a folder among the files that all executors share.
+
+    It is removed with its content by ``drop_written`` or when the Spark
+    application ends.
+    """
+    path = f"{checkpoint_dir(spark)}/walkforward-{uuid.uuid4().hex}"
+    files, folder = _hadoop(spark, path)
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    _written.add(path)
+    return path
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
@@ -63,16 +77,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     when the Spark application ends.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/walkforward-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/rows"
     df.write.parquet(path)
-    files, folder = _hadoop(spark, path)
-    files.deleteOnExit(folder)
-    _written.add(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def drop_written(spark: SparkSession) -> None:
-    """Remove the intermediate tables written so far; frames still built on them can no longer be read."""
+    """Remove the intermediate tables and files written so far; frames still built on them can no longer be read."""
     while _written:
         files, folder = _hadoop(spark, _written.pop())
         files.delete(folder, True)
