@@ -8,7 +8,21 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walkforward.llm import mixing, near_duplicates, nearest_codes, packing, quality, sharding, token_counts, toxicity, url_rules
+from walkforward.llm import (
+    filter_audit,
+    mixing,
+    near_duplicates,
+    nearest_codes,
+    packing,
+    quality,
+    sharding,
+    token_counts,
+    toxicity,
+    url_rules,
+    web_archives,
+    whitening,
+)
+from walkforward.session import cut_lineage, shared_folder
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -86,3 +100,46 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest of all embeddings by sign code, for every embedding whose id is divisible by 50."""
     codes = _table(spark, tables_dir, "embeddings").select("vec_id", nearest_codes.sign_code(F.col("embedding")).alias("code"))
     return nearest_codes.nearest_codes(codes, codes.where(F.col("vec_id") % 50 == 0), k=10)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove in each of their 120 orders, for every language.
+
+    The filters: A too few words, B too repetitive, C too many capitals, D
+    markup signs, E a copy of a document with a smaller id.
+    """
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    text, words = F.coalesce("text", F.lit("")), F.col("words")
+    counted = docs.select("doc_id", "lang", text.alias("text"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"))
+    # The texts are read once; what follows works on a few values for each document.
+    marks = cut_lineage(counted.select(
+        "doc_id", "lang", F.unhex(F.sha2("text", 256)).alias("digest"), (F.size(words) < 200).alias("A"),
+        (100 * F.size(F.array_distinct(words)) < 50 * F.size(words)).alias("B"),
+        (100 * F.regexp_count("text", F.lit("[A-Z]")) > 3 * F.length("text")).alias("C"), F.col("text").rlike("[#$%&*|]").alias("D")))
+    # A text's first document is found by id and text together, so no task gets all copies of a text.
+    first = marks.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    label = labels.groupBy(F.col("doc_id").alias("label_id")).agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    joined = (marks.join(first.withColumnRenamed("digest", "first_digest"), (F.col("digest") == F.col("first_digest")) & F.col("doc_id").eqNullSafe(F.col("first_id")), "left")
+              .join(label, F.col("doc_id") == F.col("label_id"), "left"))
+    failures = {name: F.col(name) for name in "ABCD"} | {"E": F.col("first_digest").isNull()}
+    return filter_audit.audit_filters(joined, failures, F.col("lang"), {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings on their first eight principal components, each of variance 1."""
+    made = whitening.whiten(_table(spark, tables_dir, "embeddings"), components=8)
+    # An exact deviation beyond 64 bits (some millions of vectors) is null here; the operator itself gives it as a decimal.
+    return made.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives, read every record back, and say how each page is kept there."""
+    packages = web_archives.archive_pages(_table(spark, tables_dir, "pages"), f"{shared_folder(spark)}/packages", least=100)
+    records = web_archives.read_archives(packages)
+
+    def page(record_id: str) -> Column:
+        return F.expr(f"try_cast(replace({record_id}, '{web_archives.RECORD_ID}') AS long)")
+
+    # What was read back is digested anew; a revisit states the digest of the payload it refers to.
+    digest = F.coalesce(F.sha2("payload", 256), F.replace("payload_digest", F.lit("sha256:")))
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))
