@@ -256,7 +256,7 @@ def _job(t: Tables) -> WalkForward:
 
 def training_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each period's training panel: the last lookback calendar rows before its start."""
-    return _job(Tables(spark, tables_dir)).stages.training
+    return _job(Tables(spark, tables_dir)).stages.training_panel()
 
 
 def observation_screen(spark: SparkSession, tables_dir: str) -> DataFrame:

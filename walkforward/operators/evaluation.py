@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walkforward import params
-from walkforward.operators import prices
+from walkforward.operators import prices, spans
 from walkforward.operators.allocations import distinct_allocations
 from walkforward.operators.prices import CALENDAR_CTE
 from walkforward.sources.price_store import PRICE_STORE_CTE
@@ -54,6 +54,12 @@ def window_panel(
     return panel.join(returns, ["ticker", "trade_date"], "left")
 
 
+def returns_held(active: DataFrame, windows: DataFrame, first_col: str, last_col: str, calendar: DataFrame, returns: DataFrame) -> DataFrame:
+    """Every return of the held tickers within their period's window: (period_id, ticker, ..., trade_date, ret)."""
+    bounds = windows.select("period_id", F.col(first_col).alias("first"), F.col(last_col).alias("last"))
+    return spans.returns_in_spans(active.join(bounds, "period_id"), returns, calendar)
+
+
 def active_weights(allocations: DataFrame) -> DataFrame:
     """(period_id, ticker, weight) held in evaluation: weight above 1e-10, not NaN."""
     w = F.col("weight")
@@ -71,9 +77,9 @@ def evaluation_returns(allocations: DataFrame, periods: DataFrame, calendar: Dat
     return panel.select("period_id", "ticker", "trade_date", "ret")
 
 
-def _complete_portfolio_days(panel: DataFrame, n_active: DataFrame) -> DataFrame:
+def _complete_portfolio_days(held: DataFrame, n_active: DataFrame) -> DataFrame:
     """(period_id, trade_date, port_ret) on dates where every active asset has a return."""
-    daily = panel.groupBy("period_id", "trade_date").agg(
+    daily = held.groupBy("period_id", "trade_date").agg(
         F.sum(F.col("weight") * F.col("ret")).alias("port_ret"),
         F.count("ret").alias("n_ret"),
     )
@@ -92,8 +98,7 @@ def portfolio_equity_curve(weights: DataFrame, periods: DataFrame, calendar: Dat
     active = active_weights(weights)
     n_active = active.groupBy("period_id").agg(F.count(F.lit(1)).alias("n_active"))
     windows = period_windows(periods, calendar)
-    panel = window_panel(active, windows, "eval_first", "eval_last", calendar, returns)
-    days = _complete_portfolio_days(panel, n_active)
+    days = _complete_portfolio_days(returns_held(active, windows, "eval_first", "eval_last", calendar, returns), n_active)
     running = Window.partitionBy("period_id").orderBy("trade_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -143,8 +148,7 @@ def ex_ante_sharpe(weights: DataFrame, periods: DataFrame, calendar: DataFrame,
     active = active_weights(weights).join(valid.select("period_id"), "period_id", "left_semi")
     n_active = active.groupBy("period_id").agg(F.count(F.lit(1)).alias("n_active"))
     windows = period_windows(valid, calendar)
-    panel = window_panel(active, windows, "train_first", "train_last", calendar, returns)
-    days = _complete_portfolio_days(panel, n_active)
+    days = _complete_portfolio_days(returns_held(active, windows, "train_first", "train_last", calendar, returns), n_active)
     stats = days.groupBy("period_id").agg(
         F.avg("port_ret").alias("mean_p"),
         F.var_samp("port_ret").alias("var_p"),

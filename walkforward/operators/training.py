@@ -15,6 +15,11 @@ none).  After removing ranks 1..k the complete dates are those with
 and fails if fewer than the needed assets remain.  Two windows and an
 aggregate replace the loop.
 
+Screening and selection never build the panel of all tickers on all dates.
+They read the gaps of each ticker's returns (``walkforward.operators.spans``):
+a window's missing dates are counted from them, and only missing cells are
+generated to find the dates that some candidate lacks.
+
 Every group here is one period: at most ``lookback`` dates times the members
 of one index snapshot.
 """
@@ -31,6 +36,7 @@ from pyspark.sql import types as T
 
 from walkforward import params
 from walkforward.functions import sharpe
+from walkforward.operators import prices, spans
 from walkforward.operators.evaluation import period_windows, window_panel
 from walkforward.session import cut_lineage
 
@@ -66,11 +72,22 @@ class TrainingStages:
             )
         )
 
-    @cached_property
-    def training(self) -> DataFrame:
+    def training_panel(self) -> DataFrame:
+        """(period_id, ticker, trade_date, ret) of every requested ticker on every training date, ret NULL when missing."""
         requested = self.priced.select("period_id", "ticker")
         panel = window_panel(requested, self.windows, "train_first", "train_last", self.calendar, self.returns)
-        return cut_lineage(panel.select("period_id", "ticker", "trade_date", "ret"))
+        return panel.select("period_id", "ticker", "trade_date", "ret")
+
+    def _training_spans(self, tickers: DataFrame) -> DataFrame:
+        """``tickers`` (period_id, ticker, ...) with the first and last calendar position of their training window."""
+        bounds = self.windows.select("period_id", F.col("train_first").alias("first"), F.col("train_last").alias("last"))
+        return tickers.join(bounds.where("first <= last"), "period_id")
+
+    @cached_property
+    def _missing(self) -> DataFrame:
+        """(period_id, ticker, gap_first, gap_last): positions in the training window on which a requested ticker has no return."""
+        gaps = cut_lineage(spans.return_gaps(self.returns, self.calendar, self.priced))
+        return cut_lineage(spans.gaps_in_spans(self._training_spans(self.priced.select("period_id", "ticker")), gaps))
 
     # Screening --------------------------------------------------------------
 
@@ -79,10 +96,10 @@ class TrainingStages:
 
     @cached_property
     def _screen(self) -> DataFrame:
-        counts = self.training.groupBy("period_id", "ticker").agg(
-            F.count("ret").alias("n_obs"),
-            F.count(F.when(F.col("ret").isNull(), 1)).alias("missing"),
-        )
+        lacking = self._missing.groupBy("period_id", "ticker").agg(F.sum(F.col("gap_last") - F.col("gap_first") + 1).alias("lacking"))
+        asked = self._training_spans(self.priced.select("period_id", "ticker")).join(lacking, ["period_id", "ticker"], "left")
+        missing = F.coalesce("lacking", F.lit(0))
+        counts = asked.select("period_id", "ticker", (F.col("last") - F.col("first") + 1 - missing).alias("n_obs"), missing.alias("missing"))
         screened = counts.join(self.windows.select("period_id", "min_obs", "max_weight"), "period_id")
         eligible = F.col("n_obs") >= F.col("min_obs")
         reason = F.when(~eligible, F.concat(F.lit("insufficient_training_observations:"),
@@ -112,12 +129,11 @@ class TrainingStages:
 
     @cached_property
     def _marks(self) -> DataFrame:
-        """(period_id, trade_date, m): largest removal rank lacking a return that date."""
+        """(period_id, obs_no, m): largest removal rank lacking a return at that position, where any does."""
         cands = self._candidates().select("period_id", "ticker", "removal_rank")
-        rows = self.training.join(cands, ["period_id", "ticker"])
-        return cut_lineage(rows.groupBy("period_id", "trade_date").agg(
-            F.coalesce(F.max(F.when(F.col("ret").isNull(), F.col("removal_rank"))), F.lit(0)).alias("m")
-        ))
+        cells = self._missing.join(cands, ["period_id", "ticker"]).select(
+            "period_id", "removal_rank", F.explode(F.sequence("gap_first", "gap_last")).alias("obs_no"))
+        return cut_lineage(cells.groupBy("period_id", "obs_no").agg(F.max("removal_rank").alias("m")))
 
     def _cuts(self) -> DataFrame:
         return self._cut_rows
@@ -125,13 +141,18 @@ class TrainingStages:
     @cached_property
     def _cut_rows(self) -> DataFrame:
         """(period_id, cut, n_candidates, need, ok): ranks 1..cut are removed."""
-        marks = self._date_marks().join(self.windows.select("period_id", "min_obs"), "period_id")
-        order = Window.partitionBy("period_id").orderBy("m", "trade_date")
-        nth = marks.withColumn("pos", F.row_number().over(order)).where(F.col("pos") == F.col("min_obs"))
+        wanted = self.windows.select("period_id", "min_obs", (F.col("train_last") - F.col("train_first") + 1).alias("n_window"))
+        marked = self._date_marks().groupBy("period_id").agg(F.count("*").alias("n_marked"))
+        # Dates that no candidate lacks come first in the order of m; the others follow by their mark.
+        beyond = wanted.join(marked, "period_id", "left").select(
+            "period_id", (F.col("min_obs") - F.col("n_window") + F.coalesce("n_marked", F.lit(0))).alias("beyond"))
+        order = Window.partitionBy("period_id").orderBy("m", "obs_no")
+        nth = self._date_marks().withColumn("pos", F.row_number().over(order)).join(beyond, "period_id").where(F.col("pos") == F.col("beyond"))
         sizes = self._candidates().groupBy("period_id").agg(
             F.first("n_candidates").alias("n_candidates"), F.first("need").alias("need")
         )
-        cuts = sizes.join(nth.select("period_id", F.col("m").alias("cut")), "period_id", "left")
+        found = sizes.join(beyond, "period_id").join(nth.select("period_id", "m"), "period_id", "left")
+        cuts = found.withColumn("cut", F.when(F.col("beyond") <= 0, 0).otherwise(F.col("m")))
         ok = F.col("cut").isNotNull() & (F.col("n_candidates") - F.col("cut") >= F.col("need"))
         return cut_lineage(cuts.select("period_id", "cut", "n_candidates", "need", ok.alias("ok")))
 
@@ -225,9 +246,9 @@ class TrainingStages:
     @cached_property
     def _complete(self) -> DataFrame:
         cuts = self._cuts().where(F.col("ok")).select("period_id", "cut")
-        return cut_lineage(self._date_marks().join(cuts, "period_id").where(F.col("m") <= F.col("cut")).select(
-            "period_id", "trade_date"
-        ))
+        lost = self._date_marks().join(cuts, "period_id").where(F.col("m") > F.col("cut")).select("period_id", "obs_no")
+        dates = prices.explode_positions(self._training_spans(cuts), "first", "last", self.calendar)
+        return cut_lineage(dates.join(lost, ["period_id", "obs_no"], "left_anti").select("period_id", "trade_date"))
 
     def kept_returns(self) -> DataFrame:
         """(period_id, ticker, trade_date, ret) of kept tickers on complete dates."""
@@ -236,7 +257,7 @@ class TrainingStages:
     @cached_property
     def _kept_returns(self) -> DataFrame:
         kept = self.common_window_selection().where(F.col("kept")).select("period_id", "ticker")
-        rows = self.training.join(kept, ["period_id", "ticker"])
+        rows = spans.returns_in_spans(self._training_spans(kept), self.returns, self.calendar)
         return cut_lineage(rows.join(self._complete_dates(), ["period_id", "trade_date"]))
 
     def training_means(self) -> DataFrame:
@@ -293,9 +314,10 @@ class TrainingStages:
         )
         kept = self.common_window_selection().where(F.col("kept")).select("period_id", "ticker")
         n_kept = kept.groupBy("period_id").agg(F.count(F.lit(1)).alias("n_kept"))
-        panel = window_panel(kept, self.windows, "eval_first", "eval_last", self.calendar, self.returns)
+        bounds = self.windows.select("period_id", F.col("eval_first").alias("first"), F.col("eval_last").alias("last"))
         full = (
-            panel.groupBy("period_id", "trade_date")
+            spans.returns_in_spans(kept.join(bounds, "period_id"), self.returns, self.calendar)
+            .groupBy("period_id", "trade_date")
             .agg(F.count("ret").alias("n_ret"))
             .join(n_kept, "period_id")
             .where(F.col("n_ret") == F.col("n_kept"))
