@@ -46,11 +46,12 @@ def test_constant_returns_have_zero_volatility(spark):
     assert m["annual_return_method"] == "arithmetic_daily_mean_x_252"
 
 
-def test_inactive_missing_asset_is_ignored(spark):
-    series = {"active": [0.001] * 20, "inactive": [None] * 20}
-    allocs, periods, cal, rets = setup(spark, series, {"active": 1.0, "inactive": 0.0})
-    m = rows(evaluation.allocation_risk_metrics(allocs, periods, cal, rets))[0]
-    assert m["evaluation_observations"] == 20 and math.isfinite(m["annual_return"])
+def test_only_held_assets_decide_which_dates_count(spark):
+    # The second asset is next to nothing and the third is sold short by rounding: neither has a return on most dates.
+    series = {"held": [0.02, -0.01, 0.03], "dust": [None, None, 0.5], "short": [None, 0.1, None]}
+    allocs, periods, cal, rets = setup(spark, series, {"held": 0.9, "dust": 1e-11, "short": -2e-9})
+    curve = rows(evaluation.portfolio_equity_curve(allocs, periods, cal, rets), "trade_date")
+    assert [round(r["port_ret"], 12) for r in curve] == [0.018, -0.009, 0.027]
 
 
 def test_active_gap_drops_the_date_for_all(spark):

@@ -18,7 +18,7 @@ def evidence(spark, data):
     return spark.createDataFrame(data, schemas.MEMBERSHIP_EVIDENCE)
 
 
-def record(index, key, as_of=None, url="https://lists.example/x", pub="2012-12-28", ret="2026-08-02",
+def record(index, key, as_of=None, url="https://lists.example/x", pub="2011-03-09", ret="20190517",
            sha=SHA, by="reviewer", status="verified"):
     # Made-up provenance record for the tests.
     return (index, status, key, as_of if as_of is not None else key, url, pub, ret, sha, by)
@@ -55,12 +55,12 @@ def test_key_dates(spark):
     ]
 
 
-def test_complete_evidence_has_no_errors(spark):
-    m = memberships(spark, [("I", "2013-01-01", "0000.T", "Zero", 0)])
-    e = evidence(spark, [record("I", "2013-01-01", pub="2012-12-28", ret="2026-08-02", sha="0" * 64)])
-    assert universe.provenance_violations(m, e).count() == 0
-    verdict = rows(universe.index_verdicts(m, e))[0]
-    assert verdict["verified"] and verdict["violations"] == 0 and verdict["message"] is None
+def test_an_index_with_a_record_for_each_snapshot_is_verified(spark):
+    m = memberships(spark, [("Q", key, t, None, k) for key in ("20170403", "2018-04-02") for k, t in enumerate(["77:X", "78:X"])])
+    e = evidence(spark, [record("Q", "2017-04-03", as_of="20170403"), record("Q", "2018-04-02", sha="0f" * 32, by="two people")])
+    assert rows(universe.provenance_violations(m, e)) == [] and rows(universe.snapshot_violations(m, e)) == []
+    assert rows(universe.index_verdicts(m, e)) == [{"index_code": "Q", "verified": True, "violations": 0, "message": None}]
+    assert universe.verified_memberships(m, e, strict=True).count() == 4
 
 
 def test_provenance_rules(spark):
