@@ -20,7 +20,6 @@ def test_run_writes_store_results_and_fails_strictly(spark, data_dir, tmp_path):
     assert written.where(F.col("status").isNull()).count() == 0
     store = read_price_store(spark, os.path.join(out, "price_store"))
     assert store.count() > 0
-    assert sorted(os.listdir(os.path.join(out, "price_store")))[0].startswith("ticker=")
     rejects = spark.read.parquet(os.path.join(out, "ingest_rejects"))
     vendor = spark.read.parquet(os.path.join(tables, "vendor_bars.parquet"))
     assert rejects.count() + store.count() == vendor.count()
@@ -63,7 +62,7 @@ def test_period_reports_round_trip(spark, tmp_path):
     )
     # Made-up memberships and provenance records for the test.
     memberships = spark.createDataFrame(
-        [("I", "2019-12-01", t, f"name {t}", i) for i, t in enumerate(tickers)], schemas.MEMBERSHIPS
+        [("I", "2019-12-01", t, f"name {t}" if t != "T2" else "", i) for i, t in enumerate(tickers)], schemas.MEMBERSHIPS
     )
     evidence = spark.createDataFrame(
         [("I", "verified", "2019-12-01", "2019-12-01", "https://x.example/l", "2019-11-30", "2020-01-02", "0" * 64, "r")],
@@ -72,16 +71,24 @@ def test_period_reports_round_trip(spark, tmp_path):
     periods = spark.createDataFrame(
         [(1, "I", dt.date(2020, 3, 1), dt.date(2020, 4, 29), 0.4, 40, 20)], schemas.PERIODS
     )
-    names = spark.createDataFrame([], schemas.TICKER_NAMES)
+    # An empty name in a snapshot stays empty, whatever the table of names says.
+    names = spark.createDataFrame([("T2", "another name")], schemas.TICKER_NAMES)
     job = WalkForward(periods, memberships, evidence, names, bars=bars)
     reports = period_reports(job)
     doc = reports.collect()[0]["report"]
     assert doc["status"] == "accepted" and doc["universe"]["count"] == 6
+    assert [m["name"] for m in doc["universe"]["members"]] == [f"name {t}" if t != "T2" else "" for t in tickers]
     weights = [v["weight"] for v in doc["portfolio"]["allocations"]["by_ticker"].values()]
     assert abs(sum(weights) - 1) < 1e-5 and all(round(w, 6) == w for w in weights)
     assert [b["label"] for b in doc["portfolio"]["allocations"]["weight_buckets"]] == [">=10%", "5%-10%", "1%-5%", "<1%"]
     out = str(tmp_path / "reports")
-    write_period_reports(reports, out)
+    write_period_reports(reports, periods, out)
+    summary = spark.read.parquet(os.path.join(out, "summary")).collect()[0]
+    held = sorted(([-v["weight"], t] for t, v in doc["portfolio"]["allocations"]["by_ticker"].items()))
+    assert [(h.rank, h.ticker) for h in summary.top_holdings] == [(n, t) for n, (_, t) in enumerate(held, 1)]
+    assert {h.ticker: h.name for h in summary.top_holdings} == {t: f"name {t}" if t != "T2" else "" for t in tickers}
+    strategy = spark.read.parquet(os.path.join(out, "strategies")).collect()[0]
+    assert strategy.years[0].top_holdings == summary.top_holdings and strategy.best_return_year == strategy.latest_year == 2020
     files = spark.read.text(os.path.join(out, "reports")).selectExpr(
         "period_id as report_id", "'run' as run_name", "'x.json' as file_name",
         "timestamp'2024-01-01 00:00:00' as written_at", "value as body")

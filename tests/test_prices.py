@@ -155,5 +155,9 @@ def test_read_requested_tickers(spark, tmp_path):
     wanted = spark.createDataFrame([("A",), ("C",), ("Q",)], "ticker string")
     got = sorted(r.ticker for r in price_store.read_price_store(spark, store, wanted).collect())
     assert got == ["A", "C"]
-    with pytest.raises(price_store.MissingTickersError, match="Q"):
-        price_store.read_price_store(spark, store, wanted, missing="error")
+    many = wanted.union(spark.range(150).selectExpr("concat('N', id) AS ticker"))
+    with pytest.raises(price_store.MissingTickersError, match="151 requested .* listed in .*/missing"):
+        price_store.read_price_store(spark, store, many, missing_path=str(tmp_path / "missing"))
+    assert {r.ticker for r in spark.read.parquet(str(tmp_path / "missing")).collect()} == {"Q", *(f"N{n}" for n in range(150))}
+    priced = wanted.where("ticker < 'Q'")
+    assert price_store.read_price_store(spark, store, priced, missing_path=str(tmp_path / "none")).count() == 2

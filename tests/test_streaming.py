@@ -5,7 +5,7 @@ import pytest
 
 from table_rows import rows
 from walkforward import jobs, schemas
-from walkforward.sources import price_store
+from walkforward.sources import price_store, versions
 from walkforward.sources.price_store import land_vendor_bars, normalize_bars, read_price_store
 from walkforward.streaming.bar_ingest import start_bar_ingest
 
@@ -51,18 +51,18 @@ def test_stream_equals_batch_in_any_order_and_after_restart(spark, tmp_path):
     order = [list(range(10, 14)), list(range(14, n)), list(range(0, 5)), list(range(5, 10))]
     write_pieces(spark, data, landing, order[:2])
     store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
-    q = start_bar_ingest(spark, landing + "/*", store, ckpt, str(tmp_path), max_files_per_trigger=1)
+    q = start_bar_ingest(spark, landing + "/*", store, ckpt, max_files_per_trigger=1)
     q.awaitTermination()
     # Stop, land the rest, restart from the same checkpoint.
     for k, piece in enumerate(order[2:], start=2):
         part = [data[i] for i in piece]
         spark.createDataFrame(part, schemas.VENDOR_BARS).coalesce(1).write.parquet(os.path.join(landing, f"f{k:02d}"))
-    q = start_bar_ingest(spark, landing + "/*", store, ckpt, str(tmp_path), max_files_per_trigger=1)
+    q = start_bar_ingest(spark, landing + "/*", store, ckpt, max_files_per_trigger=1)
     q.awaitTermination()
     got = sorted(tuple(r.values()) for r in rows(price_store.read_price_store(spark, store)))
     assert got == expected(spark, data)
     # Replaying everything into the same store changes nothing.
-    q = start_bar_ingest(spark, landing + "/*", store, str(tmp_path / "ckpt2"), str(tmp_path))
+    q = start_bar_ingest(spark, landing + "/*", store, str(tmp_path / "ckpt2"))
     q.awaitTermination()
     again = sorted(tuple(r.values()) for r in rows(price_store.read_price_store(spark, store)))
     assert again == got
@@ -87,23 +87,40 @@ def test_landings_lose_no_row(spark, tmp_path):
         assert stored.count() + spark.read.parquet(rejects).count() == sum(p.count() for p in parts)
 
 
-def test_a_stopped_landing_is_finished(spark, data_dir, tmp_path, monkeypatch):
+def test_readers_see_the_store_before_or_after_a_landing(spark, data_dir, tmp_path, monkeypatch):
     vendor = spark.read.parquet(os.path.join(data_dir, "sf0.001", "vendor_bars.parquet"))
-    store, rejects = str(tmp_path / "store"), str(tmp_path / "rejects")
-    write = price_store._write_partitions
+    old, store, rejects = vendor.where("request_id % 2 = 0"), str(tmp_path / "store"), str(tmp_path / "rejects")
+    land_vendor_bars(spark, old, store, rejects, landing="one", buckets=8)
+    before = read_price_store(spark, store)
+    publish, seen = versions.publish, []
 
-    def stop(rows, path):
-        write(rows.where("ticker < '1000005'"), path)
+    def stop(*args):
+        seen.append(read_price_store(spark, store).exceptAll(normalize_bars(old)).count())
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(price_store, "_write_partitions", stop)
+    monkeypatch.setattr(versions, "publish", stop)
     with pytest.raises(RuntimeError, match="stopped"):
-        land_vendor_bars(spark, vendor, store, rejects, landing="one")
-    monkeypatch.setattr(price_store, "_write_partitions", write)
-    land_vendor_bars(spark, vendor, store, rejects, landing="one")
+        land_vendor_bars(spark, vendor, store, rejects, landing="two")
+    monkeypatch.setattr(versions, "publish", publish)
+    assert seen == [0] and read_price_store(spark, store).count() == normalize_bars(old).count()
+    land_vendor_bars(spark, vendor.where("request_id % 2 = 1"), store, rejects, landing="two")
     stored = read_price_store(spark, store)
-    assert stored.exceptAll(normalize_bars(vendor)).count() == 0
+    assert stored.exceptAll(normalize_bars(vendor)).count() == 0 and stored.count() == normalize_bars(vendor).count()
     assert stored.count() + spark.read.parquet(rejects).count() == vendor.count()
+    # A reader that began before the landing still finds its rows, and files follow buckets, not tickers.
+    assert before.count() == normalize_bars(old).count()
+    assert len(list((tmp_path / "store" / "data").glob("*/bucket=*/*.parquet"))) <= 3 * 8
+
+
+def test_of_two_landings_at_once_one_is_run_again(spark, tmp_path):
+    table, rows = str(tmp_path / "table"), spark.createDataFrame([("a", 1)], "key string, value int")
+    version = versions.current_version(spark, table, 4)
+    first, second = (versions.write_buckets(spark, table, version, rows, "key", set(range(4)), name) for name in ("x", "y"))
+    versions.publish(spark, table, first)
+    with pytest.raises(versions.ConcurrentChangeError):
+        versions.publish(spark, table, second)
+    now = versions.current_version(spark, table, 99)
+    assert now == first and versions.read_buckets(spark, table, now, rows.schema).collect() == rows.collect()
 
 
 def test_stream_reads_one_file_or_part_files(spark, data_dir, tmp_path):

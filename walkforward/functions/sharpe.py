@@ -253,24 +253,20 @@ def _matrix(pdf: pd.DataFrame) -> tuple[list[str], np.ndarray]:
 
 
 def covariance_pairs(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Grouped map: one period's (ticker, trade_date, ret) rows to its covariance pairs."""
-    period_id = int(pdf["period_id"].iloc[0])
+    """Grouped map: the returns of two blocks of one period's tickers to the covariances between them.
+
+    Where both blocks are the same each pair of its tickers is given once.
+    """
     tickers, x = _matrix(pdf)
-    n_dates = x.shape[0]
-    if n_dates > 1:
-        _, cov = sample_moments(x)
-    else:
-        cov = np.full((len(tickers), len(tickers)), np.nan)
-    ia, ib = np.triu_indices(len(tickers))
-    values = cov[ia, ib] if n_dates > 1 else np.full(len(ia), np.nan)
-    return pd.DataFrame(
-        {
-            "period_id": period_id,
-            "ticker_a": np.array(tickers, dtype=object)[ia],
-            "ticker_b": np.array(tickers, dtype=object)[ib],
-            "cov": pd.array(values, dtype="Float64") if n_dates > 1 else None,
-        }
-    )
+    block = pdf.groupby("ticker")["block"].first().loc[tickers].to_numpy()
+    a, b = np.flatnonzero(block == pdf["block_a"].iloc[0]), np.flatnonzero(block == pdf["block_b"].iloc[0])
+    ia, ib = (index.ravel() for index in np.meshgrid(a, b, indexing="ij"))
+    ia, ib = ia[ia <= ib], ib[ia <= ib]
+    centred = x - x.mean(axis=0)
+    values = (centred[:, a].T @ centred[:, b] / (len(x) - 1))[ia - a[0], ib - b[0]] if len(x) > 1 else None
+    names = np.array(tickers, dtype=object)
+    return pd.DataFrame({"period_id": int(pdf["period_id"].iloc[0]), "ticker_a": names[ia], "ticker_b": names[ib],
+                         "cov": None if values is None else pd.array(values, dtype="Float64")})
 
 
 def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -9,15 +9,13 @@ rejects and per-period results are in ``walkforward.plans``.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walkforward import params
-from walkforward.operators import allocations, comparisons, curves, evaluation, plausibility, prices, reports, universe
+from walkforward.operators import allocations, comparisons, curves, evaluation, period_reports, plausibility, prices, reports, strategies, universe
 from walkforward.plans.walk_forward import WalkForward
-from walkforward.session import cut_lineage, checkpoint_dir
+from walkforward.session import cut_lineage, shared_folder
 from walkforward.sources import price_store
 from walkforward.sources import reports as report_source
 from walkforward.sources.tables import Tables
@@ -247,6 +245,26 @@ def parameter_set_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.parameter_set_averages(metrics, t.periods)
 
 
+def evaluation_date_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which holdings cost a period its evaluation dates, as a delisting within the year does."""
+    t = Tables(spark, tables_dir)
+    bars, calendar = _shared_bars(t)
+    returns = cut_lineage(prices.daily_returns(bars, calendar))
+    return evaluation.evaluation_date_losses(t.allocations, t.periods, calendar, returns, bars)
+
+
+def restated_risk_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each given allocation's risk metrics on the first vendor downloads and on the latest."""
+    t = Tables(spark, tables_dir)
+
+    def metrics(first: bool) -> DataFrame:
+        bars = cut_lineage(price_store.normalize_bars(t.vendor_bars, first=first))
+        calendar = cut_lineage(prices.trading_calendar(bars))
+        return evaluation.allocation_risk_metrics(t.allocations, t.periods, calendar, cut_lineage(prices.daily_returns(bars, calendar)))
+
+    return evaluation.restated_risk_metrics(metrics(first=True), metrics(first=False))
+
+
 # Walk-forward selection, fit and evaluation ----------------------------------
 
 
@@ -360,6 +378,12 @@ def formatted_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.formatted_holdings(_holdings(Tables(spark, tables_dir)))
 
 
+def report_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ticker that any stored report holds, how often and when, and whether it has prices."""
+    t = Tables(spark, tables_dir)
+    return reports.report_tickers(_holdings(t), _bars(t))
+
+
 def report_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every year from each run's first to last report: ok, no_report or no_prices_in_range."""
     t = Tables(spark, tables_dir)
@@ -416,11 +440,42 @@ def benchmark_relative_metrics(spark: SparkSession, tables_dir: str) -> DataFram
     return comparisons.benchmark_relative_metrics(cut_lineage(job.result()), job.periods, job.calendar, job.returns)
 
 
+def yearly_report_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One nested, rounded report document per accepted period: metrics, allocations, universe and data quality."""
+    job = _audited(Tables(spark, tables_dir))
+    return period_reports.period_reports(job, cut_lineage(job.result().where("status = 'accepted'")))
+
+
+def strategy_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accepted years of each index and parameter set with their holdings, highlights and averages."""
+    return strategies.strategy_summary(cut_lineage(yearly_report_document(spark, tables_dir)), Tables(spark, tables_dir).periods)
+
+
+def strategy_track_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each index and parameter set's yearly results chained into one continuous record."""
+    job = _audited(Tables(spark, tables_dir))
+    return strategies.strategy_track_record(cut_lineage(job.result()), job.periods, job.calendar, job.returns)
+
+
+def parameter_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's parameter set chosen by its earlier Sharpe ratios alone, and what that choice then earned."""
+    t = Tables(spark, tables_dir)
+    return strategies.parameter_choice(cut_lineage(_audited(t).result()), t.periods)
+
+
+def membership_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when until when each verified index listed a ticker under which name, and when it traded."""
+    t = Tables(spark, tables_dir)
+    verified = cut_lineage(universe.verified_memberships(t.audited_memberships, t.audited_evidence))
+    return universe.membership_history(verified, _bars(t))
+
+
 def requested_bar_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price store rows of the tickers that verified indexes ever listed, and of no others."""
     t = Tables(spark, tables_dir)
-    verified = universe.verified_memberships(t.audited_memberships, t.audited_evidence)
-    return price_store.normalize_bars(t.vendor_bars, tickers=universe.all_member_tickers(verified))
+    wanted = universe.all_member_tickers(universe.verified_memberships(t.audited_memberships, t.audited_evidence))
+    folder = shared_folder(spark)
+    return price_store.land_requested_bars(spark, t.vendor_bars, wanted, f"{folder}/store", f"{folder}/missing_tickers")
 
 
 def supplied_universe_walk_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -462,12 +517,12 @@ def report_acceptance_violations(spark: SparkSession, tables_dir: str) -> DataFr
 def streaming_bar_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed vendor files into a fresh price store and return the store.
 
-    The store, its stream checkpoint and staging live in a new folder under
-    the session's checkpoint folder.
+    The store and its stream checkpoint live in a new folder under the
+    session's checkpoint folder.
     """
-    base = f"{checkpoint_dir(spark)}/streaming_bar_ingest/{uuid.uuid4().hex}"
+    base = shared_folder(spark)
     # As a pattern the path may be one file or a folder of part files; a plain path must be a folder.
     landing = f"{tables_dir}/vendor_bars.parque[t]"
-    query = bar_ingest.start_bar_ingest(spark, landing, f"{base}/store", f"{base}/checkpoint", base)
+    query = bar_ingest.start_bar_ingest(spark, landing, f"{base}/store", f"{base}/checkpoint")
     query.awaitTermination()
     return price_store.read_price_store(spark, f"{base}/store")

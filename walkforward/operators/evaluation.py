@@ -15,6 +15,7 @@ from walkforward import params
 from walkforward.operators import prices, spans
 from walkforward.operators.allocations import distinct_allocations
 from walkforward.operators.prices import CALENDAR_CTE
+from walkforward.session import cut_lineage
 from walkforward.sources.price_store import PRICE_STORE_CTE
 
 
@@ -167,6 +168,35 @@ def ex_ante_sharpe(weights: DataFrame, periods: DataFrame, calendar: DataFrame,
     )
 
 
+def evaluation_date_losses(weights: DataFrame, periods: DataFrame, calendar: DataFrame, returns: DataFrame, bars: DataFrame) -> DataFrame:
+    """Which held tickers cost a period its evaluation dates.
+
+    A date is lost when any held ticker has no return on it.  Only the missing
+    dates of tickers that lack some are generated.
+    """
+    held = active_weights(weights).select("period_id", "ticker").distinct()
+    windows = period_windows(periods, calendar).select("period_id", F.col("eval_first").alias("first"), F.col("eval_last").alias("last"))
+    gaps = spans.gaps_in_spans(held.join(windows, "period_id"), spans.return_gaps(returns, calendar, held))
+    cells = cut_lineage(gaps.select("period_id", "ticker", F.explode(F.sequence("gap_first", "gap_last")).alias("obs_no")))
+    lost = cells.groupBy("period_id", "obs_no").agg(F.count("*").alias("lacking"), F.min("ticker").alias("ticker"))
+    alone = lost.where("lacking = 1").groupBy("period_id", "ticker").agg(F.count("*").alias("sole"))
+    lost_dates = lost.groupBy("period_id").agg(F.count("*").alias("lost_dates"))
+    last_traded = bars.groupBy("ticker").agg(F.max("trade_date").alias("last_trade_date"))
+    dates = F.col("last") - F.col("first") + 1
+    return (cells.groupBy("period_id", "ticker").agg(F.count("*").alias("missing_dates"))
+            .join(alone, ["period_id", "ticker"], "left").join(windows, "period_id").join(lost_dates, "period_id").join(last_traded, "ticker", "left")
+            .select("period_id", "ticker", dates.alias("calendar_dates"), (dates - F.col("lost_dates")).alias("evaluated_dates"), "missing_dates",
+                    F.coalesce("sole", F.lit(0)).cast("long").alias("sole_missing_dates"), "last_trade_date"))
+
+
+def restated_risk_metrics(first: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each period's ``allocation_risk_metrics`` on the first downloads beside those on the latest."""
+    names = {"annual_return": "return", "volatility": "volatility", "sharpe_ratio": "sharpe", "max_drawdown": "drawdown",
+             "evaluation_observations": "observations"}
+    sides = [metrics.select("period_id", *[F.col(c).alias(f"{side}_{n}") for c, n in names.items()]) for side, metrics in (("first", first), ("latest", latest))]
+    return sides[0].join(sides[1], "period_id", "full_outer").select("period_id", *[f"{side}_{n}" for n in names.values() for side in ("first", "latest")])
+
+
 def sharpe_decay(ex_ante: DataFrame, metrics: DataFrame) -> DataFrame:
     """In-sample against realised Sharpe ratio per period."""
     joined = ex_ante.where(F.col("ex_ante_sharpe").isNotNull()).join(
@@ -278,3 +308,19 @@ SELECT n.period_id,
        coalesce(s.n, 0) AS training_observations
 FROM n_active n JOIN valid v ON v.period_id = n.period_id
 LEFT JOIN stats s ON s.period_id = n.period_id"""
+
+EVALUATION_DATE_LOSSES_SQL = "WITH" + RETURNS_CTE + """,
+cells AS (
+  SELECT a.period_id, a.ticker, c.trade_date, r.ret
+  FROM (SELECT DISTINCT period_id, ticker FROM active) a
+  JOIN periods p ON p.period_id = a.period_id
+  JOIN calendar c ON c.trade_date BETWEEN p.eval_start AND p.eval_end
+  LEFT JOIN returns r ON r.ticker = a.ticker AND r.trade_date = c.trade_date
+),
+dates AS (SELECT period_id, trade_date, count(*) - count(ret) AS lacking FROM cells GROUP BY ALL),
+totals AS (SELECT period_id, count(*) AS calendar_dates, count(*) FILTER (WHERE lacking = 0) AS evaluated_dates FROM dates GROUP BY period_id)
+SELECT period_id, ticker, any_value(t.calendar_dates) AS calendar_dates, any_value(t.evaluated_dates) AS evaluated_dates,
+       count(*) AS missing_dates, count(*) FILTER (WHERE d.lacking = 1) AS sole_missing_dates,
+       (SELECT max(trade_date) FROM store s WHERE s.ticker = cells.ticker) AS last_trade_date
+FROM cells JOIN dates d USING (period_id, trade_date) JOIN totals t USING (period_id)
+WHERE ret IS NULL GROUP BY period_id, ticker"""

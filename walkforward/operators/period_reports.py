@@ -20,6 +20,8 @@ from walkforward import params
 from walkforward.functions.dates import iso_text
 from walkforward.functions.formatting import percent_text, ratio_text
 from walkforward.operators import allocations
+from walkforward.operators.strategies import strategy_summary
+from walkforward.session import cut_lineage
 
 REPORT_PLACES = 6
 
@@ -95,10 +97,10 @@ def period_reports(job, result: DataFrame | None = None) -> DataFrame:
             F.array_sort(F.collect_list(F.struct("ticker", F.struct("name", "weight"))))
         ).alias("by_ticker")
     )
-    # A member's name is its snapshot's, else the name table's, else empty.
+    # A member's name is its snapshot's, even if empty, else the name table's, else empty.
     fallback = job.ticker_names.select("ticker", F.col("name").alias("other_name"))
     named = job.priced.join(fallback, "ticker", "left").select(
-        "period_id", "ticker", F.coalesce(F.nullif("name", F.lit("")), "other_name", F.lit("")).alias("name"))
+        "period_id", "ticker", F.coalesce("name", "other_name", F.lit("")).alias("name"))
     members = named.groupBy("period_id").agg(
         F.count(F.lit(1)).alias("member_count"),
         F.array_sort(F.collect_list(F.struct("ticker", "name"))).alias("members"),
@@ -173,20 +175,24 @@ def period_reports(job, result: DataFrame | None = None) -> DataFrame:
     return rounded(j.select("period_id", report.alias("report")))
 
 
-def write_period_reports(reports: DataFrame, output_dir: str) -> None:
-    """Write one JSON document per period, a metrics summary and display lines.
+def write_period_reports(reports: DataFrame, periods: DataFrame, output_dir: str) -> None:
+    """Write one JSON document per period and the summaries over all of them.
 
     * ``<output_dir>/reports/period_id=<id>/``: the document as JSON text;
-    * ``<output_dir>/summary``: period_id, year and the rounded risk metrics;
+    * ``<output_dir>/summary``: period_id, year, the rounded risk metrics and the ranked top holdings;
+    * ``<output_dir>/strategies``: the accepted years of each index and parameter set, with holdings, highlights and averages;
     * ``<output_dir>/summary_text``: one display line per period.
     """
+    reports = cut_lineage(reports)
     docs = reports.select("period_id", F.to_json("report").alias("value"))
     docs.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("period_id").text(os.path.join(output_dir, "reports"))
     summary = reports.select(
         "period_id", "report.year", *[F.col(f"report.portfolio.risk_metrics.{m}").alias(m)
-                                      for m in ["annual_return", "volatility", "sharpe_ratio", "max_drawdown"]]
+                                      for m in ["annual_return", "volatility", "sharpe_ratio", "max_drawdown"]],
+        F.col("report.portfolio.allocations.top_holdings").alias("top_holdings"),
     )
     summary.write.mode("overwrite").parquet(os.path.join(output_dir, "summary"))
+    strategy_summary(reports, periods).write.mode("overwrite").parquet(os.path.join(output_dir, "strategies"))
     lines = summary.orderBy("period_id").select(
         F.concat_ws(
             " | ",

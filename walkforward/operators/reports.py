@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from walkforward import params
 from walkforward.functions.formatting import percent_text, ratio_text
+from walkforward.sources.price_store import PRICE_STORE_CTE
 from walkforward.sources.reports import evaluation_bounds, field, stored_holdings
 
 METRICS = ["annual_return", "volatility", "sharpe_ratio", "max_drawdown"]
@@ -113,11 +114,14 @@ def report_holdings(report_rows: DataFrame, ticker_names: DataFrame,
     )
 
 
-def held_tickers(holdings: DataFrame) -> DataFrame:
-    """Distinct tickers held in any stored report, with how many reports hold them."""
-    return holdings.groupBy("ticker").agg(
-        F.count_distinct("run_name", "year").cast("long").alias("reports")
-    )
+def report_tickers(holdings: DataFrame, bars: DataFrame) -> DataFrame:
+    """Every ticker held in any stored report: in how many, from when to when, and whether it has prices."""
+    held = holdings.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(
+        F.count_distinct("run_name", "year").alias("reports"), F.count_distinct("run_name").alias("runs"),
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    priced = bars.select("ticker").distinct().withColumn("priced", F.lit(True))
+    return held.join(priced, "ticker", "left").select(
+        "ticker", "reports", "runs", "first_year", "last_year", F.coalesce("priced", F.lit(False)).alias("has_prices"))
 
 
 def formatted_holdings(holdings: DataFrame) -> DataFrame:
@@ -250,3 +254,8 @@ SELECT r.run_name, r.year, CAST(r.holding_rank AS INTEGER) AS holding_rank, r.ti
        END AS eval_end
 FROM ranked r LEFT JOIN ticker_names n ON n.ticker = r.ticker
 WHERE r.holding_rank <= 10"""
+
+REPORT_TICKERS_SQL = "WITH" + PRICE_STORE_CTE + ", holdings AS (" + REPORT_HOLDINGS_SQL + """)
+SELECT ticker, count(DISTINCT (run_name, year)) AS reports, count(DISTINCT run_name) AS runs, min(year) AS first_year, max(year) AS last_year,
+       ticker IN (SELECT ticker FROM store) AS has_prices
+FROM holdings WHERE ticker IS NOT NULL GROUP BY ticker"""

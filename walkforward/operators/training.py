@@ -45,6 +45,10 @@ from walkforward.session import cut_lineage
 cloudpickle.register_pickle_by_value(sys.modules[sharpe.__name__])
 
 
+#: Tickers in one block of a covariance matrix; a task holds the returns of two blocks.
+COVARIANCE_BLOCK = 512
+
+
 class TrainingStages:
     """The frames of the selection stage of a set of periods.
 
@@ -266,9 +270,10 @@ class TrainingStages:
     def training_covariance(self) -> DataFrame:
         """Sample covariance of every unordered pair of kept tickers per period.
 
-        One grouped-map task per period builds the covariance matrix from the
-        period's return matrix (dates x kept tickers), rather than joining
-        every pair of tickers on every date.
+        Tickers are dealt to blocks of ``COVARIANCE_BLOCK``, and one grouped-map
+        task takes the returns of two blocks, so a period of any width is spread
+        over many tasks.  A return goes to as many tasks as its period has
+        blocks: one in most cases.
         """
         schema = T.StructType(
             [
@@ -278,7 +283,15 @@ class TrainingStages:
                 T.StructField("cov", T.DoubleType()),
             ]
         )
-        return self.kept_returns().groupBy("period_id").applyInPandas(sharpe.covariance_pairs, schema)
+        kept = self.common_window_selection().where(F.col("kept")).select("period_id", "ticker")
+        own = Window.partitionBy("period_id")
+        place = F.row_number().over(own.orderBy("ticker")) - 1
+        dealt = kept.select("period_id", "ticker", F.floor(place / COVARIANCE_BLOCK).alias("block"),
+                            F.floor((F.count("*").over(own) - 1) / COVARIANCE_BLOCK).alias("last_block"))
+        rows = self.kept_returns().join(dealt, ["period_id", "ticker"]).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last_block")))
+        pairs = rows.select("period_id", "ticker", "trade_date", "ret", "block",
+                            F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"))
+        return pairs.groupBy("period_id", "block_a", "block_b").applyInPandas(sharpe.covariance_pairs, schema)
 
     def max_sharpe_fit(self) -> DataFrame:
         """Fitted weights of every kept ticker of each ready period, with the

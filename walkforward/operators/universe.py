@@ -298,6 +298,25 @@ def membership_changes(verified: DataFrame) -> DataFrame:
     )
 
 
+def membership_history(verified: DataFrame, bars: DataFrame) -> DataFrame:
+    """From when until when each index listed a ticker under one name, and when the ticker traded.
+
+    A row covers consecutive snapshots of an index; ``valid_to`` is the first
+    snapshot after them, NULL while the listing stands.  A new name or a return
+    after an absence starts a new row.  The windows hold one index's snapshots.
+    """
+    in_turn = Window.partitionBy("index_code").orderBy("snapshot_date")
+    snaps = _snapshots(verified).select("index_code", "snapshot_date", "next_date", F.row_number().over(in_turn).alias("n"))
+    listed = verified.select("index_code", "snapshot_date", "ticker", "name").distinct().join(snaps, ["index_code", "snapshot_date"])
+    # Within an unbroken run the snapshot's number and the row's number grow together.
+    run = F.col("n") - F.row_number().over(Window.partitionBy("index_code", "ticker", "name").orderBy("n"))
+    runs = listed.withColumn("run", run).groupBy("index_code", "ticker", "name", "run").agg(
+        F.min("snapshot_date").alias("valid_from"), F.max_by("next_date", "n").alias("valid_to"))
+    traded = bars.groupBy("ticker").agg(F.min("trade_date").alias("first_trade_date"), F.max("trade_date").alias("last_trade_date"))
+    return runs.drop("run").join(traded, "ticker", "left").select(
+        "index_code", "ticker", "name", "valid_from", "valid_to", "first_trade_date", "last_trade_date")
+
+
 def snapshot_member_counts(verified: DataFrame, bars: DataFrame) -> DataFrame:
     """Per verified snapshot: members, joiners, leavers and members never priced."""
     priced = bars.select("ticker").distinct().withColumn("priced", F.lit(True))

@@ -14,6 +14,7 @@ from walkforward.operators.allocations import (
 )
 from walkforward.operators.evaluation import (
     ALLOCATION_RISK_METRICS_SQL,
+    EVALUATION_DATE_LOSSES_SQL,
     EVALUATION_RETURNS_SQL,
     EX_ANTE_SHARPE_SQL,
     PORTFOLIO_EQUITY_CURVE_SQL,
@@ -30,6 +31,7 @@ from walkforward.operators.reports import (
     PERIOD_SUMMARY_SQL,
     REGIME_AVERAGES_SQL,
     REPORT_HOLDINGS_SQL,
+    REPORT_TICKERS_SQL,
 )
 from walkforward.operators.universe import (
     PROVENANCE_COVERAGE_SQL,
@@ -65,4 +67,6 @@ ORACLE_SQL: dict[str, str] = {
     "regime_averages": REGIME_AVERAGES_SQL,
     "period_highlights": PERIOD_HIGHLIGHTS_SQL,
     "report_holdings": REPORT_HOLDINGS_SQL,
+    "report_tickers": REPORT_TICKERS_SQL,
+    "evaluation_date_losses": EVALUATION_DATE_LOSSES_SQL,
 }

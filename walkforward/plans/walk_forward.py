@@ -154,9 +154,13 @@ def run_walk_forward(
     tables_dir: str,
     output_dir: str,
     strict: bool = True,
+    supplied_universe: DataFrame | None = None,
 ) -> DataFrame:
     """Run the whole job from table locations and write its results.
 
+    ``supplied_universe`` (period_id, ticker and optionally name) takes the
+    place of the index memberships; step 2 is then left out.
+
     1. Land ``vendor_bars`` into the price store (``<output_dir>/price_store``)
        and quarantine rejected rows (``<output_dir>/ingest_rejects``).
     2. Gate memberships on provenance (quarantined indexes never reach a fit).
@@ -164,7 +168,7 @@ def run_walk_forward(
        stored prices.
     4. Write per-period results, exclusions, data-quality records, the
        periods whose fit failed its acceptance tests, and one report document
-       per period with a metrics summary (``<output_dir>/reports``).
+       per period with summaries over all of them (``<output_dir>/reports``).
     5. In strict mode fail when any period is not accepted, after writing the
        list of them; a quarantined index that a period asks for fails the run
        before any price is landed.
@@ -172,20 +176,20 @@ def run_walk_forward(
     Returns the per-period results as read back from ``output_dir``.
     """
     t = Tables(spark, tables_dir)
-    if strict:
+    if strict and supplied_universe is None:
         universe.verified_memberships(t.memberships, t.membership_evidence, strict=True,
                                       requested_indexes=t.periods.select("index_code"))
     store = os.path.join(output_dir, "price_store")
     price_store.land_vendor_bars(spark, t.vendor_bars, store, os.path.join(output_dir, "ingest_rejects"))
     bars = price_store.read_price_store(spark, store)
-    job = WalkForward(t.periods, t.memberships, t.membership_evidence, t.ticker_names, bars=bars)
+    job = WalkForward(t.periods, t.memberships, t.membership_evidence, t.ticker_names, bars=bars, supplied_universe=supplied_universe)
     results_path = os.path.join(output_dir, "periods")
     job.result().write.mode("overwrite").parquet(results_path)
     job.stages.exclusion_reasons().write.mode("overwrite").parquet(os.path.join(output_dir, "exclusions"))
     job.data_quality().write.mode("overwrite").parquet(os.path.join(output_dir, "data_quality"))
     job.stages.fit_failures().write.mode("overwrite").parquet(os.path.join(output_dir, "fit_failures"))
     written = spark.read.parquet(results_path)
-    write_period_reports(period_reports(job, written), os.path.join(output_dir, "reports"))
+    write_period_reports(period_reports(job, written), t.periods, os.path.join(output_dir, "reports"))
     if strict:
         failed = written.where(F.col("status") != "accepted").select("period_id", "status")
         if count := failed.count():

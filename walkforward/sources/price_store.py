@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from walkforward import params, schemas
 from walkforward.functions.dates import market_date
-from walkforward.session import checkpoint_dir
+from walkforward.session import cut_lineage
+from walkforward.sources import versions
 
 REJECT_SUPERSEDED = "superseded_request"
 REJECT_OUT_OF_RANGE = "out_of_range"
@@ -33,18 +34,22 @@ REJECT_REPEATED = "repeated_row"
 
 VERSION = ["landed_at", "request_id"]
 
+#: Buckets of a new store, by hash of the ticker.
+BUCKETS = 64
+
 
 def _missing(c: Column) -> Column:
     return c.isNull() | F.isnan(c)
 
 
-def latest_versions(vendor_bars: DataFrame) -> DataFrame:
-    """(ticker, landed_at, request_id) of each ticker's latest request.
+def latest_versions(vendor_bars: DataFrame, first: bool = False) -> DataFrame:
+    """(ticker, landed_at, request_id) of each ticker's latest request, or of its first one.
 
     The rows are reduced to distinct requests first, which hashes them instead
     of sorting them all for the maximum of a struct.
     """
-    latest = vendor_bars.select("ticker", *VERSION).distinct().groupBy("ticker").agg(F.max(F.struct(*VERSION)).alias("v"))
+    pick = F.min if first else F.max
+    latest = vendor_bars.select("ticker", *VERSION).distinct().groupBy("ticker").agg(pick(F.struct(*VERSION)).alias("v"))
     return latest.select("ticker", "v.landed_at", "v.request_id")
 
 
@@ -111,15 +116,18 @@ def normalize_bars(
     range_start: str = params.PRICE_RANGE_START,
     range_end: str = params.PRICE_RANGE_END,
     tickers: DataFrame | None = None,
+    first: bool = False,
 ) -> DataFrame:
     """The price store as a DataFrame: ticker, trade_date, close, volume.
 
     With ``tickers`` (a frame with a ``ticker`` column) only those are landed.
+    With ``first`` each ticker has the series of its first request, as it was
+    known before any later download restated it.
     """
     if tickers is not None:
         vendor_bars = vendor_bars.join(tickers.select("ticker"), "ticker", "left_semi")
     # Superseded rows need no reason here, so they are filtered out before anything is grouped.
-    current = vendor_bars.join(latest_versions(vendor_bars), ["ticker", *VERSION], "left_semi")
+    current = vendor_bars.join(latest_versions(vendor_bars, first), ["ticker", *VERSION], "left_semi")
     classified = _with_reason(current, F.lit(True), market_zone, range_start, range_end)
     return versioned_bars(classified).select("ticker", "trade_date", "close", "volume")
 
@@ -160,24 +168,9 @@ def _with_markers(bars: DataFrame, versions: DataFrame) -> DataFrame:
     return bars.select(*schemas.PRICE_STORE.fieldNames()).unionByName(markers)
 
 
-def _write_partitions(rows: DataFrame, store_path: str) -> None:
-    (
-        rows.repartition("ticker")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ticker")
-        .parquet(store_path)
-    )
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def read_store_rows(spark: SparkSession, store_path: str) -> DataFrame:
     """All store rows, version markers included."""
-    return spark.read.schema(schemas.PRICE_STORE).parquet(store_path)
+    return versions.read_buckets(spark, store_path, versions.current_version(spark, store_path, BUCKETS), schemas.PRICE_STORE)
 
 
 class MissingTickersError(LookupError):
@@ -185,33 +178,36 @@ class MissingTickersError(LookupError):
 
 
 def read_price_store(spark: SparkSession, store_path: str, tickers: DataFrame | None = None,
-                     missing: str = "skip") -> DataFrame:
+                     missing_path: str | None = None) -> DataFrame:
     """The stored bars: ticker, trade_date, close, volume.
 
     With ``tickers`` (a frame with a ``ticker`` column) only those series are
-    read; the semi join on the partition column prunes the other partitions.
-    ``missing='error'`` fails, naming up to a hundred of them, when a
-    requested ticker has no stored bar; ``'skip'`` leaves it out.
+    read, from the buckets that hold them.  Requested tickers without a stored
+    bar are left out; with ``missing_path`` all of them are written there and,
+    if there are any, the read fails with an error that names the place.
     """
-    rows = read_store_rows(spark, store_path)
+    version = versions.current_version(spark, store_path, BUCKETS)
+    wanted = tickers and tickers.select("ticker").distinct()
+    rows = versions.read_buckets(spark, store_path, version, schemas.PRICE_STORE, wanted and _buckets(wanted, version))
     bars = rows.where(F.col("trade_date").isNotNull()).select("ticker", "trade_date", "close", "volume")
-    if tickers is None:
+    if not wanted:
         return bars
-    wanted = tickers.select("ticker").distinct()
-    if missing == "error":
-        absent = wanted.join(bars.select("ticker").distinct(), "ticker", "left_anti").orderBy("ticker")
-        names = [r.ticker for r in absent.limit(100).collect()]
-        if names:
-            raise MissingTickersError("no stored prices for: " + ", ".join(names))
-    elif missing != "skip":
-        raise ValueError("missing must be 'error' or 'skip'")
+    if missing_path:
+        wanted.join(bars.select("ticker").distinct(), "ticker", "left_anti").write.mode("overwrite").parquet(missing_path)
+        if count := spark.read.schema("ticker string").parquet(missing_path).count():
+            raise MissingTickersError(f"{count} requested ticker(s) have no stored prices, listed in {missing_path}")
     return bars.join(wanted, "ticker", "left_semi")
 
 
+def _buckets(rows: DataFrame, version: versions.Version) -> set[int]:
+    """The buckets that the rows' tickers belong to: at most as many as the store has."""
+    return {r[0] for r in rows.select(versions.bucket_of("ticker", version)).distinct().collect()}
+
+
 def _merged(vendor_rows: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New content of the landed tickers' partitions, and the rows that this landing drops.
+    """New content of the buckets that a landing touches, and the rows that it drops.
 
-    ``stored`` holds the store's rows of these tickers.  A row is dropped
+    ``stored`` holds the store's rows of these buckets.  A row is dropped
     when its request is not the ticker's latest of all landings so far, when
     it is unusable, or when its bar is stored already; bars that were stored
     under an older request are dropped now.
@@ -247,69 +243,51 @@ def _merged(vendor_rows: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataF
     replaced = bars.join(decided.select("ticker"), "ticker", "left_semi").join(decided, ["ticker", *VERSION], "left_anti").select(
         "request_id", "ticker", F.col("trade_date").cast("timestamp_ntz").alias("bar_ts"), F.col("close").alias("adj_close"), "volume",
         F.lit(REJECT_SUPERSEDED).alias("reason"))
-    return _with_markers(content, decided), dropped.unionByName(repeats).unionByName(replaced)
+    unchanged = stored.join(decided.select("ticker"), "ticker", "left_anti")
+    return _with_markers(content, decided).unionByName(unchanged), dropped.unionByName(repeats).unionByName(replaced)
 
 
-def upsert_price_store(spark: SparkSession, vendor_rows: DataFrame, store_path: str, staging_root: str | None = None,
-                       landing: str | None = None, rejects_path: str | None = None) -> None:
+def land_vendor_bars(spark: SparkSession, vendor_rows: DataFrame, store_path: str, rejects_path: str | None = None,
+                     landing: str | None = None, buckets: int = BUCKETS) -> None:
     """Merge newly landed vendor rows into the store, ticker by ticker.
 
     For each ticker in ``vendor_rows`` its latest request there is compared
     with the version in the store: a newer one replaces the ticker's series,
     the same one adds its rows (a request may land in pieces), an older one
-    changes nothing.  Tickers absent from ``vendor_rows`` keep their
-    partitions.  With ``rejects_path`` every dropped row is written to
-    ``<rejects_path>/landing=<landing>``, so that stored and rejected rows add
-    up to all rows landed, in any split and order.
-
-    The new content is complete in a staging folder of shared storage before
-    any stored partition is replaced.  A landing that stopped is finished from
-    there when it is run again under the same name ``landing``, and one that
-    has written its rejects is not repeated.
+    changes nothing.  Other tickers stay as they are.  With ``rejects_path``
+    every dropped row is written to ``<rejects_path>/landing=<landing>``, so
+    that stored and rejected rows add up to all rows landed, in any split and
+    order.
+
+    The store changes in one step at the end (``walkforward.sources.versions``).
+    A landing that stopped before has changed nothing and is run again under
+    the same name ``landing``; one that has ended is not repeated.  A new
+    store gets ``buckets`` buckets, which are the number of files that a full
+    landing writes; choose it so that a bucket holds a gigabyte or less.
     """
     name = landing or uuid.uuid4().hex
-    rejects = f"{rejects_path}/landing={name}"
-    if rejects_path and _exists(spark, f"{rejects}/_SUCCESS"):
+    version = versions.current_version(spark, store_path, buckets)
+    if name in version.changes:
         return
-    staging = f"{(staging_root or checkpoint_dir(spark)).rstrip('/')}/price_store_staging/{name}"
-    new = not _exists(spark, f"{staging}/store/_SUCCESS")
-    if new:
-        # Only partitions of tickers in this landing are read; the semi join on the
-        # partition column lets Spark prune the others.
-        stored = (read_store_rows(spark, store_path).join(vendor_rows.select("ticker"), "ticker", "left_semi")
-                  if _exists(spark, store_path) else spark.createDataFrame([], schemas.PRICE_STORE))
-        content, dropped = _merged(vendor_rows, stored)
-        if rejects_path:
-            dropped.write.mode("overwrite").parquet(f"{staging}/rejects")
-        content.write.mode("overwrite").parquet(f"{staging}/store")
-    _write_partitions(spark.read.schema(schemas.PRICE_STORE).parquet(f"{staging}/store"), store_path)
+    touched = _buckets(vendor_rows, version)
+    content, dropped = _merged(vendor_rows, versions.read_buckets(spark, store_path, version, schemas.PRICE_STORE, touched))
+    following = versions.write_buckets(spark, store_path, version, content, "ticker", touched, name)
     if rejects_path:
-        spark.read.parquet(f"{staging}/rejects").write.mode("overwrite").parquet(rejects)
-    if new:
-        _remove_own_folder(spark, staging)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same call."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        dropped.write.mode("overwrite").parquet(f"{rejects_path}/landing={name}")
+    versions.publish(spark, store_path, following)
 
 
-def land_requested_bars(spark: SparkSession, vendor_rows: DataFrame, tickers: DataFrame, store_path: str, missing_path: str) -> None:
-    """Land the bars of ``tickers`` alone, and write those without any stored bar to ``missing_path``.
+def land_requested_bars(spark: SparkSession, vendor_rows: DataFrame, tickers: DataFrame, store_path: str, missing_path: str) -> DataFrame:
+    """Land the bars of ``tickers`` alone, write those without any stored bar to ``missing_path``, and return the stored bars of the rest.
 
-    Stored bars of other tickers stay as they are.
+    The requested tickers are settled before any price is read.  Stored bars of
+    other tickers stay as they are.
     """
-    upsert_price_store(spark, vendor_rows.join(tickers.select("ticker"), "ticker", "left_semi"), store_path)
-    stored = read_price_store(spark, store_path).select("ticker").distinct()
-    tickers.select("ticker").distinct().join(stored, "ticker", "left_anti").write.mode("overwrite").parquet(missing_path)
-
-
-def land_vendor_bars(spark: SparkSession, vendor_rows: DataFrame, store_path: str, rejects_path: str | None = None,
-                     landing: str | None = None) -> None:
-    """Ingest landed vendor rows: merge them into the store and quarantine every row that is dropped."""
-    upsert_price_store(spark, vendor_rows, store_path, landing=landing, rejects_path=rejects_path)
+    wanted = cut_lineage(tickers.select("ticker").distinct())
+    land_vendor_bars(spark, vendor_rows.join(wanted, "ticker", "left_semi"), store_path)
+    bars = read_price_store(spark, store_path, wanted)
+    wanted.join(bars.select("ticker").distinct(), "ticker", "left_anti").write.mode("overwrite").parquet(missing_path)
+    return bars
 
 
 # DuckDB statement of the store rows over a ``vendor_bars`` view, used as an

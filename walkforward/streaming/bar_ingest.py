@@ -1,7 +1,7 @@
 """Keep the price store current while vendor responses land.
 
 Landed vendor files are read as a stream; each micro-batch is merged into
-the price store per ticker by ``upsert_price_store``: a newer request
+the price store per ticker by ``land_vendor_bars``: a newer request
 replaces a ticker's series, further pieces of the stored request are added,
 and an older request that lands late changes nothing.  Because the merge
 only depends on request versions, the final store is the same for any split
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from walkforward import schemas
-from walkforward.sources.price_store import upsert_price_store
+from walkforward.sources.price_store import land_vendor_bars
 
 
 def vendor_bar_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None,
@@ -36,24 +36,22 @@ def start_bar_ingest(
     landing_path: str,
     store_path: str,
     checkpoint_path: str,
-    staging_root: str,
     max_files_per_trigger: int | None = None,
     path_glob: str | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream from landed files into the price store.
 
-    ``checkpoint_path`` records processed input; ``staging_root`` holds each
-    batch's merged partitions until they replace the stored ones.  Both
-    belong in shared storage.  With ``available_now`` the query processes
-    what has landed and stops; otherwise it keeps running.
+    ``checkpoint_path`` records processed input and belongs in shared storage,
+    as the store does.  With ``available_now`` the query processes what has
+    landed and stops; otherwise it keeps running.
     """
 
     # A batch keeps its name when it is run again from the same checkpoint.
     origin = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint_path).hex
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_price_store(batch.sparkSession, batch, store_path, staging_root=staging_root, landing=f"{origin}-{batch_id}")
+        land_vendor_bars(batch.sparkSession, batch, store_path, landing=f"{origin}-{batch_id}")
 
     stream = vendor_bar_stream(spark, landing_path, max_files_per_trigger, path_glob)
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_path)
