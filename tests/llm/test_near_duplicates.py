@@ -5,6 +5,7 @@ import numpy as np
 from walkforward.llm.components import connected_components
 from walkforward.llm.minhash import shingle_set, signature, similar
 from walkforward.llm.near_duplicates import near_duplicates
+from walkforward.llm.skew import join_spread, spread
 
 
 def words(text):
@@ -70,3 +71,19 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (102, 100), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100, 102: 100}
+
+
+def test_frequent_keys_are_split(spark):
+    keys = ["often"] * 5000 + [f"k{n}" for n in range(3000)] + ["unknown", None]
+    rows = spark.createDataFrame(list(enumerate(keys)), "row int, key string")
+    lookup = spark.createDataFrame([(k, len(k)) for k in {*filter(None, keys)} - {"unknown"}] + [("unused", 0)], "key string, size int")
+    assert sorted(map(tuple, join_spread(rows, lookup, "key").select("row", "key", "size").collect())) == [(n, k, len(k)) for n, k in enumerate(keys[:-2])]
+    assert max(r["count"] for r in spread(rows, lookup, "key")[0].groupBy("key", "_slice").count().collect()) < 40
+    assert join_spread(rows.limit(0), lookup, "key").collect() == []
+
+
+def test_exact_copies_of_a_third_of_all_documents(spark):
+    copy = "the same made up text of nine words here"
+    docs = spark.range(1500).selectExpr("id AS doc_id", f"CASE WHEN id % 3 = 1 THEN '{copy}' WHEN id % 3 = 2 THEN '' ELSE concat_ws(' ', id, id + 1, id + 2) END AS text")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert got == {i: 1 if i % 3 == 1 else i for i in range(1500)}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from walkforward.llm.mixing import mix_sources
-from walkforward.llm.packing import pack_documents, plan_best_fit
+from walkforward.llm.packing import pack_documents, plan_best_fit, word_encoder
 from walkforward.llm.sharding import byte_shards
 
 
@@ -100,3 +100,12 @@ def test_packing_keeps_every_token(odd_docs, no_docs, tokenizer_dir):
     assert sum(r.length for r in rows) == sum(map(len, ids.values())) + len(ids[7])
     assert len({(r.sequence_id, r.offset) for r in rows}) == len(rows)
     assert pack_documents(no_docs, content).collect() == []
+
+
+def test_word_ids_equal_the_library(tokenizer_dir):
+    content = Path(tokenizer_dir, "word_bpe_49k.json").read_text(encoding="utf-8")
+    tokenizer, encode, rng = Tokenizer.from_str(content), word_encoder(content), random.Random(14)
+    signs = ["İ", "ß", "é", "e\u0301", "ŉ", "ǰ", "٣", "½", "中", "🙂", "\u200d", "a", "Z", "9", "_", *".,!?'\"-/<|>", " ", "\n", "\t", "\xa0"]
+    texts = ["İ.", "İ\u0307!?", *("".join(rng.choices(signs, k=rng.randrange(1, 12))) for _ in range(20_000))]
+    wrong = [t for t in texts if np.frombuffer(encode(t), dtype="<u4").tolist() != tokenizer.encode(t, add_special_tokens=False).ids]
+    assert wrong == []

@@ -2,7 +2,9 @@
 
 import random
 
-from walkforward.llm.nearest_codes import nearest_codes
+from pyspark.sql import functions as F
+
+from walkforward.llm.nearest_codes import nearest_codes, sign_code
 from walkforward.llm.url_rules import judge_urls
 
 
@@ -31,14 +33,26 @@ def test_url_rules_equal_brute_force(spark):
 
 def test_nearest_codes_equal_brute_force(spark):
     rng = random.Random(9)
-    signed = lambda code: code - 2**64 if code >= 2**63 else code
     codes = {i: rng.getrandbits(64) for i in range(700)}
     codes |= {i: codes[i % 5] ^ (1 << rng.randrange(64)) for i in range(700, 800)} | {i: codes[0] for i in range(800, 830)}
-    rows = [(i, signed(c)) for i, c in codes.items()] + [(None, 5), (999, None)]
-    frame = spark.createDataFrame(rows, "vec_id long, code long")
+    rows = [(i, f"{c:064b}") for i, c in codes.items()] + [(None, "0" * 64), (999, None), (0, f"{codes[0]:064b}")]
+    frame = spark.createDataFrame(rows, "vec_id long, code string")
     got = {}
     for r in nearest_codes(frame, frame.where("vec_id % 50 = 0"), k=7).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r.distance, r.neighbour_id))
     assert got == {q: sorted(((codes[q] ^ c).bit_count(), i) for i, c in codes.items() if i != q)[:7] for q in codes if q % 50 == 0}
     assert len(nearest_codes(frame.limit(3), frame.limit(1), k=7).collect()) == 2
     assert nearest_codes(frame.limit(0), frame, k=7).collect() == []
+
+
+def test_vectors_of_any_length_equal_brute_force(spark):
+    rng = random.Random(10)
+    vectors = {i: [rng.choice([-1.0, 0.0, 2.0, None]) for _ in range(rng.choice([3, 90, 150, 150]))] for i in range(120)} | {120: None, 121: []}
+    frame = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    codes = frame.select("vec_id", sign_code(F.col("embedding"), 150).alias("code"))
+    got = {}
+    for r in nearest_codes(codes, codes, k=4).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.distance, r.neighbour_id))
+    signs = {i: [n < len(v) and (v[n] or 0) > 0 for n in range(150)] for i, v in vectors.items() if v}
+    apart = lambda a, b: sum(x != y for x, y in zip(signs[a], signs[b], strict=True))
+    assert got == {q: sorted((apart(q, i), i) for i in signs if i != q)[:4] for q in signs}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from walkforward.llm.skew import join_spread
 from walkforward.session import cut_lineage
 
 
@@ -16,8 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours do.  The number of rounds grows with the logarithm of the
     longest path.  Each round is written to the shared folder; only its row
     count and checksum reach the Spark driver.  Minima are aggregated before
-    the shuffle, so a node with very many neighbours does not gather them in
-    one task.  Returns node and component; no edges give no rows.
+    the shuffle and go to a node's edges in slices, so a node with very many
+    neighbours does not gather them in one task.  Returns node and component; no edges give no rows.
     """
     pairs = edges.where(F.col("a") != F.col("b"))
     stars = cut_lineage(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
@@ -36,7 +37,7 @@ def _state(edges: DataFrame) -> tuple:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-    return both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    return join_spread(both.where("b > a"), smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

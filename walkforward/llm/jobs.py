@@ -98,7 +98,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest of all embeddings by sign code, for every embedding whose id is divisible by 50."""
-    codes = _table(spark, tables_dir, "embeddings").select("vec_id", nearest_codes.sign_code(F.col("embedding")).alias("code"))
+    vectors = _table(spark, tables_dir, "embeddings")
+    size = vectors.agg(F.max(F.size("embedding"))).first()[0] or 1
+    codes = vectors.select("vec_id", nearest_codes.sign_code(F.col("embedding"), max(size, 1)).alias("code"))
     return nearest_codes.nearest_codes(codes, codes.where(F.col("vec_id") % 50 == 0), k=10)
 
 

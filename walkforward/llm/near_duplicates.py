@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from walkforward.llm.components import connected_components
 from walkforward.llm.minhash import band_keys, shingle_set, signature, similar
+from walkforward.llm.skew import join_spread, spread
 from walkforward.session import cut_lineage
 
 #: 40 bands of 6 places: a pair at a similarity of 0.8 meets in no band with a chance of 6 in a million.
@@ -59,7 +60,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80, *
     compared = shared.select("node").distinct().withColumnRenamed("node", "id")
     texts = cut_lineage(texts.join(compared, "id", "left_semi").dropDuplicates(["id"]))
 
-    pairs = shared.join(hubs, "bucket").where("node != hub").select("node", "hub").distinct()
+    pairs = cut_lineage(shared.join(hubs, "bucket").where("node != hub").select("node", "hub").distinct())
     links = cut_lineage(_confirmed(pairs, texts, shingle_size, percent))
     groups = cut_lineage(connected_components(links))
     late = connected_components(cut_lineage(_late_links(shared, hubs, groups, texts, shingle_size, percent)))
@@ -67,10 +68,10 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80, *
               .select("node", F.coalesce("joined", "component").alias("component"))
               .union(late.join(groups, "node", "left_anti")))
 
-    classes = classes.join(groups, "node", "left").select(
-        F.col("shingles").alias("class"), F.coalesce("component", "node").alias("component"))
-    return (profiles.join(classes, (F.col("shingles") == F.col("class")) & F.col("id").isNotNull(), "left")
-            .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    classes = classes.join(groups, "node", "left").select("shingles", F.coalesce("component", "node").alias("component"))
+    placed = join_spread(known.select("id", "n_shingles", "shingles"), classes, "shingles").select("id", "n_shingles", "component")
+    alone = profiles.where("id is null or n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component"))
+    return (placed.unionByName(alone).select(F.col("id").alias(id_col), "n_shingles", F.col("component").alias("component_id"))
             .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
 
 
@@ -116,8 +117,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_size: int, percent: i
                 keep.append(similar(shingle_set(text, shingle_size), of_hub, percent))
             yield batch.loc[keep, ["node", "hub"]].set_axis(["a", "b"], axis=1)
 
-    return (pairs.join(texts.withColumnRenamed("id", "node"), "node")
-            .join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub")
+    dealt, hubs = spread(pairs, texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub")
+    return (dealt.join(texts.withColumnRenamed("id", "node"), "node").join(hubs, ["hub", "_slice"])
             .mapInPandas(confirm, "a long, b long"))
 
 

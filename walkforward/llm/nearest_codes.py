@@ -2,93 +2,90 @@
 
 from __future__ import annotations
 
-import itertools
-import math
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A 64-bit code is indexed by each of its four 16-bit segments.
-SEGMENTS, SEGMENT_BITS = 4, 16
-#: Codes and queries compared in one task.
-BLOCK_CODES, BLOCK_QUERIES = 16_384, 512
+from walkforward.session import cut_lineage
+
+#: Bits of a segment: about the logarithm of the number of codes, within these bounds.
+LEAST_BITS, MOST_BITS = 8, 20
+
+
+def sign_code(vector: Column, size: int) -> Column:
+    """A code of ``size`` characters with one bit for each value of a vector: 1 where it is above 0.
+
+    A vector shorter than ``size`` has 0 behind its end, and so has a missing
+    value.  A missing or empty vector has no code.
+    """
+    bits = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.when(F.get(vector, i) > 0, "1").otherwise("0"))
+    return F.when(F.size(vector) > 0, F.array_join(bits, ""))
 
 
-def sign_code(vector: Column) -> Column:
-    """A 64-bit code with one bit for each of a vector's first 64 values, set where it is above 0."""
-    bits = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.when(F.get(vector, i) > 0, F.expr("1L")).otherwise(F.expr("0L")))
-    return F.aggregate(bits, F.expr("0L"), lambda code, bit: F.shiftleft(code, 1).bitwiseOR(bit))
+def _segments(code: str, length: int, bits: int) -> Column:
+    """The code's segments of ``bits`` characters as whole numbers."""
+    return F.array(*[F.conv(F.substring(code, at + 1, bits), 2, 10).cast("int") for at in range(0, length, bits)])
 
 
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int, *, id_col: str = "vec_id", code_col: str = "code") -> DataFrame:
     """For each query the ``k`` other rows of ``codes`` at the least Hamming distance, ties by smaller id.
 
-    Both tables have a whole-number id and a 64-bit code.  They are cut into
-    blocks; a task indexes one block of codes and widens the search around
-    each query's segments until the k-th distance found is covered, so every
-    block gives its true k nearest and so does their merge.
+    Both tables have a whole-number id and a code of 0s and 1s, all of one
+    length.  Codes are indexed by each of their segments.  A query looks up all
+    values that differ from its own segments in few bits, and the radius grows
+    until its k-th distance is covered: of S segments one at least differs by
+    the radius at most while the distance is below S * (radius + 1).  Only
+    queries that are still open go on.
+
+    Equal codes are one entry of the index with their smallest ids, since no
+    others can be among the nearest, so a code that very many rows share costs
+    no more than any other.
 
     Returns query_id, rank (from 1), neighbour_id and distance.  Rows without
-    id or code are left out.  Rows with equal codes have equal distances; a
-    row is no neighbour of its own id.  Fewer than k other rows give fewer
-    results, and an empty table none.
+    id or code are left out.  A row is no neighbour of its own id.  Fewer than k
+    other rows give fewer results, and an empty table none.
     """
-    rows = codes.where(F.col(id_col).isNotNull() & F.col(code_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(code_col).alias("code"))
-    asked = queries.where(F.col(id_col).isNotNull() & F.col(code_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(code_col).alias("code")).distinct()
-    parts, asks = math.ceil(rows.count() / BLOCK_CODES), math.ceil(asked.count() / BLOCK_QUERIES)
-    if not parts or not asks:
+    named = [F.col(id_col).cast("long").alias("id"), F.col(code_col).alias("code")]
+    rows = codes.where(F.col(id_col).isNotNull() & F.col(code_col).isNotNull()).select(*named).distinct()
+    asked = queries.where(F.col(id_col).isNotNull() & F.col(code_col).isNotNull()).select(*named).distinct()
+    # One more than asked for, since the query itself may be among them.
+    smallest = rows.withColumn("n", F.row_number().over(Window.partitionBy("code").orderBy("id"))).where(F.col("n") <= k + 1)
+    entries = cut_lineage(smallest.groupBy("code").agg(F.array_sort(F.collect_list("id")).alias("ids")))
+    number, length = entries.agg(F.count("*"), F.max(F.length("code"))).first()
+    if not number:
         return codes.sparkSession.createDataFrame([], "query_id long, rank int, neighbour_id long, distance int")
 
-    def dealt(frame: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> DataFrame:
-        return frame.select("id", "code", F.pmod(F.xxhash64("id"), F.lit(own_parts)).alias(own),
-                            F.explode(F.sequence(F.expr("0L"), F.lit(other_parts - 1).cast("long"))).alias(other))
-
-    left = dealt(asked, "q", asks, "b", parts).groupBy("q", "b")
-    right = dealt(rows, "b", parts, "q", asks).groupBy("q", "b")
-
-    def search(questions: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        return block_search(questions, block, k)
+    bits = min(MOST_BITS, max(LEAST_BITS, number.bit_length()), length)
+    segments = -(-length // bits)
+    index = cut_lineage(entries.withColumn("segments", _segments("code", length, bits)).select(
+        "segments", "ids", F.posexplode("segments").alias("segment", "value")))
+    open_queries = cut_lineage(asked.select("code").distinct().withColumn("asked", _segments("code", length, bits)))
+    values, best, done = np.arange(2**bits, dtype=np.int32), None, -1
+    while open_queries.head(1):
+        # The first lookups are few, so they are made at once.
+        radius = 2 if done < 0 else done + 1
+        weights = np.bitwise_count(values)
+        masks = F.lit(values[(weights > done) & (weights <= radius)])
+        probes = open_queries.select("code", "asked", F.posexplode("asked").alias("segment", "own")).select(
+            "code", "asked", "segment", F.explode(F.transform(masks, lambda mask: mask.bitwiseXOR(F.col("own")))).alias("value"))
+        differences = F.zip_with("asked", "segments", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        # A pair meets in several segments; it counts where it differs least, and there in the first.
+        found = probes.join(index, ["segment", "value"]).withColumn("apart", differences).where(
+            F.array_position("apart", F.array_min("apart")) == F.col("segment") + 1).select(
+            "code", "ids", F.aggregate("apart", F.lit(0), lambda total, d: total + d).alias("distance"))
+        if best is not None:
+            found = found.unionByName(best.join(open_queries, "code", "left_semi").select("code", "ids", "distance"))
+        order = Window.partitionBy("code").orderBy("distance", F.element_at("ids", 1))
+        found = cut_lineage(found.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1).drop("n"))
+        best = found if best is None else best.join(open_queries, "code", "left_anti").unionByName(found)
+        covered = F.col("distance") < segments * (radius + 1)
+        settled = found.where(covered).groupBy("code").agg(F.sum(F.size("ids")).alias("n")).where(F.col("n") > k)
+        done = radius
+        if done >= bits:
+            break
+        open_queries = cut_lineage(open_queries.join(settled, "code", "left_anti"))
 
-    found = left.cogroup(right).applyInPandas(search, "query_id long, neighbour_id long, distance int")
+    near = asked.withColumnRenamed("id", "query_id").join(best, "code").select(
+        "query_id", F.explode("ids").alias("neighbour_id"), F.col("distance").cast("int").alias("distance")).where("neighbour_id != query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbour_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "neighbour_id", "distance")
-
-
-def block_search(questions: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k nearest of one block for each question, by growing segment radii."""
-    block = block.sort_values("id", ignore_index=True)
-    ids, codes = block["id"].to_numpy(), block["code"].to_numpy().view(np.uint64)
-    asked, query = questions["id"].to_numpy(), questions["code"].to_numpy().view(np.uint64)
-    shifts = [np.uint64(SEGMENT_BITS * s) for s in range(SEGMENTS)]
-    low = np.uint64(2**SEGMENT_BITS - 1)
-    tables = []
-    for shift in shifts:
-        segment = ((codes >> shift) & low).astype(np.int64)
-        order = np.argsort(segment, kind="stable")
-        tables.append((order, np.searchsorted(segment[order], np.arange(2**SEGMENT_BITS + 1))))
-
-    best = pd.DataFrame({"q": np.empty(0, np.int64), "distance": np.empty(0, np.int64), "row": np.empty(0, np.int64)})
-    open_queries = np.arange(len(query)) if len(codes) else np.empty(0, np.int64)
-    for radius in range(SEGMENT_BITS + 1):
-        masks = [sum(1 << bit for bit in bits) for bits in itertools.combinations(range(SEGMENT_BITS), radius)]
-        seen = [best]
-        for (order, starts), shift in zip(tables, shifts, strict=True):
-            segment = ((query[open_queries] >> shift) & low).astype(np.int64)
-            keys = segment[:, None] ^ np.array(masks)
-            first, count = starts[keys].ravel(), (starts[keys + 1] - starts[keys]).ravel()
-            q = np.repeat(np.repeat(open_queries, len(masks)), count)
-            row = order[np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)]
-            other = ids[row] != asked[q]
-            q, row = q[other], row[other]
-            seen.append(pd.DataFrame({"q": q, "distance": np.bitwise_count(codes[row] ^ query[q]).astype(np.int64), "row": row}))
-        best = pd.concat(seen).drop_duplicates(["q", "row"]).sort_values(["q", "distance", "row"], ignore_index=True)
-        best = best[best.groupby("q").cumcount() < k]
-        # A code within SEGMENTS * (radius + 1) - 1 differs in some segment by the radius at most, so it has been seen.
-        full = best.groupby("q")["distance"].agg(["size", "max"])
-        done = full.index[(full["size"] == k) & (full["max"] <= SEGMENTS * (radius + 1) - 1)]
-        open_queries = np.setdiff1d(open_queries, done)
-        if not len(open_queries):
-            break
-    return pd.DataFrame({"query_id": asked[best["q"]], "neighbour_id": ids[best["row"]], "distance": best["distance"].astype(np.int32)})
+    return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "neighbour_id", "distance")

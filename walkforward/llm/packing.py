@@ -54,7 +54,8 @@ def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     def learn(word: str) -> bytes:
         plain = word.lower() if word.isascii() and not any(s in word for s in special) else word
         stem = plain.rstrip(_SIGNS)
-        if stem != plain and stem[-1:].isalnum() and not any(s in word for s in special):
+        # Some letters end in a mark when they are lower-cased, and a mark joins the signs behind it.
+        if stem != plain and stem.lower()[-1:].isalnum() and not any(s in word for s in special):
             parts = stem, plain[len(stem):]
         else:
             parts = (plain,)

@@ -30,8 +30,8 @@ TARGETS = "you your yours u du dich dir dein ihr euch tu toi te ton vous votre t
 NEGATIONS = "not no never nobody kein keine nicht nie pas jamais nunca".split()
 REPORTS = "said says called calls wrote quoted claimed sagte nannte schrieb écrit dijo llamó escribió".split()
 
-#: Labelled documents that the insults are learned from, about, and learned word beginnings.
-FIT_ROWS, LEARNED = 20_000, 2_000
+#: Labelled documents that the insults are learned from, about.
+FIT_ROWS = 20_000
 #: Lengths of the beginnings; a whole word ends in $.
 STEMS = (4, 5, 6)
 #: Share of toxic documents among those with a learned beginning, and the chance of learning any by accident.
@@ -102,7 +102,7 @@ def learn_insults(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     Reads about ``FIT_ROWS`` labelled documents, chosen by hash, or all if
     there are fewer.  Near copies, which share four fifths of their words, count
     as one document, so a text with many copies teaches nothing of its own.
-    Missing labels are left out.  Returns at most ``LEARNED`` beginnings.
+    Missing labels are left out.  The result is bounded by the sample alone.
     """
     labels = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id"), (F.col(label_col) == 1).alias("toxic"))
     labelled = labels.agg(F.approx_count_distinct("_id")).first()[0]
@@ -128,8 +128,7 @@ def learn_insults(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     frequent = toxic.where(F.col("toxic_docs") >= least)
     clean = (rows.where("not toxic").select(F.explode(stems).alias("stem"), "group").join(F.broadcast(frequent.select("stem")), "stem")
              .distinct().groupBy("stem").agg(F.count("*").alias("clean_docs")))
-    pure = (frequent.join(clean, "stem", "left").where(F.col("toxic_docs") >= PURITY * (F.col("toxic_docs") + F.coalesce("clean_docs", F.lit(0))))
-            .orderBy(F.desc("toxic_docs"), "stem").limit(LEARNED))
+    pure = (frequent.join(clean, "stem", "left").where(F.col("toxic_docs") >= PURITY * (F.col("toxic_docs") + F.coalesce("clean_docs", F.lit(0)))))
     return frozenset(r.stem for r in pure.collect())
 
 
