@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on documents whose ids are missing or repeated."""
 
 import collections
+import random
 
 import corpus_pipeline
 
@@ -27,3 +28,34 @@ def test_one_document_of_each_group_stays_whatever_its_id(spark):
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, COLUMNS), "").collect()
     want = [(None, texts[0], "a"), (5, texts[1], "a"), (8, texts[2], "a"), (5, texts[3], "b"), (None, "", "b"), (None, None, "b")]
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, want))
+
+
+def test_all_stages_keep_clean_documents(spark, tmp_path, tokenizer_dir, monkeypatch):
+    # Made-up documents in whole sentences, some with an insult, two with near copies, two of junk.
+    monkeypatch.setenv("TOKENIZER_DIR", tokenizer_dir)
+    rng = random.Random(15)
+    nouns, verbs = "river garden teacher window market doctor letter winter bridge kitchen".split(), "finds sees keeps leaves paints opens follows hears".split()
+
+    def text(n):
+        return " ".join(f"The {rng.choice(nouns)} {rng.choice(verbs)} the {rng.choice(nouns)} near a {rng.choice(nouns)} in the {rng.choice(nouns)} today." for _ in range(n))
+
+    texts = {i: text(12) for i in range(60)}
+    texts |= {i: text(6) + " You are a pathetic idiot, you stupid loser. " + text(6) for i in range(60, 70)}
+    texts |= {70: texts[1], 71: texts[2] + " Again today.", 72: "$$$ ||| " * 90, 73: None}
+    docs = spark.createDataFrame([(i, t, "en", "ab"[i % 2], len(t or ""), i) for i, t in texts.items()], "doc_id long, text string, lang string, source string, n_chars long, _row long")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, 1, int(60 <= i < 70)) for i in range(70)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+
+    def ids(stage, rows):
+        kept = stage(spark, rows, str(tmp_path))
+        assert kept.columns == docs.columns
+        return {r.doc_id for r in kept.collect()}, kept
+
+    good, kept = ids(corpus_pipeline.keep_good_text, docs)
+    assert good >= set(range(60)) and 72 not in good
+    assert ids(corpus_pipeline.drop_toxic_text, docs)[0] == set(texts) - set(range(60, 70))
+    assert ids(corpus_pipeline.drop_near_duplicates, docs)[0] == set(texts) - {70, 71}
+    assert {tuple(r)[-1] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == set(texts) - {70, 71}
+    packed = corpus_pipeline.pack_sequences(spark, kept, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == good and all(r.offset + r.length <= 2048 for r in packed)
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} <= good - {70, 71} - set(range(60, 70))
