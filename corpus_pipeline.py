@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walkforward.llm import jobs
+from walkforward.llm.columns import unused_name
 from walkforward.llm.mixing import mix_sources
 from walkforward.llm.near_duplicates import near_duplicates
 from walkforward.llm.packing import pack_documents
@@ -18,13 +19,11 @@ from walkforward.llm.quality import fit_quality
 from walkforward.llm.toxicity import learn_insults, toxicity_scorer
 from walkforward.session import cut_lineage
 
-#: The column that numbers rows within a stage.
-ROW = "_row"
 
-
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number of their own in ``ROW``, since ids may be missing or repeated; written, so that it stays."""
-    return cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()))
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number of their own, as ids may be missing or repeated, and its column's name; written, so that it stays."""
+    row = unused_name(docs, "_row")
+    return cut_lineage(docs.withColumn(row, F.monotonically_increasing_id())), row
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,22 +39,22 @@ def drop_toxic_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles: the one with the smallest id."""
-    rows = numbered(docs)
-    groups = near_duplicates(rows, id_col=ROW).select(ROW, "component_id")
+    rows, row = numbered(docs)
+    groups = near_duplicates(rows, id_col=row).select(row, "component_id")
     # Ties are settled by content, so what is kept does not depend on the order of the rows.
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*docs.columns), ROW)
-    kept = rows.select(ROW, order.alias("order")).join(groups, ROW).groupBy("component_id").agg(F.min("order")[ROW].alias(ROW))
-    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*docs.columns), F.col(row).alias("row"))
+    kept = rows.select(row, order.alias("order")).join(groups, row).groupBy("component_id").agg(F.min("order")["row"].alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources' words meet their weights; the whole keeps its size."""
-    rows = numbered(docs)
+    rows, row = numbered(docs)
     # Ties are settled by content, so the mix does not depend on the order of the rows.
     mixed = mix_sources(rows, F.regexp_count("text", F.lit(jobs.WORD)), weights=[3, 1, 2], share=1.0,
-                        id_col=ROW, tie=F.xxhash64(*docs.columns))
-    copies = mixed.where("copies > 0").select(ROW, F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return rows.join(copies, ROW).select(*docs.columns)
+                        id_col=row, tie=F.xxhash64(*docs.columns))
+    copies = mixed.where("copies > 0").select(row, F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return rows.join(copies, row).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
