@@ -70,7 +70,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int, *, id_col: str =
             "code", "asked", "segment", F.explode(F.transform(masks, lambda mask: mask.bitwiseXOR(F.col("own")))).alias("value"))
         differences = F.zip_with("asked", "segments", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
         # A pair meets in several segments; it counts where it differs least, and there in the first.
-        found = probes.join(index, ["segment", "value"]).withColumn("apart", differences).where(
+        # Well compressed files look small enough to send to every task, but the index grows with the codes.
+        found = probes.join(index.hint("merge"), ["segment", "value"]).withColumn("apart", differences).where(
             F.array_position("apart", F.array_min("apart")) == F.col("segment") + 1).select(
             "code", "ids", F.aggregate("apart", F.lit(0), lambda total, d: total + d).alias("distance"))
         if best is not None:
