@@ -12,7 +12,8 @@ Problem: maximise ``252 w'mu / sqrt(252 w'Sw)`` subject to ``sum w = 1`` and
   least squares, so a singular covariance is handled.
 * If no feasible portfolio has a positive mean, the ratio is quasi-convex,
   so its maximum lies at a vertex of the capped simplex (``floor(1/cap)``
-  assets at the cap and one holding the remainder), and all are compared.
+  assets at the cap and one holding the remainder).  Branch and bound finds
+  the best of them (Land and Doig, 1960).
 
 Weights are accepted only when they are shown to be best (``check_optimal``).
 A fit that is not, such as one over more assets than dates, where some
@@ -21,7 +22,6 @@ portfolio has no risk at all, fails with its reason.
 
 from __future__ import annotations
 
-import itertools
 import math
 
 import numpy as np
@@ -36,8 +36,8 @@ BOUND_TOLERANCE = 1e-8
 
 #: Largest gain, as a part of the mean, that the first-order test leaves open.
 GAP_TOLERANCE = 1e-8
-#: Vertices that are compared; with more of them no answer can be shown to be best.
-VERTEX_LIMIT = 200_000
+#: Covariances read by a branch and bound search; one that needs more gives no answer, as none is shown to be best.
+SEARCH_WORK = 3e8
 
 
 def sample_moments(returns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,42 +56,70 @@ def objective(w: np.ndarray, mu: np.ndarray, cov: np.ndarray) -> float:
     return ANNUALIZATION * float(w @ mu) / math.sqrt(variance)
 
 
-def best_vertex(direction: np.ndarray, cap: float) -> np.ndarray:
-    """The feasible portfolio maximising direction.w: fill the cap in descending order."""
+def best_vertex(direction: np.ndarray, limits: np.ndarray | float) -> np.ndarray:
+    """The feasible portfolio maximising direction.w: fill the limits in descending order."""
+    order = np.argsort(-direction, kind="stable")
+    most = np.broadcast_to(limits, direction.shape)[order]
+    left = 1.0 - (np.cumsum(most) - most)
     w = np.zeros_like(direction)
-    left = 1.0
-    for i in np.argsort(-direction, kind="stable"):
-        take = min(cap, left)
-        w[i] = take
-        left -= take
-        if left <= 0.0:
-            break
+    w[order] = np.where(left > most - SNAP_ZERO, most, np.where(left < SNAP_ZERO, 0.0, left))
     return w
 
 
-def _vertices(n: int, cap: float):
-    full = int(math.floor(1.0 / cap + 1e-12))
-    full = min(full, n)
-    rest = 1.0 - full * cap
-    for chosen in itertools.combinations(range(n), full):
-        if rest <= 1e-15:
-            w = np.zeros(n)
-            w[list(chosen)] = cap
-            yield w
-            continue
-        others = [i for i in range(n) if i not in chosen]
-        for j in others:
-            w = np.zeros(n)
-            w[list(chosen)] = cap
-            w[j] = rest
-            yield w
+def _climb(w: np.ndarray, mu: np.ndarray, cov: np.ndarray, cap: float) -> np.ndarray:
+    """From w to the best vertex along the ratio's slope, until none is better."""
+    while True:
+        risk = cov @ w
+        higher = best_vertex(mu * float(w @ risk) - float(w @ mu) * risk, cap)
+        if not objective(higher, mu, cov) > objective(w, mu, cov):
+            return w
+        w = higher
+
 
+def _least_loss(mu: np.ndarray, cov: np.ndarray, cap: float) -> np.ndarray | None:
+    """The best vertex when no portfolio has a positive mean, by branch and bound; None beyond ``SEARCH_WORK``.
 
-def _vertex_count(n: int, cap: float) -> int:
-    full = min(int(math.floor(1.0 / cap + 1e-12)), n)
-    rest = 1.0 - full * cap
-    count = math.comb(n, full)
-    return count if rest <= 1e-15 else count * (n - full)
+    A branch holds some assets at the cap and others below it.  Row i of
+    ``cov @ w`` is at most the sum of its largest terms, which bounds the
+    variance by a linear function of w, and its root by a tangent.  So one
+    sorted fill shows whether the branch can still beat the best portfolio found.
+    """
+    n, full = len(mu), int(math.floor(1.0 / cap + 1e-12))
+    rest = max(1.0 - full * cap, 0.0)
+    rest = rest if rest > 1e-12 else 0.0
+    best = _climb(best_vertex(mu, cap), mu, cov, cap)
+    branches = [(np.zeros(n, dtype=bool), np.zeros(n, dtype=bool))]
+    for _ in range(int(SEARCH_WORK / n**2) + 1):
+        if not branches:
+            return best
+        held, below = branches.pop()
+        places = full - int(held.sum())
+        if places > n - int((held | below).sum()):
+            continue
+        if places == 0:
+            ends = held * cap + rest * np.eye(n)[~held] if rest else [held * cap]
+            best = max([best, *ends], key=lambda w: objective(w, mu, cov))
+            continue
+        open_terms = np.where(held, -np.inf, cov)
+        count = min(places + (rest > 0.0), n - int(held.sum()))
+        largest = np.maximum(np.partition(open_terms, n - count, axis=1)[:, n - count:], 0.0)
+        row_risk = cap * (cov[:, held].sum(axis=1) + largest.sum(axis=1))
+        loss = -objective(best, mu, cov) / math.sqrt(ANNUALIZATION) * (1.0 - GAP_TOLERANCE)
+        limits = np.where(below, rest, cap)
+        first = np.where(held, np.inf, 0.0)  # what is held is filled before all else
+        w, hopeless = best_vertex(mu + first, limits), False
+        for _ in range(4):
+            at = max(float(row_risk @ w), VARIANCE_FLOOR)
+            gain = mu + loss * row_risk / (2.0 * math.sqrt(at))
+            w = best_vertex(gain + first, limits)
+            hopeless = hopeless or float(gain @ w) + loss * math.sqrt(at) / 2.0 <= 0.0
+        if hopeless:
+            continue
+        if objective(w, mu, cov) > objective(best, mu, cov):
+            best = _climb(w, mu, cov, cap)
+        chosen = np.arange(n) == np.argmax(np.where(held | below, -np.inf, gain))
+        branches += [(held, below | chosen), (held | chosen, below)]
+    return None
 
 
 def _active_set_qp(mu: np.ndarray, cov: np.ndarray, cap: float, start: np.ndarray) -> np.ndarray | None:
@@ -184,9 +212,7 @@ def max_sharpe(mu: np.ndarray, cov: np.ndarray, cap: float) -> np.ndarray | None
     top = best_vertex(mu, cap)
     if float(top @ mu) > 0.0:
         return _active_set_qp(mu, cov, cap, top)
-    if _vertex_count(n, cap) > VERTEX_LIMIT:
-        return None
-    return max(_vertices(n, cap), key=lambda w: objective(w, mu, cov))
+    return _least_loss(mu, cov, cap)
 
 
 def check_optimal(w: np.ndarray, returns: np.ndarray, cap: float) -> str | None:
@@ -205,7 +231,7 @@ def check_optimal(w: np.ndarray, returns: np.ndarray, cap: float) -> str | None:
     if not ANNUALIZATION * variance > VARIANCE_FLOOR:
         return "no_variance"
     if mean <= 0.0 or abs(len(mu) * cap - 1.0) <= 1e-12:
-        return None  # every vertex was compared, or only one portfolio is feasible
+        return None  # the search has ruled out every other vertex, or only one portfolio is feasible
     slope = mu - mean / variance * (centred.T @ risk) / (len(returns) - 1)
     if float(best_vertex(slope, cap) @ slope) > GAP_TOLERANCE * mean:
         return "not_optimal"
