@@ -1,6 +1,7 @@
 """Fingerprints, toxicity, quality and token counts of single texts."""
 
 import random
+import re
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 from walkforward.llm import quality
 from walkforward.llm.quality import fit_quality, label_posteriors, votes
 from walkforward.llm.sampling import chosen_by_hash
-from walkforward.llm.spot_signatures import as_text, likeness, with_fingerprint
+from walkforward.llm.spot_signatures import CHAIN, COMMON_WORDS, REACH, as_text, likeness, with_fingerprint
 from walkforward.llm.token_counts import count_tokens
 from walkforward.llm.toxicity import Grammar, learn_insults, toxicity_scorer
 
@@ -24,6 +25,28 @@ def test_fingerprints(spark, odd_docs, no_docs):
     assert with_fingerprint(no_docs, "text", "marks").collect() == []
 
 
+def test_likeness_equals_brute_force(spark):
+    rng = random.Random(12)
+    words = ["the", "of", "and", "is"] * 3 + [f"{a}{b}" for a in "bdfgklmn" for b in ("ab", "ek", "il")]
+    texts = [" ".join(rng.choices(words, k=rng.randrange(0, 60))) for _ in range(60)]
+    texts += [f"{t} {rng.choice(words)}, {rng.choice(words)}" for t in texts]
+
+    def chains(text):
+        tokens = ["" if w in COMMON_WORDS else w for w in re.split(r"[^a-z]+", text)]
+        found = set()
+        for at, word in enumerate(tokens):
+            if word and (at == 0 or not tokens[at - 1] or all(tokens[max(0, at - REACH):at])):
+                found.add(tuple([w for w in tokens[at:] if w][:CHAIN]))
+        return found or ({text} if text.strip() else set())
+
+    rows = spark.createDataFrame(list(enumerate(texts)), "_words long, text string")
+    marked = with_fingerprint(rows, "text", "marks")
+    other = marked.select((F.col("_words") - 60).alias("_words"), F.col("marks").alias("longer"))
+    got = {r[0]: r[1] for r in marked.join(other, "_words").select("_words", likeness(F.col("marks"), F.col("longer"))).collect()}
+    sets = [chains(t) for t in texts]
+    assert got == {i: len(sets[i] & sets[i + 60]) / len(sets[i] | sets[i + 60]) for i in range(60)}
+
+
 def test_grammar_scores_clauses():
     # Made-up sentences, one for each transducer.
     score = Grammar().score

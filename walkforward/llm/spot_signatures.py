@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walkforward.llm.columns import unused_name
+
 #: Common words of English, German, French and Spanish.
 COMMON_WORDS = """
 a an and are as at be but by for from had has have he her his i in is it not of on or she that the their they this to was
@@ -35,10 +37,13 @@ def with_fingerprint(rows: DataFrame, text_col: str, name: str) -> DataFrame:
     word, or that has none among the ``REACH`` words before it (lists, tables,
     other languages).  Words are runs of letters and digits in lower case.  A
     text of common words alone has the hash of its whole sequence; a missing
-    or blank text has an empty array.
+    or blank text has an empty array.  A column called ``name`` is replaced;
+    all others stay as they are.
     """
+    each_word, content_words = unused_name(rows, "_words"), unused_name(rows, "_content")
+
     def common(at: Column) -> Column:
-        return F.coalesce(F.get("_words", at) == 0, F.lit(False))
+        return F.coalesce(F.get(each_word, at) == 0, F.lit(False))
 
     def follows(at: Column) -> Column:
         near = at == 0
@@ -49,14 +54,14 @@ def with_fingerprint(rows: DataFrame, text_col: str, name: str) -> DataFrame:
     # Common words are 0.  Then content words are odd where a chain starts, else even.
     words = F.transform(F.split(F.lower(text_col), r"[^\p{L}\p{N}]+"),
                         lambda w: F.when(w.isin(["", *COMMON_WORDS]), F.lit(0)).otherwise(F.xxhash64(w)))
-    content = F.transform("_words", lambda w, at: F.when(w != 0, w.bitwiseAND(F.lit(-2)) + follows(at).cast("long")).otherwise(0))
-    chains = F.transform("_content", lambda w, at: F.when(
-        w.bitwiseAND(F.lit(1)) == 1, F.hash(*[F.shiftright(F.get("_content", at + k), 1) for k in range(CHAIN)])))
+    content = F.transform(each_word, lambda w, at: F.when(w != 0, w.bitwiseAND(F.lit(-2)) + follows(at).cast("long")).otherwise(0))
+    chains = F.transform(content_words, lambda w, at: F.when(
+        w.bitwiseAND(F.lit(1)) == 1, F.hash(*[F.shiftright(F.get(content_words, at + k), 1) for k in range(CHAIN)])))
     whole = F.when(F.col(text_col).rlike(r"\S"), F.array(F.hash(F.lower(text_col)))).otherwise(F.array().cast("array<int>"))
-    return (rows.withColumn("_words", words)
-            .withColumn("_content", F.filter(content, lambda w: w != 0))
-            .withColumn(name, F.when(F.size("_content") > 0, F.sort_array(F.array_distinct(F.array_compact(chains)))).otherwise(whole))
-            .drop("_words", "_content"))
+    return (rows.withColumn(each_word, words)
+            .withColumn(content_words, F.filter(content, lambda w: w != 0))
+            .withColumn(name, F.when(F.size(content_words) > 0, F.sort_array(F.array_distinct(F.array_compact(chains)))).otherwise(whole))
+            .drop(each_word, content_words))
 
 
 def as_text(fingerprint: Column) -> Column:
