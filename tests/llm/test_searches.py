@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from walkforward.llm.nearest_codes import nearest_codes, sign_code
+from walkforward.llm.nearest_codes import _segments, nearest_codes, sign_code
 from walkforward.llm.url_rules import judge_urls
 
 
@@ -56,3 +56,19 @@ def test_vectors_of_any_length_equal_brute_force(spark):
     signs = {i: [n < len(v) and (v[n] or 0) > 0 for n in range(150)] for i, v in vectors.items() if v}
     apart = lambda a, b: sum(x != y for x, y in zip(signs[a], signs[b], strict=True))
     assert got == {q: sorted((apart(q, i), i) for i in signs if i != q)[:4] for q in signs}
+
+
+def test_segments_are_of_nearly_equal_length(spark):
+    """A short last segment would match a large part of all codes."""
+    found = spark.createDataFrame([("1" * 65,)], "code string").select(_segments("code", 65, 4)).first()[0]
+    assert sorted(found) == [2**16 - 1] * 3 + [2**17 - 1]
+
+
+def test_many_codes_for_each_segment_value_equal_brute_force(spark):
+    rng = random.Random(11)
+    codes = {i: rng.getrandbits(11) for i in range(1500)}
+    frame = spark.createDataFrame([(i, f"{c:011b}") for i, c in codes.items()], "vec_id long, code string")
+    got = {}
+    for r in nearest_codes(frame, frame.where("vec_id % 50 = 0"), k=12).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.distance, r.neighbour_id))
+    assert got == {q: sorted(((codes[q] ^ c).bit_count(), i) for i, c in codes.items() if i != q)[:12] for q in codes if q % 50 == 0}
