@@ -21,6 +21,11 @@ def test_spans_equal_a_loop_over_dates(spark):
     found = {(r.period_id, r.trade_date): r.ret for r in spans.returns_in_spans(frame, returns, calendar).collect()}
     assert found == {(n, day + dt.timedelta(days=3 * i)): i / 7 for n, t, first, last in asked for i in have.get(t, []) if first <= i <= last}
 
+    packed = spans.packed_returns_in_spans(frame, returns, calendar).collect()
+    assert sorted((r.period_id, i, ret) for r in packed for i, ret in zip(r.positions, r.rets, strict=True)) == sorted(
+        (n, i, i / 7) for n, t, first, last in asked for i in have.get(t, []) if first <= i <= last)
+    assert len(packed) <= sum(last // spans.BLOCK - first // spans.BLOCK + 1 for _, _, first, last in asked if first <= last)
+
     gaps = spans.return_gaps(returns, calendar, frame)
     missing = [(r.period_id, i) for r in spans.gaps_in_spans(frame, gaps).collect() for i in range(r.gap_first, r.gap_last + 1)]
     assert sorted(missing) == [(n, i) for n, t, first, last in asked for i in range(first, last + 1) if i not in set(have.get(t, []))]
