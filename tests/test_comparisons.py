@@ -56,3 +56,21 @@ def test_report_conditions(spark):
     assert [(r["year"], r["violation"], r["ticker"]) for r in got] == [
         (2014, "method_missing", None), (2014, "observations_missing", None), (2014, "training_not_before_evaluation", None),
         (2014, "weight_out_of_bounds", "A"), (2014, "weight_out_of_bounds", "B")]
+
+
+def test_benchmark_is_the_mean_of_the_returns_that_exist(spark, monkeypatch):
+    """No row is made for a ticker on a date without a return."""
+    monkeypatch.setattr(comparisons.evaluation, "window_panel", None)
+    days = [dt.date(2020, 1, d) for d in (1, 2, 3, 6)]
+    calendar = spark.createDataFrame([(d, i) for i, d in enumerate(days, 1)], "trade_date date, obs_no long")
+    own = {"A": [0.01, 0.02, -0.01, 0.5], "B": [0.03, None, 0.05, 0.5], "C": [0.02, 0.0, None, 0.5]}
+    returns = spark.createDataFrame([(t, d, r) for t, rets in own.items() for d, r in zip(days, rets) if r is not None], "ticker string, trade_date date, ret double")
+    periods = spark.createDataFrame([(1, days[0], days[2], 2), (2, days[0], days[2], 2)], "period_id long, eval_start date, eval_end date, lookback int")
+    weights = [("A", "a", 0.5), ("B", "b", 0.0), ("C", "c", 0.5)]
+    result = spark.createDataFrame([(1, "accepted", weights), (2, "fit_failed", None)],
+                                   "period_id long, status string, weights array<struct<ticker:string,name:string,weight:double>>")
+    (row,) = comparisons.benchmark_relative_metrics(result, periods, calendar, returns).collect()
+    # C lacks the third date, and B, which is not held, the second.
+    assert (row.period_id, row.requested_assets, row.evaluation_observations) == (1, 3, 2)
+    assert abs(row.annual_return - 252 * (0.015 + 0.01) / 2) < 1e-12 and abs(row.benchmark_return - 252 * (0.02 + 0.01) / 2) < 1e-12
+    assert abs(row.tracking_error - 252**0.5 * 0.0025) < 1e-12
