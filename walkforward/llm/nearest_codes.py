@@ -57,7 +57,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int, *, id_col: str =
     if not number:
         return codes.sparkSession.createDataFrame([], "query_id long, rank int, neighbour_id long, distance int")
 
-    bits = min(MOST_BITS, max(LEAST_BITS, number.bit_length()), length)
+    bits = min(MOST_BITS, max(LEAST_BITS, number.bit_length() - 1), length)
     segments = -(-length // bits)
     bits = -(-length // segments)
     index = cut_lineage(entries.withColumn("segments", _segments("code", length, segments)).select(
