@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -113,6 +115,19 @@ def test_quality_is_fitted_on_different_texts(spark, monkeypatch):
     assert fitted == [81]
 
 
+def test_scorer_is_fitted_in_little_memory():
+    rng = np.random.default_rng(5)
+    x, y = rng.random((6_000, 200), dtype=np.float32), rng.random(6_000)
+    tracemalloc.start()
+    w = quality.fit_linear(x, y)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < x.nbytes
+    # At the optimum the slope over all rows at once is nothing.
+    wide = np.hstack([x, np.ones((len(x), 1))])
+    assert np.abs(wide.T @ (1 / (1 + np.exp(-wide @ w)) - y) + 0.01 * w).max() < 1e-6
+
+
 def test_a_sample_of_very_many_rows_is_not_empty(spark):
     # Hashes spread evenly over all 64-bit numbers.
     for among in (10**13, 10**10, 30_000):

@@ -25,6 +25,8 @@ HEURISTICS = {
 }
 #: Different texts the scorer is fitted on, about, and the number of weights it has.
 FIT_ROWS, WEIGHTS = 8_000, 1024
+#: Rows that the fit widens to double precision at once.
+FIT_BLOCK = 500
 
 _COMMON = np.unique(np.concatenate([word_hashes(w.encode()) for w in COMMON_WORDS]))
 #: Kinds of bytes: 0 small letters and all beyond ASCII, 1 capitals, 2 digits, 3 spaces, 4 line ends, 5 sentence marks, 6 other signs.
@@ -98,12 +100,20 @@ def label_posteriors(patterns: dict[str, int], rounds: int = 100) -> dict[str, f
 
 
 def fit_linear(x: np.ndarray, y: np.ndarray, ridge: float = 0.01, rounds: int = 8) -> np.ndarray:
-    """Weights of a logistic scorer for soft labels y, the last one constant (Newton's method)."""
-    x = np.hstack([x, np.ones((len(x), 1), dtype=x.dtype)]).astype(float)
-    w = np.zeros(x.shape[1])
+    """Weights of a logistic scorer for soft labels y, the last one constant (Newton's method).
+
+    Rows are widened to double precision a block at a time, so memory stays near that of x.
+    """
+    w = np.zeros(x.shape[1] + 1)
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w -= np.linalg.solve((x.T * (p * (1 - p) + 1e-4)) @ x + ridge * np.eye(len(w)), x.T @ (p - y) + ridge * w)
+        slope, curve = ridge * w, ridge * np.eye(len(w))
+        for at in range(0, len(x), FIT_BLOCK):
+            rows = np.ones((len(x[at:at + FIT_BLOCK]), len(w)))
+            rows[:, :-1] = x[at:at + FIT_BLOCK]
+            p = 1 / (1 + np.exp(-np.clip(rows @ w, -30, 30)))
+            slope += rows.T @ (p - y[at:at + FIT_BLOCK])
+            curve += (rows.T * (p * (1 - p) + 1e-4)) @ rows
+        w -= np.linalg.solve(curve, slope)
     return w
 
 
@@ -134,10 +144,13 @@ def fit_quality(docs: DataFrame, text_col: str = "text") -> Callable[[Column], C
         for batch in batches:
             yield pd.DataFrame({"y": [posteriors[votes(t)] for t in batch["text"]], "x": [features(t).tobytes() for t in batch["text"]]})
 
-    sample = chosen.mapInPandas(describe, "y double, x binary").toPandas()
+    # Arrow keeps the rows in a few buffers, where pandas would make an object of each.
+    sample = chosen.mapInPandas(describe, "y double, x binary").toArrow()
     weights = np.zeros(WEIGHTS + 1)
     if len(sample):
-        weights = fit_linear(np.frombuffer(b"".join(sample["x"]), dtype=np.float32).reshape(-1, WEIGHTS), sample["y"].to_numpy())
+        y, x = sample["y"].to_numpy(), b"".join(row.as_buffer() for row in sample["x"])
+        del sample
+        weights = fit_linear(np.frombuffer(x, dtype=np.float32).reshape(-1, WEIGHTS), y)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
