@@ -98,6 +98,20 @@ def test_midnight_bar_keeps_its_date(spark):
     assert rows(price_store.normalize_bars(vendor))[0]["trade_date"] == D(2023, 12, 31)
 
 
+def test_landing_range_ends_at_midnight_of_the_market(spark):
+    # Invented bars within a minute of both ends; Tokyo is nine hours ahead of UTC.
+    times = [TS(2008, 12, 31, 14, 59), TS(2008, 12, 31, 15), TS(2023, 12, 31, 14, 59), TS(2023, 12, 31, 15)]
+    vendor = vendor_df(spark, [(1, LANDED_1, "A", ts, 1.0, 1.0) for ts in times])
+    assert [r["trade_date"] for r in rows(price_store.normalize_bars(vendor), "trade_date")] == [D(2009, 1, 1), D(2023, 12, 31)]
+    assert [r["bar_ts"] for r in rows(price_store.ingest_rejects(vendor), "bar_ts")] == [times[0], times[3]]
+
+
+def test_the_ingest_shuffles_vendor_rows_once(spark, data_dir):
+    vendor = read_table(spark, os.path.join(data_dir, "sf0.001"), "vendor_bars")
+    plan = price_store.normalize_bars(vendor)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_ingest_matches_pandas_brute_force(spark, data_dir, folder):
     path = os.path.join(data_dir, folder)
